@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def restrict_to_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``other``, each once however many matches (a left semi join)."""
-    return df.join(other.select(*keys), list(keys), "left_semi")
+    return df.join(other.select(*keys), list(keys), "left_semi").select(*df.columns)
 
 
 def latest_per_key(batch: DataFrame, key: Sequence[str], order_col: str, tiebreak: Sequence[str] = ()) -> DataFrame:
