@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimflow.operators.curate import dedup, rename, require_keys, stamp, trim_columns
 from dimflow.operators.scd2 import match_current
 from dimflow.plans import property_sales as ps
-from dimflow.plans.history import curated, dimension_after
+from dimflow.plans.history import CURATED_PROPERTIES_ALL_BATCHES_SQL, curated, dimension_after, property_history_cte
 from dimflow.sources import fs
 from dimflow.sources.tables import read_table, write_table
 
@@ -140,3 +140,13 @@ LISTINGS_ONE_PER_BATCH_KEY_SQL = (
 )
 
 STAMPED_LISTINGS_SQL = "SELECT *, TIMESTAMP '2024-03-01 00:00:00' AS updated_date FROM listing_feed WHERE batch_no = 3"
+
+LISTINGS_BESIDE_STORED_SQL = (
+    f"WITH RECURSIVE {property_history_cte('h1', last=1)}, "
+    f"n AS (SELECT * FROM ({CURATED_PROPERTIES_ALL_BATCHES_SQL}) WHERE b = 2), "
+    "o AS (SELECT * FROM h1 WHERE is_current = 'Y') "
+    "SELECT n.property_id, n.broker_id, n.property_type, n.bedrooms, n.city, n.price, n.listing_date, "
+    "o.property_id AS old_property_id, o.broker_id AS old_broker_id, o.property_type AS old_property_type, "
+    "o.bedrooms AS old_bedrooms, o.city AS old_city, o.price AS old_price FROM n LEFT JOIN o "
+    "ON n.property_id = o.property_id"
+)

@@ -17,8 +17,27 @@ from pyspark.sql import functions as F
 from dimflow.functions.columns import OPEN_END, day_month_year, digits_to_long, five_percent_floor, money_amount
 from dimflow.operators.scd2 import change_flags, current_rows, match_current
 from dimflow.plans import property_sales as ps
-from dimflow.plans.history import curated, dimension_after
-from dimflow.plans.sales_jobs import incremental_fact, sales_latest, typed_listings, typed_transactions
+from dimflow.plans.history import (
+    CURATED_BROKERS_ALL_BATCHES_SQL,
+    CURATED_PROPERTIES_ALL_BATCHES_SQL,
+    broker_history_cte,
+    curated,
+    dimension_after,
+    property_history_cte,
+)
+from dimflow.plans.sales_jobs import (
+    CURATED_TRANSACTIONS_ALL_BATCHES_SQL,
+    INCREMENTAL_FACT_SQL,
+    SALES_LATEST_SQL,
+    TYPED_TRANSACTIONS_SQL,
+    digits_sql,
+    incremental_fact,
+    sales_latest,
+    strict_dmy_sql,
+    typed_listings,
+    typed_listings_sql,
+    typed_transactions,
+)
 
 
 def top_with_ties(df: DataFrame, measure: str, k: int) -> DataFrame:
@@ -407,3 +426,198 @@ def broker_reassignments(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.where(~F.col("first_broker_id").eqNullSafe(F.col("current_broker_id"))).select(
         "property_id", "first_broker_id", "current_broker_id", "versions"
     )
+
+
+# Reference SQL (DuckDB).
+_WAREHOUSE = (
+    f"WITH RECURSIVE {property_history_cte('p')}, {broker_history_cte('br')}, "
+    "pc AS (SELECT * FROM p WHERE is_current = 'Y'), bc AS (SELECT * FROM br WHERE is_current = 'Y'), "
+    f"sl AS ({SALES_LATEST_SQL}), tt AS ({TYPED_TRANSACTIONS_SQL}), tl AS ({typed_listings_sql('pc')}), "
+    "pph AS (SELECT property_key, property_id, broker_id, row_number() OVER w::INTEGER AS version_no, start_date, "
+    "end_date, pv AS price_value, lag(pv) OVER w AS previous_price_value, pv - lag(pv) OVER w AS price_change "
+    f"FROM (SELECT *, {digits_sql('price')} AS pv FROM p) WINDOW w AS (PARTITION BY property_id ORDER BY start_date, "
+    "property_key)) "
+)
+
+SALES_BY_CITY_MONTH_SQL = _WAREHOUSE + (
+    "SELECT pc.city, date_trunc('month', tt.sale_day)::DATE AS sale_month, count(*) AS sales, "
+    "count(tt.sale_price_value) AS priced_sales, sum(tt.sale_price_value)::BIGINT AS total_value "
+    "FROM tt LEFT JOIN pc ON tt.property_id = pc.property_id GROUP BY ALL"
+)
+
+BROKER_SALES_LEADERBOARD_SQL = _WAREHOUSE + (
+    f", f AS ({INCREMENTAL_FACT_SQL}), per AS (SELECT broker_id, count(*) AS sales, "
+    f"coalesce(sum({digits_sql('sale_price')}), 0)::BIGINT AS total_value FROM f WHERE broker_id IS NOT NULL "
+    "GROUP BY 1), r AS (SELECT *, (rank() OVER (ORDER BY total_value DESC))::INTEGER AS rank FROM per) "
+    "SELECT r.rank, r.broker_id, bc.broker_name, bc.company_name, r.sales, r.total_value FROM r "
+    "LEFT JOIN bc ON r.broker_id = bc.broker_id WHERE r.rank <= 10"
+)
+
+TOP_SELLING_PROPERTIES_SQL = _WAREHOUSE + (
+    ", per AS (SELECT property_id, count(*) AS sales FROM sl WHERE property_id IS NOT NULL GROUP BY 1), "
+    "r AS (SELECT *, (rank() OVER (ORDER BY sales DESC))::INTEGER AS rank FROM per) "
+    "SELECT rank, property_id, sales, property_id IN (SELECT property_id FROM p) AS listed FROM r WHERE rank <= 20"
+)
+
+PROPERTY_PRICE_HISTORY_SQL = _WAREHOUSE + (
+    "SELECT property_key, property_id, version_no, start_date, end_date, price_value, previous_price_value, "
+    "price_change FROM pph"
+)
+
+BROKER_COMPANY_MOVES_SQL = _WAREHOUSE + (
+    "SELECT broker_id, count(*) AS versions, "
+    "count(*) FILTER (WHERE n > 1 AND company_name IS DISTINCT FROM prev) AS company_moves, "
+    "max(company_name) FILTER (WHERE is_current = 'Y') AS current_company FROM ("
+    "SELECT *, lag(company_name) OVER w AS prev, row_number() OVER w AS n FROM br "
+    "WINDOW w AS (PARTITION BY broker_id ORDER BY start_date, broker_key)) GROUP BY 1"
+)
+
+CURRENT_BROKER_PORTFOLIO_SQL = _WAREHOUSE + (
+    "SELECT pc.broker_id, bc.company_name, pc.property_type, count(*) AS listings "
+    "FROM pc JOIN bc ON pc.broker_id = bc.broker_id GROUP BY ALL"
+)
+
+
+def _per_batch_dims(batches) -> str:
+    return ", ".join(
+        f"{property_history_cte(f'p{b}', last=b)}, {broker_history_cte(f'br{b}', last=b)}" for b in batches
+    )
+
+
+ORPHAN_SALES_REPORT_SQL = (
+    "WITH RECURSIVE " + _per_batch_dims(ps.BATCHES) + ", "
+    + f"tx AS ({CURATED_TRANSACTIONS_ALL_BATCHES_SQL}), j AS ("
+    + " UNION ALL ".join(
+        f"SELECT {b} AS batch_no, pc.property_id AS pid, bc.broker_id AS bid FROM (SELECT * FROM tx WHERE b = {b}) t "
+        f"LEFT JOIN (SELECT * FROM p{b} WHERE is_current = 'Y') pc ON t.property_id = pc.property_id "
+        f"LEFT JOIN (SELECT * FROM br{b} WHERE is_current = 'Y') bc ON pc.broker_id = bc.broker_id"
+        for b in ps.BATCHES
+    )
+    + ") SELECT batch_no::INTEGER AS batch_no, count(*) AS sales, count(*) FILTER (WHERE pid IS NULL) "
+    "AS unknown_property, count(*) FILTER (WHERE pid IS NOT NULL AND bid IS NULL) AS unknown_broker, "
+    "count(*) FILTER (WHERE bid IS NOT NULL) AS matched FROM j GROUP BY 1"
+)
+
+
+def _key_quality_sql(feed: str, label: str, key: str) -> str:
+    return (
+        f"SELECT '{label}' AS feed, kc.batch_no::INTEGER AS batch_no, rc.row_count, sum(n)::BIGINT AS records, "
+        "coalesce(sum(n) FILTER (WHERE k IS NULL), 0)::BIGINT AS null_keys, "
+        "coalesce(sum(n) FILTER (WHERE k IS NOT NULL AND replace(k, ' ', '') = ''), 0)::BIGINT AS blank_keys, "
+        "coalesce(sum(n) FILTER (WHERE k IS NOT NULL AND replace(k, ' ', '') <> '' "
+        "AND regexp_matches(k, '^[ \t]|[ \t]$')), 0)::BIGINT AS padded_keys, count(k) AS distinct_keys, "
+        "count(k) FILTER (WHERE n >= 2) AS duplicate_keys FROM ("
+        f"SELECT batch_no, k, count(*) AS n FROM (SELECT DISTINCT file_id, line_no, batch_no, {key} AS k FROM {feed}) "
+        f"GROUP BY ALL) kc JOIN (SELECT batch_no, count(*) AS row_count FROM {feed} GROUP BY 1) rc "
+        "ON kc.batch_no = rc.batch_no GROUP BY kc.batch_no, rc.row_count"
+    )
+
+
+FEED_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    _key_quality_sql(feed, label, ps.FEED_KEYS[feed])
+    for feed, label in ((ps.BROKER_FEED, "broker"), (ps.LISTING_FEED, "listing"), (ps.TRANSACTION_FEED, "transaction"))
+)
+
+
+def _change_counts_sql() -> str:
+    parts = []
+    for dimension, curated_sql, spec, hist in (
+        ("broker", CURATED_BROKERS_ALL_BATCHES_SQL, ps.DIM_BROKER, "br"),
+        ("property", CURATED_PROPERTIES_ALL_BATCHES_SQL, ps.DIM_PROPERTY, "p"),
+    ):
+        nk = spec.natural_keys[0]
+        diff = " OR ".join(f"coalesce(n.{c} <> o.{c}, false)" for c in spec.tracked)
+        for b in ps.BATCHES[1:]:
+            parts.append(
+                f"SELECT '{dimension}' AS dimension, {b} AS batch_no, "
+                f"count(*) FILTER (WHERE o.{nk} IS NULL) AS new_entities, "
+                f"count(*) FILTER (WHERE o.{nk} IS NOT NULL AND ({diff})) AS changed_entities, "
+                f"count(*) FILTER (WHERE o.{nk} IS NOT NULL AND NOT ({diff})) AS unchanged "
+                f"FROM (SELECT * FROM ({curated_sql}) WHERE b = {b}) n "
+                f"LEFT JOIN (SELECT * FROM {hist}{b - 1} WHERE is_current = 'Y') o ON n.{nk} = o.{nk}"
+            )
+    return "WITH RECURSIVE " + _per_batch_dims(ps.BATCHES[:-1]) + " " + " UNION ALL ".join(parts)
+
+
+CHANGE_COUNTS_PER_BATCH_SQL = _change_counts_sql()
+
+
+def _violations_sql(dim: str, label: str, nk: str, sk: str) -> str:
+    return (
+        f"SELECT '{label}' AS dimension, 'duplicate_key' AS violation, NULL::VARCHAR AS natural_id, {sk} AS surrogate_key "
+        f"FROM {dim} GROUP BY {sk} HAVING count(*) > 1 UNION ALL "
+        f"SELECT '{label}', 'current_count', {nk}, NULL::BIGINT FROM {dim} GROUP BY {nk} "
+        "HAVING count(*) FILTER (WHERE is_current = 'Y') <> 1 UNION ALL "
+        f"SELECT DISTINCT '{label}', 'chain', {nk}, NULL::BIGINT FROM (SELECT *, lead(start_date) OVER "
+        f"(PARTITION BY {nk} ORDER BY start_date, {sk}) AS nxt FROM {dim}) WHERE (nxt IS NOT NULL AND end_date <> nxt) "
+        "OR (nxt IS NULL AND end_date <> DATE '9999-12-31') UNION ALL "
+        f"SELECT '{label}', 'bad_flag', {nk}, {sk} FROM {dim} WHERE (is_current = 'Y' AND end_date <> DATE '9999-12-31') "
+        "OR (is_current = 'N' AND end_date = DATE '9999-12-31')"
+    )
+
+
+DIM_INVARIANT_VIOLATIONS_SQL = _WAREHOUSE + (
+    _violations_sql("br", "broker", "broker_id", "broker_key") + " UNION ALL "
+    + _violations_sql("p", "property", "property_id", "property_key")
+)
+
+LISTING_TO_SALE_DAYS_SQL = _WAREHOUSE + (
+    "SELECT tt.transaction_id, tt.property_id, tl.listing_day, tt.sale_day, "
+    "date_diff('day', tl.listing_day, tt.sale_day)::INTEGER AS days FROM tt JOIN tl ON tt.property_id = tl.property_id "
+    "WHERE tt.sale_day IS NOT NULL AND tl.listing_day IS NOT NULL"
+)
+
+SALE_VS_LISTING_PRICE_GAP_SQL = _WAREHOUSE + (
+    "SELECT tl.city, count(*) AS pairs, avg((tt.sale_price_value - tl.price_value)::DOUBLE / tl.price_value) "
+    "AS mean_gap, sum(tt.sale_price_value)::BIGINT AS sum_sale, sum(tl.price_value)::BIGINT AS sum_list "
+    "FROM tt JOIN tl ON tt.property_id = tl.property_id WHERE tt.sale_price_value IS NOT NULL "
+    "AND tl.price_value IS NOT NULL AND tl.price_value > 0 GROUP BY 1"
+)
+
+TAX_RATE_ANOMALIES_SQL = _WAREHOUSE + (
+    "SELECT transaction_id, spv AS sale_price_value, tax_amount, ((spv::HUGEINT * 5) // 100)::BIGINT AS expected_tax, "
+    "CASE WHEN tv IS NULL AND tax_amount IS NULL THEN 'missing' WHEN tv IS NULL THEN 'unreadable' "
+    "ELSE 'wrong_rate' END AS problem FROM ("
+    f"SELECT sl.*, {digits_sql('sale_price')} AS spv, CASE WHEN regexp_full_match(tax_amount, "
+    "'[0-9]{1,18}(\\.[0-9]{1,2})?') THEN tax_amount::DECIMAL(20,2) END AS tv FROM sl) "
+    "WHERE spv IS NOT NULL AND (tv IS NULL OR tv <> ((spv::HUGEINT * 5) // 100)::DECIMAL(20,2))"
+)
+
+LATE_SALES_REPORT_SQL = (
+    f"SELECT b::INTEGER AS batch_no, count(d) AS dated, count(*) FILTER (WHERE d < make_date(2024, b - 1, 1)) AS late, "
+    "min(d) AS oldest_sale_day, count(*) FILTER (WHERE d IS NULL) AS undated FROM ("
+    f"SELECT b, {strict_dmy_sql('sale_date', '/')} AS d FROM ({CURATED_TRANSACTIONS_ALL_BATCHES_SQL}) WHERE b >= 2) "
+    "GROUP BY b"
+)
+
+DIM_AS_OF_SNAPSHOT_SQL = _WAREHOUSE + (
+    "SELECT * FROM p WHERE start_date <= DATE '2024-03-15' AND DATE '2024-03-15' < end_date"
+)
+
+CURRENT_LISTING_ENRICHED_SQL = _WAREHOUSE + (
+    "SELECT pc.property_id, pc.property_type, pc.city, pc.price, pc.broker_id, bc.broker_id IS NOT NULL AS broker_known, "
+    "bc.broker_name, bc.company_name FROM pc LEFT JOIN bc ON pc.broker_id = bc.broker_id"
+)
+
+COMPANY_BROKER_COUNTS_SQL = _WAREHOUSE + (
+    "SELECT lower(company_name) AS company_key, count(*) AS brokers, count(DISTINCT company_name) AS spellings "
+    "FROM bc GROUP BY 1"
+)
+
+CITY_INVENTORY_SNAPSHOT_SQL = _WAREHOUSE + (
+    "SELECT city, property_type, count(*) AS listings, count(price_value) AS priced, min(price_value) AS min_price, "
+    "max(price_value) AS max_price, quantile_cont(price_value, 0.5) AS median_price FROM tl GROUP BY ALL"
+)
+
+PRICE_CHANGE_DIRECTION_COUNTS_SQL = _WAREHOUSE + (
+    "SELECT start_date, count(*) FILTER (WHERE price_change > 0) AS raised, count(*) FILTER (WHERE price_change < 0) "
+    "AS cut, count(*) FILTER (WHERE price_change = 0) AS same, count(*) FILTER (WHERE price_change IS NULL) AS unknown "
+    "FROM pph WHERE version_no > 1 AND start_date > DATE '2024-01-01' GROUP BY 1"
+)
+
+BROKER_REASSIGNMENTS_SQL = _WAREHOUSE + (
+    "SELECT f.property_id, f.broker_id AS first_broker_id, c.broker_id AS current_broker_id, v.versions "
+    "FROM (SELECT * FROM pph WHERE version_no = 1) f JOIN pc c ON f.property_id = c.property_id "
+    "JOIN (SELECT property_id, count(*) AS versions FROM p GROUP BY 1) v ON f.property_id = v.property_id "
+    "WHERE f.broker_id IS DISTINCT FROM c.broker_id"
+)

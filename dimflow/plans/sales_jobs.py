@@ -216,15 +216,21 @@ TYPED_TRANSACTIONS_SQL = (
     + digits_sql("sale_price") + " AS sale_price_value, "
     "CASE WHEN regexp_full_match(tax_amount, '[0-9]{1,18}(\\.[0-9]{1,2})?') THEN tax_amount::DECIMAL(20,2) END "
     "AS tax_value, " + strict_dmy_sql("sale_date", "/") + " AS sale_day FROM s) "
-    "SELECT *, tax_value = floor(sale_price_value::DECIMAL(20,0) * 5 / 100)::DECIMAL(20,2) AS tax_is_5pct FROM t"
+    "SELECT *, tax_value = ((sale_price_value::HUGEINT * 5) // 100)::DECIMAL(20,2) AS tax_is_5pct FROM t"
 )
 
+def typed_listings_sql(source: str) -> str:
+    """Typed view of the rows of ``source`` (a table or CTE of property versions)."""
+    return (
+        "SELECT property_id, property_type, city, broker_id, " + digits_sql("price") + " AS price_value, "
+        "CASE WHEN regexp_full_match(trim(bedrooms, ' '), '[0-9]{1,3}') THEN trim(bedrooms, ' ')::INTEGER END "
+        "AS bedrooms_value, " + strict_dmy_sql("listing_date", "-") + f" AS listing_day FROM {source}"
+    )
+
+
 TYPED_LISTINGS_SQL = (
-    f"WITH RECURSIVE {property_history_cte()} SELECT property_id, property_type, city, broker_id, "
-    + digits_sql("price") + " AS price_value, "
-    "CASE WHEN regexp_full_match(trim(bedrooms, ' '), '[0-9]{1,3}') THEN trim(bedrooms, ' ')::INTEGER END "
-    "AS bedrooms_value, " + strict_dmy_sql("listing_date", "-") + " AS listing_day "
-    "FROM dim_property_history WHERE is_current = 'Y'"
+    f"WITH RECURSIVE {property_history_cte()} "
+    + typed_listings_sql("(SELECT * FROM dim_property_history WHERE is_current = 'Y')")
 )
 
 
