@@ -150,3 +150,12 @@ LISTINGS_BESIDE_STORED_SQL = (
     "o.bedrooms AS old_bedrooms, o.city AS old_city, o.price AS old_price FROM n LEFT JOIN o "
     "ON n.property_id = o.property_id"
 )
+
+CURATED_BROKERS_B2_SQL = _curate_sql(
+    "broker_feed",
+    "trim(broker_id, ' ') AS broker_id, trim(broker_name, ' ') AS broker_name, trim(company_name, ' ') AS company_name",
+    "broker_id",
+    "broker_name ASC NULLS LAST, company_name ASC NULLS LAST",
+    "created_at",
+    2,
+)

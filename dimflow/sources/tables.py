@@ -18,6 +18,7 @@ which steps already completed. There is one writer per table.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,3 +110,41 @@ def write_table(df: DataFrame, path: str, tag: str | None = None) -> str:
     df.write.mode("errorifexists").parquet(snap_path)
     fs.touch(spark, f"{snap_path}/{COMMIT_MARKER}")
     return snap_path
+
+
+# Append-only tables written one micro-batch at a time.
+#
+# ``<table>/mb000000012-<attempt>/`` holds the rows of streaming micro-batch 12;
+# its ``_COMMITTED`` marker makes it visible. A micro-batch replayed after a
+# failure finds its committed folder and writes nothing, or, when the earlier
+# attempt never committed, writes a fresh attempt folder; uncommitted attempts
+# are never read.
+_PART = re.compile(r"^mb(\d{9})-[0-9a-f]+$")
+
+
+def committed_parts(spark: SparkSession, path: str) -> dict[int, str]:
+    out = {}
+    for name, is_dir in fs.list_dir(spark, path):
+        m = _PART.match(name)
+        if is_dir and m and fs.exists(spark, f"{path}/{name}/{COMMIT_MARKER}"):
+            out[int(m.group(1))] = f"{path}/{name}"
+    return out
+
+
+def append_part(df: DataFrame, path: str, batch_id: int) -> bool:
+    """Commit ``df`` as micro-batch ``batch_id`` of an append-only table; False if it was already committed."""
+    spark = df.sparkSession
+    if batch_id in committed_parts(spark, path):
+        return False
+    part = f"{path}/mb{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(part)
+    fs.touch(spark, f"{part}/{COMMIT_MARKER}")
+    return True
+
+
+def read_parts(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """All committed micro-batches of an append-only table (optionally only those before ``before``)."""
+    parts = [p for b, p in sorted(committed_parts(spark, path).items()) if before is None or b < before]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts)
