@@ -4,28 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.operators.joins import skew_safe_join
 from dimflow.operators.scd2 import current_rows
 
 
-def lookup_current(df: DataFrame, dim: DataFrame, on: tuple[str | Column, str], columns: Mapping[str, str]) -> DataFrame:
+def lookup_current(df: DataFrame, dim: DataFrame, on: tuple[str, str], columns: Mapping[str, str]) -> DataFrame:
     """Left-join ``df`` to the current versions of ``dim``.
 
     ``on`` pairs a column (or expression) of ``df`` with the natural key of
     ``dim``; ``columns`` maps output names to dimension columns. The current-row
     filter is applied to the dimension before the join, so it reaches the
-    Parquet scan. No row of ``df`` is dropped; unmatched rows get NULLs. The
-    join strategy (broadcast or sort-merge, with skew splitting for hot keys)
-    is left to adaptive execution, which sees the real sizes.
+    Parquet scan. No row of ``df`` is dropped; unmatched rows get NULLs. Hot
+    keys (a property with a large share of the sales) join a bounded
+    broadcast; see :mod:`dimflow.operators.joins`.
     """
     left_key, dim_key = on
-    lk = F.col(left_key) if isinstance(left_key, str) else left_key
     names = dict(columns)
     tmp_key = f"_lk_{dim_key}"
     cur = current_rows(dim).select(F.col(dim_key).alias(tmp_key), *[F.col(v).alias(k) for k, v in names.items()])
-    return df.join(cur, lk == F.col(tmp_key), "left").drop(tmp_key)
+    return skew_safe_join(df, cur, left_key, tmp_key, "left").drop(tmp_key)
 
 
 FACT_COLUMNS = ("transaction_id", "property_id", "broker_id", "sale_date", "sale_price", "tax_amount", "updated_date")
@@ -66,7 +66,9 @@ def valid_on(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, day: st
     """Left-join ``df`` to the version of ``dim`` valid on ``df[day]`` (start_date <= day < end_date).
 
     An equi-join on the natural key with the validity range as an extra join
-    condition; versions never overlap, so at most one matches.
+    condition; versions never overlap, so at most one matches. Hot keys are
+    isolated as in :func:`lookup_current` (an entity has at most one version
+    per load batch, which bounds the broadcast side).
     """
     tmp_key, tmp_start, tmp_end = f"_v_{dim_key}", "_v_start", "_v_end"
     versions = dim.select(
@@ -75,8 +77,8 @@ def valid_on(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, day: st
         F.col("end_date").alias(tmp_end),
         *[F.col(v).alias(k) for k, v in columns.items()],
     )
-    cond = (F.col(left_key) == F.col(tmp_key)) & (F.col(tmp_start) <= F.col(day)) & (F.col(day) < F.col(tmp_end))
-    return df.join(versions, cond, "left").drop(tmp_key, tmp_start, tmp_end)
+    in_range = (F.col(tmp_start) <= F.col(day)) & (F.col(day) < F.col(tmp_end))
+    return skew_safe_join(df, versions, left_key, tmp_key, "left", extra=in_range).drop(tmp_key, tmp_start, tmp_end)
 
 
 def point_in_time_fact(sales: DataFrame, dim_property: DataFrame, dim_broker: DataFrame) -> DataFrame:

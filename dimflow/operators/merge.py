@@ -26,6 +26,7 @@ def upsert(
     key: Sequence[str],
     order_col: str,
     tiebreak: Sequence[str] = (),
+    unique: bool = False,
 ) -> DataFrame:
     """Merged state of a keyed table.
 
@@ -33,9 +34,10 @@ def upsert(
     other incoming rows are inserted and untouched stored rows stay. Within
     the batch the greatest ``order_col`` wins, then ``tiebreak``. The result is
     ``stored ANTI JOIN batch ∪ batch``; write it as a new snapshot, never over
-    the files it reads.
+    the files it reads. ``unique=True`` states that the batch already holds
+    each key once, which saves the ranking shuffle.
     """
-    incoming = latest_per_key(batch, key, order_col, tiebreak)
+    incoming = batch if unique else latest_per_key(batch, key, order_col, tiebreak)
     if stored is None:
         return incoming
     kept = stored.join(incoming.select(*key), list(key), "left_anti")

@@ -119,9 +119,12 @@ def scd2_delta(dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: d
     """Closed versions and new versions of one batch (the rows to upsert).
 
     The closed rows are built from the stored side of the same join that
-    detects changes, so the dimension is joined once per batch.
+    detects changes, so the dimension is joined once per batch. The change set
+    is checkpointed (to the shared checkpoint folder): it is used for the
+    surrogate keys and for the closed rows, and is small next to the stored
+    dimension, which is then read again only by the final merge.
     """
-    changes = scd2_changes(dim, batch, spec)
+    changes = scd2_changes(dim, batch, spec).checkpoint(eager=True)
     start_after = max_key_value(dim, spec.surrogate_key)
     opened = scd2_open(changes, spec, as_of, start_after)
     if dim is None:
@@ -140,4 +143,4 @@ def scd2_apply(dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: d
     delta = scd2_delta(dim, batch, spec, as_of)
     if dim is None:
         return delta
-    return upsert(dim.select(*spec.columns), delta, [spec.surrogate_key], "start_date")
+    return upsert(dim.select(*spec.columns), delta, [spec.surrogate_key], "start_date", unique=True)

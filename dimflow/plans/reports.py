@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import OPEN_END, day_month_year, digits_to_long, five_percent_floor, money_amount
+from dimflow.operators.joins import skew_safe_join
 from dimflow.operators.scd2 import change_flags, current_rows, match_current
 from dimflow.plans import property_sales as ps
 from dimflow.plans.history import (
@@ -65,7 +66,7 @@ def sales_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales count and value per city of the current property and per sale month."""
     t = typed_transactions(spark, source_dir)
     p = _current(spark, source_dir, "property").select(F.col("property_id").alias("_pid"), "city")
-    joined = t.join(p, t["property_id"] == p["_pid"], "left")
+    joined = skew_safe_join(t, p, "property_id", "_pid", "left")
     return joined.groupBy("city", F.trunc("sale_day", "month").cast("date").alias("sale_month")).agg(
         F.count(F.lit(1)).alias("sales"),
         F.count("sale_price_value").alias("priced_sales"),
@@ -151,7 +152,7 @@ def current_broker_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_counts(tx: DataFrame, dim_property: DataFrame, dim_broker: DataFrame) -> DataFrame:
     p = current_rows(dim_property).select(F.col("property_id").alias("_pid"), F.col("broker_id").alias("_pbroker"))
     b = current_rows(dim_broker).select(F.col("broker_id").alias("_bid"))
-    j = tx.join(p, tx["property_id"] == p["_pid"], "left").join(b, F.col("_pbroker") == b["_bid"], "left")
+    j = skew_safe_join(skew_safe_join(tx, p, "property_id", "_pid", "left"), b, "_pbroker", "_bid", "left")
     return j.agg(
         F.count(F.lit(1)).alias("sales"),
         F.count(F.when(F.col("_pid").isNull(), 1)).alias("unknown_property"),
@@ -281,7 +282,7 @@ def listing_to_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar days from listing to sale for every dated sale of a currently listed property."""
     t = typed_transactions(spark, source_dir)
     lst = typed_listings(spark, source_dir).select(F.col("property_id").alias("_lid"), "listing_day")
-    j = t.join(lst, t["property_id"] == lst["_lid"], "inner").where(
+    j = skew_safe_join(t, lst, "property_id", "_lid", "inner").where(
         F.col("sale_day").isNotNull() & F.col("listing_day").isNotNull()
     )
     return j.select("transaction_id", "property_id", "listing_day", "sale_day",
@@ -292,7 +293,7 @@ def sale_vs_listing_price_gap(spark: SparkSession, source_dir: str) -> DataFrame
     """Per city: how far sale prices sit from the current asking prices."""
     t = typed_transactions(spark, source_dir).select("property_id", "sale_price_value")
     lst = typed_listings(spark, source_dir).select(F.col("property_id").alias("_lid"), "city", "price_value")
-    j = t.join(lst, t["property_id"] == lst["_lid"], "inner").where(
+    j = skew_safe_join(t, lst, "property_id", "_lid", "inner").where(
         F.col("sale_price_value").isNotNull() & F.col("price_value").isNotNull() & (F.col("price_value") > 0)
     )
     gap = (F.col("sale_price_value") - F.col("price_value")).cast("double") / F.col("price_value").cast("double")
@@ -378,7 +379,7 @@ def city_inventory_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _sales_by_current_city(spark: SparkSession, source_dir: str, sales: DataFrame) -> DataFrame:
     p = _current(spark, source_dir, "property").select(F.col("property_id").alias("_pid"), "city")
-    return sales.join(p, sales["property_id"] == p["_pid"], "left")
+    return skew_safe_join(sales, p, "property_id", "_pid", "left")
 
 
 def approx_distinct_properties_sold(spark: SparkSession, source_dir: str) -> DataFrame:
