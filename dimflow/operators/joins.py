@@ -12,6 +12,10 @@ spreads a hot key over ``salts`` tasks. The repeated lookup rows number at
 most candidates × salts × rows per key, and the lookup side holds one row per
 key (or a few versions per key). Adaptive execution still picks broadcast or
 sort-merge by the real sizes.
+
+Sides that the optimizer estimates below ``SALT_MIN_BYTES`` are joined
+directly: a shuffle that small fits in a few tasks whatever its keys, and the
+sampling pass would cost more than it saves.
 """
 
 from __future__ import annotations
@@ -22,6 +26,15 @@ from pyspark.sql import functions as F
 HOT_SUPPORT = 0.001
 SAMPLE_FRACTION = 0.02
 SALTS = 32
+SALT_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (what ``explain(mode="cost")`` shows); very large when unknown."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return 1 << 62
 
 
 def frequent_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT, fraction: float = SAMPLE_FRACTION) -> list:
@@ -40,6 +53,7 @@ def skew_safe_join(
     extra: Column | None = None,
     support: float = HOT_SUPPORT,
     salts: int = SALTS,
+    min_bytes: int = SALT_MIN_BYTES,
 ) -> DataFrame:
     """``df JOIN lookup ON df[left_key] = lookup[right_key] [AND extra]`` with frequent keys salted.
 
@@ -49,7 +63,7 @@ def skew_safe_join(
     cond = F.col(left_key) == F.col(right_key)
     if extra is not None:
         cond = cond & extra
-    hot = frequent_keys(df, left_key, support)
+    hot = frequent_keys(df, left_key, support) if estimated_bytes(df) >= min_bytes else []
     if not hot:
         return df.join(lookup, cond, how)
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])

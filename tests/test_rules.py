@@ -152,3 +152,19 @@ def test_absent_corrupt_and_interrupted_tables(spark):
     write_table(spark.range(5), f"{root}/t", "b2")
     assert read_table(spark, f"{root}/t").count() == 5
     assert read_table(spark, f"{root}/t", "b1").count() == 3
+
+
+def test_salted_join_equals_plain_join(spark):
+    from dimflow.operators.joins import frequent_keys, skew_safe_join
+
+    # A made-up sales table where one property holds most rows, plus NULL and unknown keys.
+    rows = [("hot", i) for i in range(3000)] + [(f"p{i % 50}", i) for i in range(500)] + [(None, 1), ("zz", 2)]
+    sales = spark.createDataFrame(rows, "pid string, n int")
+    props = spark.createDataFrame([("hot", "A"), *[(f"p{i}", f"c{i}") for i in range(50)]], "_pid string, city string")
+    assert "hot" in frequent_keys(sales, "pid", fraction=0.5)
+    for how in ("left", "inner"):
+        salted = skew_safe_join(sales, props, "pid", "_pid", how, min_bytes=0)
+        plain = sales.join(props, sales["pid"] == props["_pid"], how)
+        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    plan = skew_safe_join(sales, props, "pid", "_pid", "left", min_bytes=0)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt_l" in plan
