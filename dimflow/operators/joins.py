@@ -32,7 +32,7 @@ SALT_MIN_BYTES = 256 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` (what ``explain(mode="cost")`` shows); very large when unknown."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return 1 << 62
 
@@ -54,16 +54,20 @@ def skew_safe_join(
     support: float = HOT_SUPPORT,
     salts: int = SALTS,
     min_bytes: int = SALT_MIN_BYTES,
+    size_hint: int | None = None,
 ) -> DataFrame:
     """``df JOIN lookup ON df[left_key] = lookup[right_key] [AND extra]`` with frequent keys salted.
 
     ``how`` is 'left' or 'inner'; ``lookup`` must hold few rows per key and the
-    column names of the two sides must not overlap.
+    column names of the two sides must not overlap. ``size_hint`` replaces
+    the optimizer's estimate of ``df`` (whose estimate after a join is only an
+    upper bound), e.g. the size of the table a chain of lookups started from.
     """
     cond = F.col(left_key) == F.col(right_key)
     if extra is not None:
         cond = cond & extra
-    hot = frequent_keys(df, left_key, support) if estimated_bytes(df) >= min_bytes else []
+    size = estimated_bytes(df) if size_hint is None else size_hint
+    hot = frequent_keys(df, left_key, support) if size >= min_bytes else []
     if not hot:
         return df.join(lookup, cond, how)
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,17 +27,37 @@ def max_key_value(dim: DataFrame | None, key_col: str) -> int:
     return int(high_water_mark(dim, key_col).first()[0])
 
 
-def assign_keys(df: DataFrame, key_col: str, order_by: Sequence[str], start_after: int = 0) -> DataFrame:
+# Up to this many rows are ranked by one sorted task; more take the distributed path.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def assign_keys(
+    df: DataFrame, key_col: str, order_by: Sequence[str], start_after: int = 0, single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Give every row ``start_after + its rank by order_by`` (1-based, ascending, NULLs last).
 
-    Equal to a global ``row_number()`` but without moving all rows to one
-    partition: rows are range-partitioned and sorted by the order, each row
-    takes its position inside its partition, the rows are checkpointed to the
-    shared checkpoint folder (so range sampling and positions are fixed even
-    if executors are lost), and a per-partition count gives each partition its
-    offset. Only one count per partition reaches the driver. Keys are
-    reproducible because they depend on the order alone, not on file order or
-    cluster size, as long as ``order_by`` identifies rows uniquely.
+    Keys are reproducible because they depend on the order alone, not on file
+    order or cluster size, as long as ``order_by`` identifies rows uniquely.
+    The rows are counted first. At most ``single_task_rows`` rows (a checked
+    bound) are ranked by one window in a single sorted task. Larger inputs
+    use :func:`assign_keys_distributed`, which never moves all rows to one
+    partition.
+    """
+    if df.count() > single_task_rows:
+        return assign_keys_distributed(df, key_col, order_by, start_after)
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    return df.select((F.lit(int(start_after)).cast("bigint") + rank).alias(key_col), *df.columns)
+
+
+def assign_keys_distributed(df: DataFrame, key_col: str, order_by: Sequence[str], start_after: int = 0) -> DataFrame:
+    """Dense ranking for inputs of any size, equal to a global ``row_number()``.
+
+    Rows are range-partitioned and sorted by the order, each row takes its
+    position inside its partition, the rows are checkpointed to the shared
+    checkpoint folder (so range sampling and positions are fixed even if
+    executors are lost), and a per-partition count gives each partition its
+    offset. Only one count per partition reaches the driver.
     """
     spark = df.sparkSession
     order = [F.col(c).asc_nulls_last() for c in order_by]

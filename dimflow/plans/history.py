@@ -14,6 +14,7 @@ dimension, as they would in a warehouse).
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimflow.operators.curate import CurationSpec, curate
 from dimflow.operators.scd2 import Scd2Spec, scd2_apply
 from dimflow.plans import property_sales as ps
+from dimflow.plans.concurrency import run_concurrently
 from dimflow.sources import fs
 from dimflow.sources.tables import committed_tags, read_table, read_table_if_exists, write_table
 
@@ -68,6 +70,7 @@ def build_history(
 
 
 _BUILT: dict[tuple, str] = {}
+_LOCK = threading.Lock()
 
 
 def _memo_key(spark: SparkSession, source_dir: str, *variant) -> tuple:
@@ -79,18 +82,33 @@ def forget_builds() -> None:
     _BUILT.clear()
 
 
+def _build(spark: SparkSession, source_dir: str, dimension: str, null_safe: bool, carried: tuple) -> str:
+    feed_name, spec = ps.DIMENSIONS[dimension]
+    spec = spec.with_null_safe(null_safe).with_carried(*carried)
+    feed = ps.read_feed(spark, source_dir, feed_name)
+    name = f"dim_{dimension}" + ("_null_safe" if null_safe else "") + ("_extra" if carried else "")
+    return build_history(spark, feed, ps.CURATION[feed_name], spec, fs.new_run_dir(spark, name))
+
+
 def history_path(spark: SparkSession, source_dir: str, dimension: str, null_safe: bool = False, carried: tuple = ()) -> str:
-    """Stored history of ``dimension`` ('broker' or 'property') over all batches of ``source_dir``."""
-    key = _memo_key(spark, source_dir, "history", dimension, null_safe, carried)
-    path = _BUILT.get(key)
-    if path is None:
-        feed_name, spec = ps.DIMENSIONS[dimension]
-        spec = spec.with_null_safe(null_safe).with_carried(*carried)
-        feed = ps.read_feed(spark, source_dir, feed_name)
-        name = f"dim_{dimension}" + ("_null_safe" if null_safe else "") + ("_extra" if carried else "")
-        path = build_history(spark, feed, ps.CURATION[feed_name], spec, fs.new_run_dir(spark, name))
-        _BUILT[key] = path
-    return path
+    """Stored history of ``dimension`` ('broker' or 'property') over all batches of ``source_dir``.
+
+    When neither plain history of the source is stored yet, both are built
+    together as concurrent jobs, since reports mostly need both.
+    """
+    with _LOCK:
+        key = _memo_key(spark, source_dir, "history", dimension, null_safe, carried)
+        if key in _BUILT:
+            return _BUILT[key]
+        wanted = [dimension]
+        if not carried:
+            other = "property" if dimension == "broker" else "broker"
+            if _memo_key(spark, source_dir, "history", other, null_safe, carried) not in _BUILT:
+                wanted.append(other)
+        paths = run_concurrently([lambda d=d: _build(spark, source_dir, d, null_safe, carried) for d in wanted])
+        for d, path in zip(wanted, paths):
+            _BUILT[_memo_key(spark, source_dir, "history", d, null_safe, carried)] = path
+        return _BUILT[key]
 
 
 def dimension_after(spark: SparkSession, source_dir: str, dimension: str, batch: int = 6, null_safe: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import OPEN_END, day_month_year, digits_to_long, five_percent_floor, money_amount
-from dimflow.operators.joins import skew_safe_join
+from dimflow.operators.joins import estimated_bytes, skew_safe_join
 from dimflow.operators.scd2 import change_flags, current_rows, match_current
 from dimflow.plans import property_sales as ps
 from dimflow.plans.history import (
@@ -152,7 +152,9 @@ def current_broker_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_counts(tx: DataFrame, dim_property: DataFrame, dim_broker: DataFrame) -> DataFrame:
     p = current_rows(dim_property).select(F.col("property_id").alias("_pid"), F.col("broker_id").alias("_pbroker"))
     b = current_rows(dim_broker).select(F.col("broker_id").alias("_bid"))
-    j = skew_safe_join(skew_safe_join(tx, p, "property_id", "_pid", "left"), b, "_pbroker", "_bid", "left")
+    size = estimated_bytes(tx)
+    with_property = skew_safe_join(tx, p, "property_id", "_pid", "left", size_hint=size)
+    j = skew_safe_join(with_property, b, "_pbroker", "_bid", "left", size_hint=size)
     return j.agg(
         F.count(F.lit(1)).alias("sales"),
         F.count(F.when(F.col("_pid").isNull(), 1)).alias("unknown_property"),

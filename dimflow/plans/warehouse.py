@@ -11,7 +11,9 @@ Every table is a versioned table (see :mod:`dimflow.sources.tables`), so a stop
 at any point leaves the previous complete state readable. A step's marker is
 written only after its table is committed; a restart skips the steps that
 have markers and resumes with the first one that has none, so no batch is
-applied twice. Rerunning completed batches changes nothing.
+applied twice. Rerunning completed batches changes nothing. Within a batch the
+broker chain, the property chain and the sales curation are independent and
+run as concurrent jobs; the fact load waits for all three.
 """
 
 from __future__ import annotations
@@ -25,12 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from dimflow.operators.curate import curate
 from dimflow.operators.facts import build_sales_fact
 from dimflow.plans import property_sales as ps
+from dimflow.plans.concurrency import run_concurrently
 from dimflow.plans.history import apply_batch, batch_tag
 from dimflow.plans.landing_jobs import landing_feeds
 from dimflow.sources import fs
 from dimflow.sources.tables import read_table, read_table_if_exists, write_table
 
 STEPS = ("curate_brokers", "curate_properties", "curate_transactions", "dim_broker", "dim_property", "fact")
+# Steps of one batch that depend only on their own chain; the chains run concurrently, the fact after them.
+BRANCHES = (("curate_brokers", "dim_broker"), ("curate_properties", "dim_property"), ("curate_transactions",))
 
 
 @dataclass(frozen=True)
@@ -126,8 +131,11 @@ def run_warehouse(
     """
     layout = WarehouseLayout(root.rstrip("/"))
     for b in batches:
-        for step in STEPS:
-            run_step(spark, feeds, layout, b, step, clock, as_of)
+        run_concurrently([
+            lambda chain=chain: [run_step(spark, feeds, layout, b, step, clock, as_of) for step in chain]
+            for chain in BRANCHES
+        ])
+        run_step(spark, feeds, layout, b, "fact", clock, as_of)
     return layout
 
 

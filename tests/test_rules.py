@@ -56,9 +56,11 @@ def test_stamp_is_one_value(spark):
 def test_assign_keys_are_dense_and_independent_of_partitioning(spark):
     ids = [f"id{i:04d}" for i in range(500)]
     base = spark.createDataFrame([(i,) for i in reversed(ids)], "id string")
+    want = {i: 1001 + n for n, i in enumerate(sorted(ids))}
     for parts in (1, 3, 17):
-        got = {r["id"]: r["k"] for r in assign_keys(base.repartition(parts), "k", ["id"], 1000).collect()}
-        assert got == {i: 1001 + n for n, i in enumerate(sorted(ids))}
+        for bound in (10, 10_000):
+            got = {r["id"]: r["k"] for r in assign_keys(base.repartition(parts), "k", ["id"], 1000, bound).collect()}
+            assert got == want
 
 
 def test_high_water_mark_of_empty_and_absent(spark):
