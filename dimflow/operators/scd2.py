@@ -115,8 +115,10 @@ def scd2_initial(batch: DataFrame, spec: Scd2Spec, as_of: date) -> DataFrame:
     return scd2_open(batch, spec, as_of, 0)
 
 
-def scd2_delta(dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: date) -> DataFrame:
-    """Closed versions and new versions of one batch (the rows to upsert).
+def scd2_delta_parts(
+    dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: date
+) -> tuple[DataFrame | None, DataFrame]:
+    """Closed versions (None for a first load) and new versions of one batch.
 
     The closed rows are built from the stored side of the same join that
     detects changes, so the dimension is joined once per batch. The change set
@@ -128,19 +130,31 @@ def scd2_delta(dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: d
     start_after = max_key_value(dim, spec.surrogate_key)
     opened = scd2_open(changes, spec, as_of, start_after)
     if dim is None:
-        return opened
+        return None, opened
     closed = changes.where(F.col(old(spec.surrogate_key)).isNotNull()).select(
         F.col(old(spec.surrogate_key)).cast("bigint").alias(spec.surrogate_key),
         *[F.col(old(c)).alias(c) for c in spec.attributes],
         F.col(old("start_date")).alias("start_date"),
     )
-    closed = close_version(closed, as_of).select(*spec.columns)
-    return closed.unionByName(opened)
+    return close_version(closed, as_of).select(*spec.columns), opened
+
+
+def scd2_delta(dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: date) -> DataFrame:
+    """Closed versions and new versions of one batch: the rows to upsert by surrogate key."""
+    closed, opened = scd2_delta_parts(dim, batch, spec, as_of)
+    return opened if closed is None else closed.unionByName(opened)
 
 
 def scd2_apply(dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: date) -> DataFrame:
-    """The dimension after one curated batch: stored versions with closed and new versions upserted by surrogate key."""
-    delta = scd2_delta(dim, batch, spec, as_of)
-    if dim is None:
-        return delta
-    return upsert(dim.select(*spec.columns), delta, [spec.surrogate_key], "start_date", unique=True)
+    """The dimension after one curated batch: the keyed upsert of the closed and new versions.
+
+    New versions carry keys above every stored key, so only the closed
+    versions can replace stored rows: the stored dimension is anti-joined with
+    the closed keys alone and the new versions are appended.
+    """
+    closed, opened = scd2_delta_parts(dim, batch, spec, as_of)
+    if closed is None:
+        return opened
+    stored = dim.select(*spec.columns)
+    kept = upsert(stored, closed, [spec.surrogate_key], "start_date", unique=True)
+    return kept.unionByName(opened)
