@@ -624,3 +624,60 @@ BROKER_REASSIGNMENTS_SQL = _WAREHOUSE + (
     "JOIN (SELECT property_id, count(*) AS versions FROM p GROUP BY 1) v ON f.property_id = v.property_id "
     "WHERE f.broker_id IS DISTINCT FROM c.broker_id"
 )
+
+
+def broker_dim_as_of_snapshot(spark: SparkSession, source_dir: str, day: date = date(2024, 3, 15)) -> DataFrame:
+    """The broker dimension as it stood on ``day``, one version per broker."""
+    return as_of(dimension_after(spark, source_dir, "broker", 6), day)
+
+
+def sales_by_company_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales count and value per brokerage (current broker's company, case-insensitive) and sale month.
+
+    Reads the incrementally maintained fact; sales without a current broker,
+    or whose broker has no company, form the NULL company group.
+    """
+    f = incremental_fact(spark, source_dir)
+    b = _current(spark, source_dir, "broker").select(F.col("broker_id").alias("_bid"), "company_name")
+    j = skew_safe_join(f, b, "broker_id", "_bid", "left", size_hint=estimated_bytes(f))
+    month = F.trunc(day_month_year("sale_date", "/"), "month").cast("date")
+    return j.groupBy(F.lower("company_name").alias("company_key"), month.alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum(digits_to_long("sale_price")).alias("total_value"),
+    )
+
+
+def dimension_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dimension and load day: versions opened that day and versions closed that day."""
+    out = None
+    for dimension in ("broker", "property"):
+        dim = dimension_after(spark, source_dir, dimension, 6)
+        opened = dim.groupBy(F.col("start_date").alias("day")).agg(F.count(F.lit(1)).alias("opened"))
+        closed = dim.where(F.col("is_current") == "N").groupBy(F.col("end_date").alias("day")).agg(
+            F.count(F.lit(1)).alias("closed")
+        )
+        counts = opened.join(closed, "day", "full").select(
+            F.lit(dimension).alias("dimension"), "day",
+            F.coalesce("opened", F.lit(0)).alias("opened"), F.coalesce("closed", F.lit(0)).alias("closed"),
+        )
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+BROKER_DIM_AS_OF_SNAPSHOT_SQL = _WAREHOUSE + (
+    "SELECT * FROM br WHERE start_date <= DATE '2024-03-15' AND DATE '2024-03-15' < end_date"
+)
+
+SALES_BY_COMPANY_MONTH_SQL = _WAREHOUSE + (
+    f", f AS ({INCREMENTAL_FACT_SQL}) SELECT lower(bc.company_name) AS company_key, "
+    f"date_trunc('month', {strict_dmy_sql('f.sale_date', '/')})::DATE AS sale_month, count(*) AS sales, "
+    f"sum({digits_sql('f.sale_price')})::BIGINT AS total_value FROM f LEFT JOIN bc ON f.broker_id = bc.broker_id "
+    "GROUP BY ALL"
+)
+
+DIMENSION_VERSION_COUNTS_SQL = _WAREHOUSE + " UNION ALL ".join(
+    f"SELECT '{label}' AS dimension, day, coalesce(o.n, 0) AS opened, coalesce(c.n, 0) AS closed FROM "
+    f"(SELECT start_date AS day, count(*) AS n FROM {t} GROUP BY 1) o FULL JOIN "
+    f"(SELECT end_date AS day, count(*) AS n FROM {t} WHERE is_current = 'N' GROUP BY 1) c USING (day)"
+    for label, t in (("broker", "br"), ("property", "p"))
+)

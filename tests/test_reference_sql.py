@@ -71,6 +71,9 @@ PAIRS = [
     (rp.city_inventory_snapshot, rp.CITY_INVENTORY_SNAPSHOT_SQL),
     (rp.price_change_direction_counts, rp.PRICE_CHANGE_DIRECTION_COUNTS_SQL),
     (rp.broker_reassignments, rp.BROKER_REASSIGNMENTS_SQL),
+    (rp.broker_dim_as_of_snapshot, rp.BROKER_DIM_AS_OF_SNAPSHOT_SQL),
+    (rp.sales_by_company_month, rp.SALES_BY_COMPANY_MONTH_SQL),
+    (rp.dimension_version_counts, rp.DIMENSION_VERSION_COUNTS_SQL),
     (st.curated_brokers_round_trip, ct.CURATED_BROKERS_SQL),
     (st.curated_brokers_overwritten, ct.CURATED_BROKERS_B2_SQL),
     (st.keyed_insert_round_trip, dj.INITIAL_PROPERTY_VERSIONS_SQL),
