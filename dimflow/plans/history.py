@@ -70,13 +70,22 @@ def build_history(
 
 
 _BUILT: dict[tuple, str] = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def _memo_key(spark: SparkSession, source_dir: str, *variant) -> tuple:
     return (spark.sparkContext.applicationId, os.path.abspath(source_dir)) + variant
 
 
+def stored_once(spark: SparkSession, source_dir: str, name: str, build: Callable[[], str]) -> str:
+    """The path of a table that ``build`` stores, built at most once per application and source folder."""
+    key = _memo_key(spark, source_dir, name)
+    with _LOCK:
+        if key not in _BUILT:
+            _BUILT[key] = build()
+        return _BUILT[key]
+
+
 def forget_builds() -> None:
     """Drop the in-process record of stored builds (the tables themselves stay)."""
     _BUILT.clear()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,11 @@ from dimflow.operators.merge import upsert
 from dimflow.operators.scd2 import current_rows
 from dimflow.plans import property_sales as ps
 from dimflow.plans.history import (
-    CURATED_BROKERS_ALL_BATCHES_SQL,
-    CURATED_PROPERTIES_ALL_BATCHES_SQL,
-    _BUILT,
     broker_history_cte,
     curated,
     dimension_after,
     property_history_cte,
+    stored_once,
 )
 from dimflow.sources import fs
 from dimflow.sources.tables import committed_tags, read_table, read_table_if_exists, write_table
@@ -124,11 +120,10 @@ def maintain_fact(spark: SparkSession, source_dir: str, path: str) -> str:
 
 def incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact after batch 6, maintained by per-batch upserts."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), "incremental_fact")
-    path = _BUILT.get(key)
-    if path is None:
-        path = maintain_fact(spark, source_dir, fs.new_run_dir(spark, "fact_incremental"))
-        _BUILT[key] = path
+    path = stored_once(
+        spark, source_dir, "incremental_fact",
+        lambda: maintain_fact(spark, source_dir, fs.new_run_dir(spark, "fact_incremental")),
+    )
     return read_table(spark, path)
 
 
