@@ -206,3 +206,9 @@ DIM_BROKER_HISTORY_NULL_SAFE_SQL = f"WITH RECURSIVE {broker_history_cte(null_saf
 DIM_PROPERTY_HISTORY_NULL_SAFE_SQL = (
     f"WITH RECURSIVE {property_history_cte(null_safe=True)} SELECT * FROM dim_property_history"
 )
+
+DIM_PROPERTY_WITH_REMARKS_SQL = (
+    "WITH RECURSIVE "
+    + history_cte("dim_property_history", CURATED_PROPERTIES_ALL_BATCHES_SQL, ps.DIM_PROPERTY.with_carried("remarks"))
+    + " SELECT * FROM dim_property_history"
+)

@@ -30,6 +30,7 @@ PAIRS = [
     (dj.dim_broker_history_null_safe, hist.DIM_BROKER_HISTORY_NULL_SAFE_SQL),
     (dj.dim_property_history_null_safe, hist.DIM_PROPERTY_HISTORY_NULL_SAFE_SQL),
     (dj.initial_property_versions, dj.INITIAL_PROPERTY_VERSIONS_SQL),
+    (dj.dim_property_with_remarks, hist.DIM_PROPERTY_WITH_REMARKS_SQL),
     (dj.broker_changes, dj.BROKER_CHANGES_SQL),
     (dj.broker_changes_null_safe, dj.BROKER_CHANGES_NULL_SAFE_SQL),
     (dj.expired_brokers, dj.EXPIRED_BROKERS_SQL),
