@@ -33,6 +33,13 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
+def glob_parents(spark: SparkSession, pattern: str) -> set[str]:
+    """Names of the folders holding a file that matches ``pattern`` (one listing call)."""
+    p, fs = _jvm_path(spark, pattern)
+    found = fs.globStatus(p)
+    return {s.getPath().getParent().getName() for s in found} if found is not None else set()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, failing if it already exists."""
     p, fs = _jvm_path(spark, path)

@@ -48,12 +48,12 @@ class Snapshot:
 def snapshots(spark: SparkSession, path: str) -> list[Snapshot]:
     """All snapshot folders of a table, oldest first, committed or not."""
     out = []
-    for name, is_dir in fs.list_dir(spark, path):
+    entries = fs.list_dir(spark, path)
+    done = fs.glob_parents(spark, f"{path}/*/{COMMIT_MARKER}") if entries else set()
+    for name, is_dir in entries:
         m = _SNAPSHOT.match(name)
-        if not (is_dir and m):
-            continue
-        snap_path = f"{path}/{name}"
-        out.append(Snapshot(int(m.group(1)), m.group(2), snap_path, fs.exists(spark, f"{snap_path}/{COMMIT_MARKER}")))
+        if is_dir and m:
+            out.append(Snapshot(int(m.group(1)), m.group(2), f"{path}/{name}", name in done))
     return sorted(out, key=lambda s: s.seq)
 
 
@@ -124,9 +124,11 @@ _PART = re.compile(r"^mb(\d{9})-[0-9a-f]+$")
 
 def committed_parts(spark: SparkSession, path: str) -> dict[int, str]:
     out = {}
-    for name, is_dir in fs.list_dir(spark, path):
+    if not fs.exists(spark, path):
+        return out
+    for name in fs.glob_parents(spark, f"{path}/*/{COMMIT_MARKER}"):
         m = _PART.match(name)
-        if is_dir and m and fs.exists(spark, f"{path}/{name}/{COMMIT_MARKER}"):
+        if m:
             out[int(m.group(1))] = f"{path}/{name}"
     return out
 
