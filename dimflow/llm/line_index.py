@@ -82,12 +82,19 @@ class LineIndex:
 
 
 def _line_keys(text: pa.ChunkedArray, min_chars: int) -> tuple[np.ndarray, ...]:
-    """(data, starts, ends, firsts, hashes, counted): of all lines; counted: if the stripped line is long enough."""
+    """(data, starts, ends, firsts, hashes, counted) of all lines; counted: if the stripped line is long enough."""
     data, offsets = ta.text_buffer(text)
-    starts, ends, firsts = ta.lines(data, offsets)
-    low, high = ta.strip(data, starts, ends)
-    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    return data, starts, ends, firsts, ta.hash_segments(data, low, high), chars[high] - chars[low] >= max(1, min_chars)
+    parts, firsts = [], [np.zeros(1, np.int64)]
+    for a, b in ta.slices(offsets):
+        base = offsets[a]
+        part, own = data[base : offsets[b]], offsets[a : b + 1] - base
+        starts, ends, of_text = ta.lines(part, own)
+        low, high = ta.strip(part, own, starts, ends)
+        chars = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])
+        parts.append((starts + base, ends + base, ta.hash_segments(part, low, high), chars[high] - chars[low] >= max(1, min_chars)))
+        firsts.append(of_text[1:] + firsts[-1][-1])
+    starts, ends, hashes, counted = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return data, starts, ends, np.concatenate(firsts), hashes, counted
 
 
 def drop_repeated_lines(docs: DataFrame, text: str = "text", min_docs: int = 10, min_chars: int = 1, by: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimflow.sources.fs import new_run_dir
+
 BLOCK = "_block"
 
 
@@ -37,3 +39,10 @@ def in_blocks(df: DataFrame, *by: str, rows: int = 6000) -> tuple[DataFrame, int
     """
     blocks = max(1, ceil(df.count() / rows))
     return df.withColumn(BLOCK, F.pmod(F.xxhash64(*by), F.lit(blocks)).cast("int")), blocks
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df as a Parquet table in the shared workspace: computed once, and still there when an executor is lost."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

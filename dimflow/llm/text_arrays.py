@@ -102,13 +102,37 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, firsts
 
 
-def strip(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The segments without white space at either end; one of white space alone becomes empty."""
-    ink = np.flatnonzero(~WHITE_SPACE[data])
-    if not len(ink):
-        return starts, starts.copy()
-    low = np.searchsorted(ink, starts)
-    high = np.searchsorted(ink, ends)
+def strip(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lines without white space at either end; one of white space alone becomes empty."""
+    word_starts, word_ends, _ = words(data, offsets)
+    low, high = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
     full = high > low
-    low, high = np.where(full, low, 0), np.where(full, high, 1)
-    return np.where(full, ink[low], starts), np.where(full, ink[high - 1] + 1, starts)
+    stripped_starts, stripped_ends = starts.copy(), starts.copy()
+    stripped_starts[full], stripped_ends[full] = word_starts[low[full]], word_ends[high[full] - 1]
+    return stripped_starts, stripped_ends
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, firsts, hashes) of all words, found slice by slice to save memory."""
+    parts, firsts, count = [], [np.zeros(1, np.int64)], 0
+    for a, b in slices(offsets):
+        low = offsets[a]
+        part = data[low : offsets[b]]
+        starts, ends, own = words(part, offsets[a : b + 1] - low)
+        parts.append((starts + low, ends + low, hash_segments(part, starts, ends)))
+        firsts.append(own[1:] + count)
+        count += len(starts)
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), firsts[0], np.zeros(0, np.uint64)
+    starts, ends, hashes = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return starts, ends, np.concatenate(firsts), hashes
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The segments one after the other, with a space after each."""
+    sizes = ends - starts + 1
+    firsts = np.cumsum(sizes) - sizes
+    at = np.arange(int(sizes.sum())) + np.repeat(starts - firsts, sizes)
+    out = np.append(data, np.uint8(0x20))[np.minimum(at, len(data))]
+    out[firsts + sizes - 1] = 0x20
+    return out
