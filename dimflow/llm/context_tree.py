@@ -226,7 +226,7 @@ def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", t
     Repeated rows count as often as they occur. Other columns aren't returned.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(train), F.lit(False)).alias("train"), F.coalesce(text, F.lit("")).alias("text"))
-    dealt, blocks = in_blocks(docs, "id", "text", rows=4000)
+    dealt, blocks = in_blocks(docs, "id", "text", rows=2000)
     shards = blocks // _BLOCKS_A_SHARD + 1
 
     def requests(table: pa.Table) -> pa.Table:

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm.context_tree import score_texts
+from dimflow.llm.licences import licence_passages
 from dimflow.llm.line_index import drop_repeated_lines
 from dimflow.llm.line_quality import fit_line_field, score_quality
+from dimflow.llm.lsh_forest import near_duplicate_classes
 from dimflow.llm.packing import pack
 from dimflow.llm.secret_spans import secret_spans
+from dimflow.llm.semantic_leaks import benchmark_leaks
 from dimflow.llm.tokens import token_pieces
 from dimflow.llm.weighted_fingerprints import hexadecimal, in_ranges, likeness, with_fingerprint, with_next
 
@@ -88,3 +91,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     field = fit_line_field(docs, _table(spark, folder, "labels").where(_fold() != 0))
     held_out = F.coalesce(_fold() == 0, F.lit(False)).alias("held_out")
     return score_quality(docs, field).select("doc_id", held_out, "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of each document that put it under a licence."""
+    return licence_passages(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licences")
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of each document, and the links of its text."""
+    return near_duplicate_classes(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "class_id", "n_links")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each benchmark item in each document that holds it."""
+    found = benchmark_leaks(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")

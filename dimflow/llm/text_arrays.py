@@ -56,6 +56,14 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def small_letters(data: np.ndarray) -> np.ndarray:
+    """The bytes with capital letters of Latin alphabets, such as É, made small; A-Z stay, as hashes ignore their case."""
+    capital = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97) & (data[:-1] == 0xC3)
+    data = data.copy()
+    data[1:][capital] += 0x20
+    return data
+
+
 def slices(offsets: np.ndarray, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of at most so many bytes each (a longer text has one to itself)."""
     first, rows = 0, len(offsets) - 1
