@@ -20,7 +20,7 @@ from dimflow.llm import text_arrays as ta
 from dimflow.llm.rows import BLOCK, in_blocks
 
 #: Blocks whose lines meet in one shard of the index.
-_BLOCKS_A_SHARD = 16
+_BLOCKS_A_SHARD = 32
 
 
 class LineIndex:

@@ -27,6 +27,8 @@ from dimflow.llm.rows import stored, with_columns
 _TREES, _DEPTH = 12, 8
 #: Groups up to this size are paired completely; in larger ones, each text with so many that follow it.
 _SMALL, _NEXT = 8, 2
+#: Bits that mark texts with a candidate partner.
+_BITS = 1 << 22
 
 
 def _multipliers(n: int) -> np.ndarray:
@@ -48,13 +50,20 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndar
     return ta.mix(total), starts
 
 
-def signatures(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, values): a key for each text that is equal for equal words, and its MinHash values."""
-    keys, values = [np.zeros(0, np.uint64)], [np.zeros((0, _TREES * _DEPTH), ">u4")]
+def _keyed_shingles(text: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(keys, hashes, firsts) for some texts at a time: a key for each text that is equal for equal words, and its shingles."""
+    data, offsets = ta.text_buffer(text)
     for a, b in ta.slices(offsets, 1 << 20):
         hashes, firsts = shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], words)
         place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(firsts[:-1], np.diff(firsts)).astype(np.uint64)
-        keys.append(np.add.reduceat(ta.mix(hashes + place * np.uint64(0xD6E8FEB86659FD93)), firsts[:-1]))
+        yield np.add.reduceat(ta.mix(hashes + place * np.uint64(0xD6E8FEB86659FD93)), firsts[:-1]), hashes, firsts
+
+
+def signatures(text: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, values): each text's key and its MinHash values."""
+    keys, values = [np.zeros(0, np.uint64)], [np.zeros((0, _TREES * _DEPTH), ">u4")]
+    for own, hashes, firsts in _keyed_shingles(text, words):
+        keys.append(own)
         least = [np.minimum.reduceat(hashes * by >> np.uint64(32), firsts[:-1]) for by in _multipliers(_TREES * _DEPTH)]
         values.append(np.stack(least, axis=1).astype(">u4"))
     return np.concatenate(keys), np.concatenate(values)
@@ -132,6 +141,30 @@ def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return with_columns(both, "agreeing double", agree).where(F.col("agreeing") >= bound).select("a", "b")
 
 
+def _sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """(key, members): the sorted distinct shingles of each text whose key is wanted.
+
+    A table of ``_BITS`` bits, of one size for any input, tells tasks which
+    texts can't be wanted, so that few others are hashed and moved.
+    """
+    bit = F.col("key").bitwiseAND(_BITS - 1)
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(31).cast("int"))
+    marks = wanted.groupBy(F.shiftright(bit, 5).alias("word")).agg(F.bit_or(mark).alias("bits"))
+    table = np.zeros(_BITS // 32, np.uint32)
+    for word, bits in marks.collect():
+        table[word] = bits
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, hashes, firsts in _keyed_shingles(batch.column(0), words):
+                at = (keys & np.uint64(_BITS - 1)).astype(np.int64)
+                chosen = np.flatnonzero(table[at >> 5] >> (at & 31).astype(np.uint32) & np.uint32(1))
+                found = [np.unique(hashes[firsts[i] : firsts[i + 1]]).tobytes() for i in chosen]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64)), pa.array(found, pa.binary())], ["key", "members"])
+
+    return texts.mapInArrow(members, "key long, members binary").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Pairs whose sets have a Jaccard similarity of at least ``least``; sets: (key, members), sorted 64-bit hashes."""
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("members").alias("of_a")), "a")
@@ -182,33 +215,19 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", words: int = 5,
     """
 
     def sign(batch: pa.RecordBatch) -> list[pa.Array]:
-        keys, values = signatures(*ta.text_buffer(batch.column(batch.schema.get_field_index("text"))), words)
+        keys, values = signatures(batch.column(batch.schema.get_field_index("text")), words)
         return [pa.array(keys.view(np.int64)), pa.array([v.tobytes() for v in values], pa.binary())]
 
-    def members(batch: pa.RecordBatch) -> list[pa.Array]:
-        data, offsets = ta.text_buffer(batch.column("text"))
-        found = []
-        for a, b in ta.slices(offsets):
-            hashes, firsts = shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], words)
-            found += [np.unique(hashes[i:j]).tobytes() for i, j in zip(firsts[:-1], firsts[1:], strict=True)]
-        return [pa.array(found, pa.binary())]
-
     def key(batch: pa.RecordBatch) -> list[pa.Array]:
-        data, offsets = ta.text_buffer(batch.column(batch.schema.get_field_index(text)))
-        found = [np.zeros(0, np.uint64)]
-        for a, b in ta.slices(offsets):
-            hashes, firsts = shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], words)
-            place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(firsts[:-1], np.diff(firsts)).astype(np.uint64)
-            found.append(np.add.reduceat(ta.mix(hashes + place * np.uint64(0xD6E8FEB86659FD93)), firsts[:-1]))
-        return [pa.array(np.concatenate(found).view(np.int64))]
+        parts = [keys for keys, _, _ in _keyed_shingles(batch.column(batch.schema.get_field_index(text)), words)]
+        return [pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))]
 
     keyed = with_columns(docs.drop("class_id", "n_links"), "_key long", key)
     signed = with_columns(docs.select(F.col(text).alias("text")), "key long, signature binary", sign)
     texts = stored(signed.select("key", "signature").dropDuplicates(["key"]), "signatures")
     pairs = stored(_likely(_candidates(texts, prefix_length(similarity, recall)), texts, similarity), "candidates")
-    wanted = pairs.select(F.col("a").alias("_key")).union(pairs.select("b")).distinct()
-    found = keyed.select("_key", F.col(text).alias("text")).join(wanted, "_key", "left_semi").dropDuplicates(["_key"])
-    sets = stored(with_columns(found, "members binary", members).select(F.col("_key").alias("key"), "members"), "shingles")
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    sets = stored(_sets(docs.select(F.col(text).alias("text")), wanted, words), "shingles")
     links = stored(_verified(pairs, sets, similarity), "verified")
     degrees = links.select(F.col("a").alias("_key")).union(links.select("b")).groupBy("_key").agg(F.count("*").alias("n_links"))
     classes = components(links).withColumnRenamed("key", "_key").join(degrees, "_key")

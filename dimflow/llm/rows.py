@@ -31,7 +31,7 @@ def with_columns(df: DataFrame, added: str, compute: Callable[[pa.RecordBatch],
     return kept.mapInArrow(run, StructType(kept.schema.fields + new.fields))
 
 
-def in_blocks(df: DataFrame, *by: str, rows: int = 6000) -> tuple[DataFrame, int]:
+def in_blocks(df: DataFrame, *by: str, rows: int = 3000) -> tuple[DataFrame, int]:
     """df with a block number for each row, and the number of blocks.
 
     Blocks are dealt by a hash of the columns ``by`` and hold about ``rows``

@@ -39,7 +39,7 @@ def _powers(n: int) -> list[np.ndarray]:
     """The first n powers of the hash's base, and of its inverse modulo 2**64."""
     if len(_POWERS[0]) < n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(max(n, 1 << 20), base, np.uint64)
+            steps = np.full(max(n, 3 << 19), base, np.uint64)
             steps[0] = 1
             _POWERS[k] = np.cumprod(steps)
     return _POWERS
@@ -64,7 +64,7 @@ def small_letters(data: np.ndarray) -> np.ndarray:
     return data
 
 
-def slices(offsets: np.ndarray, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of at most so many bytes each (a longer text has one to itself)."""
     first, rows = 0, len(offsets) - 1
     while first < rows:

@@ -11,8 +11,8 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Words kept with their ids in each worker; beyond it the store starts anew.
-_KNOWN_WORDS = 800_000
+#: Words, and parts of words, kept with their ids in each worker; beyond it the store starts anew.
+_KNOWN_WORDS, _KNOWN_PARTS = 600_000, 250_000
 
 
 class WordTokenizer:
@@ -30,6 +30,8 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         t, ids = self.tokenizer, b""
+        if len(self.parts) > _KNOWN_PARTS:
+            self.parts.clear()
         for part, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(word)):
             if part not in self.parts:
                 self.parts[part] = array("I", [x.id for x in t.model.tokenize(part)]).tobytes()
@@ -43,7 +45,6 @@ class WordTokenizer:
         known = self.words
         if len(known) > _KNOWN_WORDS:
             known.clear()
-            self.parts.clear()
         split = text.split()
         try:
             return b"".join([known[w] for w in split])
