@@ -83,16 +83,29 @@ def stamp(df: DataFrame, name: str, at: datetime | None = None) -> DataFrame:
     return df.withColumn(name, value)
 
 
-def select_spec_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Project to ``columns`` by name; a column the delivery lacks becomes NULL text."""
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns])
+def select_spec_columns(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), keep_others: bool = False) -> DataFrame:
+    """Project to ``columns`` by name, whatever its case.
+
+    A column that the delivery lacks becomes NULL text, but one of ``keys`` must
+    be there: without it every row would be dropped and an empty table stored.
+    ``keep_others`` appends the delivery's other columns.
+    """
+    present = {c.lower(): c for c in df.columns}
+    if absent := [k for k in keys if k.lower() not in present]:
+        raise ValueError(f"the delivery has no column {', '.join(absent)}; it has {', '.join(df.columns)}")
+    chosen = [F.col(present[c.lower()]).alias(c) if c.lower() in present else F.lit(None).cast("string").alias(c) for c in columns]
+    others = [c for c in df.columns if c.lower() not in {x.lower() for x in columns}] if keep_others else []
+    return df.select(*chosen, *others)
 
 
-def curate(df: DataFrame, spec: CurationSpec, at: datetime | None = None) -> DataFrame:
-    """Rename, trim, drop NULL keys, keep one row per key and stamp the load time."""
-    out = rename(df, spec.renames)
+def curate(df: DataFrame, spec: CurationSpec, at: datetime | None = None, keep_others: bool = False) -> DataFrame:
+    """Rename, trim, drop NULL keys, keep one row per key and stamp the load time.
+
+    Columns that the spec doesn't name are dropped, or kept with ``keep_others``.
+    """
+    out = select_spec_columns(rename(df, spec.renames), spec.columns, spec.keys, keep_others)
     out = trim_columns(out, spec.trimmed)
-    out = select_spec_columns(out, spec.columns)
     out = require_keys(out, spec.keys)
-    out = dedup(out, spec.keys, ascending_nulls_last(spec.order_by))
+    others = [c for c in out.columns if c not in spec.columns]
+    out = dedup(out, spec.keys, ascending_nulls_last((*spec.order_by, *others)))
     return stamp(out, spec.audit_column, at)

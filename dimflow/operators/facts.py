@@ -7,27 +7,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.joins import estimated_bytes, skew_safe_join
+from dimflow.operators.joins import lookup_join
 from dimflow.operators.scd2 import current_rows
 
 
-def lookup_current(
-    df: DataFrame, dim: DataFrame, on: tuple[str, str], columns: Mapping[str, str], size_hint: int | None = None
-) -> DataFrame:
+def lookup_current(df: DataFrame, dim: DataFrame, on: tuple[str, str], columns: Mapping[str, str]) -> DataFrame:
     """Left-join ``df`` to the current versions of ``dim``.
 
     ``on`` pairs a column (or expression) of ``df`` with the natural key of
     ``dim``; ``columns`` maps output names to dimension columns. The current-row
     filter is applied to the dimension before the join, so it reaches the
-    Parquet scan. No row of ``df`` is dropped; unmatched rows get NULLs. Hot
-    keys (a property with a large share of the sales) join a bounded
-    broadcast; see :mod:`dimflow.operators.joins`.
+    Parquet scan. No row of ``df`` is dropped; unmatched rows get NULLs.
     """
     left_key, dim_key = on
     names = dict(columns)
     tmp_key = f"_lk_{dim_key}"
     cur = current_rows(dim).select(F.col(dim_key).alias(tmp_key), *[F.col(v).alias(k) for k, v in names.items()])
-    return skew_safe_join(df, cur, left_key, tmp_key, "left", size_hint=size_hint).drop(tmp_key)
+    return lookup_join(df, cur, left_key, tmp_key).drop(tmp_key)
 
 
 FACT_COLUMNS = ("transaction_id", "property_id", "broker_id", "sale_date", "sale_price", "tax_amount", "updated_date")
@@ -40,47 +36,37 @@ def build_sales_fact(tx: DataFrame, dim_property: DataFrame, dim_broker: DataFra
     an unknown broker NULL for the broker. Natural ids are stored, not
     surrogate keys; measures and ``updated_date`` pass through.
     """
-    size = estimated_bytes(tx)
     with_property = lookup_current(
         tx.withColumnRenamed("property_id", "_sale_property_id"),
         dim_property,
         ("_sale_property_id", "property_id"),
         {"property_id": "property_id", "_property_broker": "broker_id"},
-        size,
-    )
-    with_broker = lookup_current(
-        with_property, dim_broker, ("_property_broker", "broker_id"), {"broker_id": "broker_id"}, size
     )
+    with_broker = lookup_current(with_property, dim_broker, ("_property_broker", "broker_id"), {"broker_id": "broker_id"})
     return with_broker.select(*FACT_COLUMNS)
 
 
 def chain_current_keys(tx: DataFrame, dim_property: DataFrame, dim_broker: DataFrame) -> DataFrame:
     """Each sale with the id and surrogate key of its current property and of that property's current broker."""
-    size = estimated_bytes(tx)
     with_property = lookup_current(
         tx.select("transaction_id", F.col("property_id").alias("_sale_property_id")),
         dim_property,
         ("_sale_property_id", "property_id"),
         {"property_id": "property_id", "property_key": "property_key", "_property_broker": "broker_id"},
-        size,
     )
     with_broker = lookup_current(
-        with_property, dim_broker, ("_property_broker", "broker_id"), {"broker_id": "broker_id", "broker_key": "broker_key"},
-        size,
+        with_property, dim_broker, ("_property_broker", "broker_id"), {"broker_id": "broker_id", "broker_key": "broker_key"}
     )
     return with_broker.select("transaction_id", "property_id", "property_key", "broker_id", "broker_key")
 
 
 def valid_on(
-    df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, day: str, columns: Mapping[str, str],
-    size_hint: int | None = None,
+    df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, day: str, columns: Mapping[str, str]
 ) -> DataFrame:
     """Left-join ``df`` to the version of ``dim`` valid on ``df[day]`` (start_date <= day < end_date).
 
     An equi-join on the natural key with the validity range as an extra join
-    condition; versions never overlap, so at most one matches. Hot keys are
-    isolated as in :func:`lookup_current` (an entity has at most one version
-    per load batch, which bounds the broadcast side).
+    condition; versions never overlap, so at most one matches.
     """
     tmp_key, tmp_start, tmp_end = f"_v_{dim_key}", "_v_start", "_v_end"
     versions = dim.select(
@@ -90,7 +76,7 @@ def valid_on(
         *[F.col(v).alias(k) for k, v in columns.items()],
     )
     in_range = (F.col(tmp_start) <= F.col(day)) & (F.col(day) < F.col(tmp_end))
-    joined = skew_safe_join(df, versions, left_key, tmp_key, "left", extra=in_range, size_hint=size_hint)
+    joined = lookup_join(df, versions, left_key, tmp_key, in_range)
     return joined.drop(tmp_key, tmp_start, tmp_end)
 
 
@@ -99,12 +85,9 @@ def point_in_time_fact(sales: DataFrame, dim_property: DataFrame, dim_broker: Da
 
     ``sales`` needs ``transaction_id, property_id, sale_day, sale_price, tax_amount``.
     """
-    size = estimated_bytes(sales)
     with_property = valid_on(
         sales, dim_property, "property_id", "property_id", "sale_day",
-        {"property_key": "property_key", "_version_broker": "broker_id"}, size,
-    )
-    with_broker = valid_on(
-        with_property, dim_broker, "_version_broker", "broker_id", "sale_day", {"broker_key": "broker_key"}, size
+        {"property_key": "property_key", "_version_broker": "broker_id"},
     )
+    with_broker = valid_on(with_property, dim_broker, "_version_broker", "broker_id", "sale_day", {"broker_key": "broker_key"})
     return with_broker.select("transaction_id", "sale_day", "property_key", "broker_key", "sale_price", "tax_amount")

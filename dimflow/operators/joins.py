@@ -1,21 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Left joins that stay balanced when many rows have no key.
 
-Sales concentrate on a few properties and listings on a few brokers; at scale
-one key may hold a third of a table, and a shuffled join would send all rows
-of that key to one task. Here the frequent keys of the large side are found
-first with Spark's frequent-items sketch over a sample of the key column, so
-at most ``1 / support`` candidates reach the driver. Rows with a frequent key
-get a salt from a hash of the whole row (deterministic, so a retried task
-places every row as before), and the lookup rows of those keys are repeated
-once per salt value; all other rows use salt 0. The join on (key, salt) then
-spreads a hot key over ``salts`` tasks. The repeated lookup rows number at
-most candidates × salts × rows per key, and the lookup side holds one row per
-key (or a few versions per key). Adaptive execution still picks broadcast or
-sort-merge by the real sizes.
-
-Sides that the optimizer estimates below ``SALT_MIN_BYTES`` are joined
-directly: a shuffle that small fits in a few tasks whatever its keys, and the
-sampling pass would cost more than it saves.
+Spark sends all rows with a NULL key to one task of a shuffled join, although
+they match nothing. In a sales table that can be a third of all rows. Here such
+rows get a key of their own that no lookup row has, so they spread like others.
+A single frequent key needs no help: Spark splits its partition while the query
+runs (``spark.sql.adaptive.skewJoin``).
 """
 
 from __future__ import annotations
@@ -23,56 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SUPPORT = 0.001
-SAMPLE_FRACTION = 0.02
-SALTS = 32
-SALT_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (what ``explain(mode="cost")`` shows); very large when unknown."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
-
-
-def frequent_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT, fraction: float = SAMPLE_FRACTION) -> list:
-    """Candidate keys holding at least ``support`` of the rows (false positives possible, never more than 1/support)."""
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(withReplacement=False, fraction=fraction, seed=17)
-    row = sample.stat.freqItems([key], support).first()
-    return [k for k in (row[0] if row else []) if k is not None]
-
 
-def skew_safe_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "left",
-    extra: Column | None = None,
-    support: float = HOT_SUPPORT,
-    salts: int = SALTS,
-    min_bytes: int = SALT_MIN_BYTES,
-    size_hint: int | None = None,
-) -> DataFrame:
-    """``df JOIN lookup ON df[left_key] = lookup[right_key] [AND extra]`` with frequent keys salted.
+def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, extra: Column | None = None) -> DataFrame:
+    """``df LEFT JOIN lookup ON df[left_key] = lookup[right_key] [AND extra]``, with rows without a key spread out.
 
-    ``how`` is 'left' or 'inner'; ``lookup`` must hold few rows per key and the
-    column names of the two sides must not overlap. ``size_hint`` replaces
-    the optimizer's estimate of ``df`` (whose estimate after a join is only an
-    upper bound), e.g. the size of the table a chain of lookups started from.
+    Keys are strings, and the column names of the two sides must not overlap.
     """
-    cond = F.col(left_key) == F.col(right_key)
-    if extra is not None:
-        cond = cond & extra
-    size = estimated_bytes(df) if size_hint is None else size_hint
-    hot = frequent_keys(df, left_key, support) if size >= min_bytes else []
-    if not hot:
-        return df.join(lookup, cond, how)
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    left = df.withColumn("_salt_l", F.when(F.col(left_key).isin(hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    spread = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    right = lookup.withColumn("_salt_r", F.explode(spread.cast("array<bigint>")))
-    joined = left.join(right, cond & (F.col("_salt_l") == F.col("_salt_r")), how)
-    return joined.drop("_salt_l", "_salt_r")
+    present = F.col(left_key).isNotNull()
+    apart = F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string"))
+    cond = (F.coalesce(F.col(left_key), apart) == F.col(right_key)) & present
+    return df.join(lookup, cond if extra is None else cond & extra, "left")

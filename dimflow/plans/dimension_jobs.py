@@ -32,11 +32,10 @@ from dimflow.plans.history import (
     broker_history_cte,
     curated,
     dimension_after,
-    history_path,
     property_history_cte,
 )
 from dimflow.sources import fs
-from dimflow.sources.tables import read_table, read_table_if_exists, write_table
+from dimflow.sources.tables import read_table, write_table
 
 BROKER_VALUES = ("broker_id", "broker_name", "company_name")
 
@@ -44,9 +43,7 @@ BROKER_VALUES = ("broker_id", "broker_name", "company_name")
 def _apply_one(spark: SparkSession, source_dir: str, dimension: str, batch: int) -> DataFrame:
     feed_name, spec = ps.DIMENSIONS[dimension]
     path = fs.new_run_dir(spark, f"dim_{dimension}_b{batch}")
-    if batch > 1:
-        write_table(dimension_after(spark, source_dir, dimension, batch - 1), path, f"b{batch - 1}")
-    stored = read_table_if_exists(spark, path)
+    stored = dimension_after(spark, source_dir, dimension, batch - 1) if batch > 1 else None
     new_state = scd2_apply(stored, curated(spark, source_dir, feed_name, batch), spec, ps.load_day(batch))
     write_table(new_state, path, f"b{batch}")
     return read_table(spark, path)
@@ -84,8 +81,7 @@ def dim_property_history_null_safe(spark: SparkSession, source_dir: str, last: i
 
 def dim_property_with_remarks(spark: SparkSession, source_dir: str, last: int = 6) -> DataFrame:
     """Property history that also carries the listing ``remarks`` (untracked) into every version."""
-    path = history_path(spark, source_dir, "property", carried=("remarks",))
-    return read_table(spark, path, tag=f"b{last}")
+    return dimension_after(spark, source_dir, "property", last, carried=("remarks",))
 
 
 def initial_property_versions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,19 +1,18 @@
 """Dimension histories: apply every delivery of a feed, in batch order, to a stored dimension.
 
 The dimension is stored between batches as a versioned table whose snapshots
-are tagged with the batch that produced them (``b1`` … ``b6``). The tags are the
+are tagged with the batch that produced them (``b1``, ``b2`` …). The tags are the
 progress record: a restarted build skips the batches already committed, a
 batch is never applied twice, and the state after any batch ``k`` stays
 readable as the snapshot tagged ``bk``.
 
 Within one Spark application, a build of the same source folder and variant is
-reused by later queries instead of being rebuilt (reports read the stored
-dimension, as they would in a warehouse).
+reused by later queries instead of being rebuilt, as long as the feed's files
+stay as they were.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
@@ -23,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dimflow.operators.curate import CurationSpec, curate
 from dimflow.operators.scd2 import Scd2Spec, scd2_apply
 from dimflow.plans import property_sales as ps
-from dimflow.plans.concurrency import run_concurrently
 from dimflow.sources import fs
 from dimflow.sources.tables import committed_tags, read_table, read_table_if_exists, write_table
 
@@ -51,12 +49,12 @@ def build_history(
     curation: CurationSpec,
     spec: Scd2Spec,
     table_path: str,
-    batches: Iterable[int] = ps.BATCHES,
+    batches: Iterable[int] | None = None,
     clock: Callable[[int], datetime] = ps.load_clock,
     as_of: Callable[[int], date] = ps.load_day,
 ) -> str:
-    """Curate and apply each batch of ``feed`` in order; resume from the last committed batch."""
-    batches = list(batches)
+    """Curate and apply each batch of ``feed`` in order (default: all it holds); resume from the last committed batch."""
+    batches = ps.feed_batches(feed) if batches is None else list(batches)
     done = committed_tags(spark, table_path)
     for i, b in enumerate(batches):
         if batch_tag(b) in done:
@@ -69,17 +67,19 @@ def build_history(
     return table_path
 
 
-_BUILT: dict[tuple, str] = {}
+_BUILT: dict[tuple, object] = {}
 _LOCK = threading.RLock()
 
 
-def _memo_key(spark: SparkSession, source_dir: str, *variant) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(source_dir)) + variant
+def _memo_key(spark: SparkSession, source_dir: str, feeds: Iterable[str], *variant) -> tuple:
+    """What a stored build depends on: the application, the feeds' files as they are now, and its variant."""
+    files = tuple(fs.file_versions(spark, f"{source_dir.rstrip('/')}/{feed}.parquet") for feed in feeds)
+    return (spark.sparkContext.applicationId, files, *variant)
 
 
-def stored_once(spark: SparkSession, source_dir: str, name: str, build: Callable[[], str]) -> str:
-    """The path of a table that ``build`` stores, built at most once per application and source folder."""
-    key = _memo_key(spark, source_dir, name)
+def stored_once(spark: SparkSession, source_dir: str, feeds: Iterable[str], name: str, build: Callable[[], str]) -> str:
+    """The path of a table that ``build`` stores from some feeds, built again only when their files have changed."""
+    key = _memo_key(spark, source_dir, feeds, name)
     with _LOCK:
         if key not in _BUILT:
             _BUILT[key] = build()
@@ -91,38 +91,30 @@ def forget_builds() -> None:
     _BUILT.clear()
 
 
-def _build(spark: SparkSession, source_dir: str, dimension: str, null_safe: bool, carried: tuple) -> str:
+def dimension_after(
+    spark: SparkSession, source_dir: str, dimension: str, batch: int | None = None, null_safe: bool = False, carried: tuple = ()
+) -> DataFrame:
+    """The stored dimension as it stood after load batch ``batch`` (None: the last one delivered), all versions.
+
+    Only this dimension's feed is read, and only up to that batch; a later call
+    for a later batch goes on from there. ``carried`` names further columns to
+    take along.
+    """
     feed_name, spec = ps.DIMENSIONS[dimension]
     spec = spec.with_null_safe(null_safe).with_carried(*carried)
     feed = ps.read_feed(spark, source_dir, feed_name)
-    name = f"dim_{dimension}" + ("_null_safe" if null_safe else "") + ("_extra" if carried else "")
-    return build_history(spark, feed, ps.CURATION[feed_name], spec, fs.new_run_dir(spark, name))
-
-
-def history_path(spark: SparkSession, source_dir: str, dimension: str, null_safe: bool = False, carried: tuple = ()) -> str:
-    """Stored history of ``dimension`` ('broker' or 'property') over all batches of ``source_dir``.
-
-    When neither plain history of the source is stored yet, both are built
-    together as concurrent jobs, since reports mostly need both.
-    """
     with _LOCK:
-        key = _memo_key(spark, source_dir, "history", dimension, null_safe, carried)
-        if key in _BUILT:
-            return _BUILT[key]
-        wanted = [dimension]
-        if not carried:
-            other = "property" if dimension == "broker" else "broker"
-            if _memo_key(spark, source_dir, "history", other, null_safe, carried) not in _BUILT:
-                wanted.append(other)
-        paths = run_concurrently([lambda d=d: _build(spark, source_dir, d, null_safe, carried) for d in wanted])
-        for d, path in zip(wanted, paths):
-            _BUILT[_memo_key(spark, source_dir, "history", d, null_safe, carried)] = path
-        return _BUILT[key]
-
-
-def dimension_after(spark: SparkSession, source_dir: str, dimension: str, batch: int = 6, null_safe: bool = False) -> DataFrame:
-    """The stored dimension as it stood after load batch ``batch``, all versions."""
-    return read_table(spark, history_path(spark, source_dir, dimension, null_safe), tag=batch_tag(batch))
+        key = _memo_key(spark, source_dir, [feed_name], "batches")
+        if key not in _BUILT:
+            _BUILT[key] = ps.feed_batches(feed)
+        batches = _BUILT[key]
+        batch = batches[-1] if batch is None else batch
+        path = stored_once(spark, source_dir, [feed_name], f"{dimension} {null_safe} {carried}", lambda: fs.new_run_dir(spark, f"dim_{dimension}"))
+        done = _memo_key(spark, source_dir, [feed_name], path, batch)
+        if done not in _BUILT:
+            build_history(spark, feed, ps.CURATION[feed_name], spec, path, [b for b in batches if b <= batch])
+            _BUILT[done] = path
+    return read_table(spark, path, tag=batch_tag(max(b for b in batches if b <= batch)))
 
 
 def curated(spark: SparkSession, source_dir: str, feed_name: str, batch: int) -> DataFrame:

@@ -3,14 +3,14 @@
 Three raw feeds arrive in monthly load batches: broker lists (CSV), property
 listings (JSON arrays) and sale transactions (CSV). Each feed row carries its
 lineage (``file_id``, ``batch_no``, ``delivered_at``, ``line_no``) beside the
-fields exactly as delivered. Batch ``b`` is loaded on the first day of month
-``b`` of 2024; its clock ``T_b`` is midnight UTC of that day and its as-of date
+fields exactly as delivered. Batch ``b`` is loaded on the first day of the
+``b``-th month from January 2024; its clock ``T_b`` is midnight UTC of that day and its as-of date
 ``D_b`` that day.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,6 @@ LANDING_FILES = "landing_files"
 DELIVERY_LOG = "delivery_log"
 
 LINEAGE = ("file_id", "batch_no", "delivered_at", "line_no")
-BATCHES = (1, 2, 3, 4, 5, 6)
 LOAD_YEAR = 2024
 
 # Source field names of each feed, in delivery order.
@@ -81,13 +80,13 @@ DIM_PROPERTY = Scd2Spec(
 
 
 def load_clock(batch: int) -> datetime:
-    """T_b: midnight UTC on the first day of month ``batch`` of the load year."""
-    return datetime(LOAD_YEAR, batch, 1, tzinfo=timezone.utc)
+    """T_b: midnight UTC of the load day."""
+    return datetime.combine(load_day(batch), time(), timezone.utc)
 
 
 def load_day(batch: int) -> date:
-    """D_b: the as-of date of load batch ``batch``."""
-    return date(LOAD_YEAR, batch, 1)
+    """D_b: the as-of date of load batch ``batch``; batch 13 is the first of the next year."""
+    return date(LOAD_YEAR + (batch - 1) // 12, (batch - 1) % 12 + 1, 1)
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -95,6 +94,12 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def feed_batches(*feeds: DataFrame) -> list[int]:
+    """The load batches that any of the feeds holds, in order."""
+    found = {r[0] for feed in feeds for r in feed.select("batch_no").distinct().collect()}
+    return sorted(found - {None})
+
+
 def batch_rows(feed: DataFrame, batch: int) -> DataFrame:
     """The rows of one load batch (the filter reaches the Parquet scan)."""
     return feed.where(F.col("batch_no") == F.lit(batch))

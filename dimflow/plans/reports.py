@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimflow.functions.columns import OPEN_END, day_month_year, digits_to_long, five_percent_floor, money_amount
-from dimflow.operators.joins import estimated_bytes, skew_safe_join
+from dimflow.functions.columns import OPEN_END, ascending_nulls_last, day_month_year, digits_to_long, five_percent_floor, money_amount
+from dimflow.operators.curate import dedup, rename, require_keys
+from dimflow.operators.joins import lookup_join
 from dimflow.operators.scd2 import change_flags, current_rows, match_current
 from dimflow.plans import property_sales as ps
 from dimflow.plans.history import (
@@ -31,6 +32,7 @@ from dimflow.plans.sales_jobs import (
     INCREMENTAL_FACT_SQL,
     SALES_LATEST_SQL,
     TYPED_TRANSACTIONS_SQL,
+    batch_clock,
     digits_sql,
     incremental_fact,
     sales_latest,
@@ -66,12 +68,13 @@ def sales_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales count and value per city of the current property and per sale month."""
     t = typed_transactions(spark, source_dir)
     p = _current(spark, source_dir, "property").select(F.col("property_id").alias("_pid"), "city")
-    joined = skew_safe_join(t, p, "property_id", "_pid", "left")
-    return joined.groupBy("city", F.trunc("sale_day", "month").cast("date").alias("sale_month")).agg(
+    per_property = t.groupBy("property_id", F.trunc("sale_day", "month").cast("date").alias("sale_month")).agg(
         F.count(F.lit(1)).alias("sales"),
         F.count("sale_price_value").alias("priced_sales"),
         F.sum("sale_price_value").alias("total_value"),
     )
+    joined = lookup_join(per_property, p, "property_id", "_pid")
+    return joined.groupBy("city", "sale_month").agg(*[F.sum(c).alias(c) for c in ("sales", "priced_sales", "total_value")])
 
 
 def broker_sales_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,30 +146,32 @@ def current_broker_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current listings per current broker and property type."""
     p = _current(spark, source_dir, "property").select("broker_id", "property_type")
     b = _current(spark, source_dir, "broker").select(F.col("broker_id").alias("_bid"), "company_name")
-    joined = p.join(b, p["broker_id"] == b["_bid"], "inner")
-    return joined.groupBy("broker_id", "company_name", "property_type").agg(F.count(F.lit(1)).alias("listings")).select(
-        "broker_id", "company_name", "property_type", "listings"
-    )
+    counts = p.groupBy("broker_id", "property_type").agg(F.count(F.lit(1)).alias("listings"))
+    joined = counts.join(b, counts["broker_id"] == b["_bid"], "inner")
+    return joined.select("broker_id", "company_name", "property_type", "listings")
 
 
 def orphan_counts(tx: DataFrame, dim_property: DataFrame, dim_broker: DataFrame) -> DataFrame:
     p = current_rows(dim_property).select(F.col("property_id").alias("_pid"), F.col("broker_id").alias("_pbroker"))
     b = current_rows(dim_broker).select(F.col("broker_id").alias("_bid"))
-    size = estimated_bytes(tx)
-    with_property = skew_safe_join(tx, p, "property_id", "_pid", "left", size_hint=size)
-    j = skew_safe_join(with_property, b, "_pbroker", "_bid", "left", size_hint=size)
+    per_property = tx.groupBy("property_id").agg(F.count(F.lit(1)).alias("_n"))
+    j = lookup_join(lookup_join(per_property, p, "property_id", "_pid"), b, "_pbroker", "_bid")
+
+    def sales_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
     return j.agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.count(F.when(F.col("_pid").isNull(), 1)).alias("unknown_property"),
-        F.count(F.when(F.col("_pid").isNotNull() & F.col("_bid").isNull(), 1)).alias("unknown_broker"),
-        F.count(F.when(F.col("_bid").isNotNull(), 1)).alias("matched"),
+        sales_where(F.lit(True)).alias("sales"),
+        sales_where(F.col("_pid").isNull()).alias("unknown_property"),
+        sales_where(F.col("_pid").isNotNull() & F.col("_bid").isNull()).alias("unknown_broker"),
+        sales_where(F.col("_bid").isNotNull()).alias("matched"),
     )
 
 
 def orphan_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per batch: curated sales missing their property, or their property's broker, in the current dimensions."""
     parts = []
-    for b in ps.BATCHES:
+    for b in ps.feed_batches(ps.read_feed(spark, source_dir, ps.TRANSACTION_FEED)):
         counts = orphan_counts(
             curated(spark, source_dir, ps.TRANSACTION_FEED, b),
             dimension_after(spark, source_dir, "property", b),
@@ -218,7 +223,7 @@ def change_counts_per_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dimension and incremental batch: new, changed and unchanged entities."""
     out = None
     for dimension, (feed_name, spec) in ps.DIMENSIONS.items():
-        for b in ps.BATCHES[1:]:
+        for b in ps.feed_batches(ps.read_feed(spark, source_dir, feed_name))[1:]:
             pairs = match_current(curated(spark, source_dir, feed_name, b),
                                   dimension_after(spark, source_dir, dimension, b - 1), spec)
             flags = change_flags(spec)
@@ -244,16 +249,12 @@ def invariant_violations(dim: DataFrame, label: str, natural_key: str, surrogate
     open_end = F.lit(OPEN_END).cast("date")
     nxt = F.lead("start_date").over(w)
     steps = dim.select(nk.alias("natural_id"), "end_date", nxt.alias("_next"))
-    broken = (F.col("_next").isNotNull() & (F.col("end_date") == open_end)) | (
-        F.col("_next").isNotNull() & (F.col("end_date") != F.col("_next"))
-    ) | (F.col("_next").isNull() & (F.col("end_date") != open_end))
+    broken = ~F.col("end_date").eqNullSafe(F.coalesce("_next", open_end)) | (F.col("end_date") == open_end) & F.col("_next").isNotNull()
     chain = steps.where(broken).select("natural_id").distinct().select(
         F.lit("chain").alias("violation"), "natural_id", F.lit(None).cast("bigint").alias("surrogate_key")
     )
-    flag = dim.where(
-        ((F.col("is_current") == "Y") & (F.col("end_date") != open_end))
-        | ((F.col("is_current") == "N") & (F.col("end_date") == open_end))
-    ).select(F.lit("bad_flag").alias("violation"), nk.alias("natural_id"), sk.cast("bigint").alias("surrogate_key"))
+    expected = F.when(F.col("end_date").eqNullSafe(open_end), F.lit("Y")).otherwise(F.lit("N"))
+    flag = dim.where(~F.col("is_current").eqNullSafe(expected)).select(F.lit("bad_flag").alias("violation"), nk.alias("natural_id"), sk.cast("bigint").alias("surrogate_key"))
     out = dup.unionByName(cur).unionByName(chain).unionByName(flag)
     return out.select(F.lit(label).alias("dimension"), "violation", "natural_id", F.col("surrogate_key").cast("bigint"))
 
@@ -284,7 +285,7 @@ def listing_to_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar days from listing to sale for every dated sale of a currently listed property."""
     t = typed_transactions(spark, source_dir)
     lst = typed_listings(spark, source_dir).select(F.col("property_id").alias("_lid"), "listing_day")
-    j = skew_safe_join(t, lst, "property_id", "_lid", "inner").where(
+    j = t.join(lst, F.col("property_id") == F.col("_lid")).where(
         F.col("sale_day").isNotNull() & F.col("listing_day").isNotNull()
     )
     return j.select("transaction_id", "property_id", "listing_day", "sale_day",
@@ -295,7 +296,7 @@ def sale_vs_listing_price_gap(spark: SparkSession, source_dir: str) -> DataFrame
     """Per city: how far sale prices sit from the current asking prices."""
     t = typed_transactions(spark, source_dir).select("property_id", "sale_price_value")
     lst = typed_listings(spark, source_dir).select(F.col("property_id").alias("_lid"), "city", "price_value")
-    j = skew_safe_join(t, lst, "property_id", "_lid", "inner").where(
+    j = t.join(lst, F.col("property_id") == F.col("_lid")).where(
         F.col("sale_price_value").isNotNull() & F.col("price_value").isNotNull() & (F.col("price_value") > 0)
     )
     gap = (F.col("sale_price_value") - F.col("price_value")).cast("double") / F.col("price_value").cast("double")
@@ -325,18 +326,19 @@ def tax_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per incremental batch: sales dated before the previous load day, and undated sales."""
-    out = None
-    for b in ps.BATCHES[1:]:
-        tx = curated(spark, source_dir, ps.TRANSACTION_FEED, b).select(day_month_year("sale_date", "/").alias("d"))
-        prev = F.lit(ps.load_day(b - 1)).cast("date")
-        counts = tx.agg(
-            F.count("d").alias("dated"),
-            F.count(F.when(F.col("d") < prev, 1)).alias("late"),
-            F.min("d").alias("oldest_sale_day"),
-            F.count(F.when(F.col("d").isNull(), 1)).alias("undated"),
-        ).select(F.lit(b).cast("int").alias("batch_no"), "*")
-        out = counts if out is None else out.unionByName(counts)
-    return out
+    feed = ps.read_feed(spark, source_dir, ps.TRANSACTION_FEED)
+    batches = ps.feed_batches(feed)[1:]
+    spec = ps.TRANSACTIONS
+    rows = require_keys(rename(feed, spec.renames), spec.keys).where(F.col("batch_no").isin(batches))
+    sales = dedup(rows, ["batch_no", *spec.keys], ascending_nulls_last(spec.order_by))
+    dated = sales.select(F.col("batch_no").cast("int").alias("batch_no"), day_month_year("sale_date", "/").alias("d"))
+    previous_load = F.add_months(batch_clock(F.col("batch_no")).cast("date"), -1)
+    return dated.groupBy("batch_no").agg(
+        F.count("d").alias("dated"),
+        F.count(F.when(F.col("d") < previous_load, 1)).alias("late"),
+        F.min("d").alias("oldest_sale_day"),
+        F.count(F.when(F.col("d").isNull(), 1)).alias("undated"),
+    )
 
 
 def as_of(dim: DataFrame, day: date) -> DataFrame:
@@ -354,7 +356,7 @@ def current_listing_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current listings with their current broker's name and company."""
     p = _current(spark, source_dir, "property")
     b = _current(spark, source_dir, "broker").select(F.col("broker_id").alias("_bid"), "broker_name", "company_name")
-    j = p.join(b, p["broker_id"] == b["_bid"], "left")
+    j = lookup_join(p, b, "broker_id", "_bid")
     return j.select("property_id", "property_type", "city", "price", "broker_id",
                     F.col("_bid").isNotNull().alias("broker_known"), "broker_name", "company_name")
 
@@ -369,19 +371,30 @@ def company_broker_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_inventory_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current listings per city and type with exact price statistics (exact interpolated median)."""
-    lst = typed_listings(spark, source_dir)
-    return lst.groupBy("city", "property_type").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count("price_value").alias("priced"),
+    group = ["city", "property_type"]
+    per_price = typed_listings(spark, source_dir).groupBy(*group, "price_value").agg(F.count(F.lit(1)).alias("_n"))
+    # a running count over the distinct prices finds the one or two in the middle
+    priced = F.when(F.col("price_value").isNotNull(), F.col("_n")).otherwise(0)
+    up_to = Window.partitionBy(*group).orderBy(F.col("price_value").asc_nulls_last())
+    placed = per_price.withColumns({"_to": F.sum(priced).over(up_to), "_all": F.sum(priced).over(Window.partitionBy(*group))})
+    before = F.col("_to") - priced
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+
+    def price_at(place: Column) -> Column:
+        return F.max(F.when((before < place) & (place <= F.col("_to")), F.col("price_value"))).cast("double")
+
+    return placed.groupBy(*group).agg(
+        F.sum("_n").alias("listings"),
+        F.sum(priced).alias("priced"),
         F.min("price_value").alias("min_price"),
         F.max("price_value").alias("max_price"),
-        F.percentile(F.col("price_value"), F.lit(0.5)).cast("double").alias("median_price"),
+        ((price_at(low) + price_at(high)) / 2).alias("median_price"),
     )
 
 
 def _sales_by_current_city(spark: SparkSession, source_dir: str, sales: DataFrame) -> DataFrame:
     p = _current(spark, source_dir, "property").select(F.col("property_id").alias("_pid"), "city")
-    return skew_safe_join(sales, p, "property_id", "_pid", "left")
+    return lookup_join(sales, p, "property_id", "_pid")
 
 
 def approx_distinct_properties_sold(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -481,6 +494,10 @@ CURRENT_BROKER_PORTFOLIO_SQL = _WAREHOUSE + (
 )
 
 
+#: The load batches that the reference SQL is written out for.
+_BATCHES = range(1, 7)
+
+
 def _per_batch_dims(batches) -> str:
     return ", ".join(
         f"{property_history_cte(f'p{b}', last=b)}, {broker_history_cte(f'br{b}', last=b)}" for b in batches
@@ -488,13 +505,13 @@ def _per_batch_dims(batches) -> str:
 
 
 ORPHAN_SALES_REPORT_SQL = (
-    "WITH RECURSIVE " + _per_batch_dims(ps.BATCHES) + ", "
+    "WITH RECURSIVE " + _per_batch_dims(_BATCHES) + ", "
     + f"tx AS ({CURATED_TRANSACTIONS_ALL_BATCHES_SQL}), j AS ("
     + " UNION ALL ".join(
         f"SELECT {b} AS batch_no, pc.property_id AS pid, bc.broker_id AS bid FROM (SELECT * FROM tx WHERE b = {b}) t "
         f"LEFT JOIN (SELECT * FROM p{b} WHERE is_current = 'Y') pc ON t.property_id = pc.property_id "
         f"LEFT JOIN (SELECT * FROM br{b} WHERE is_current = 'Y') bc ON pc.broker_id = bc.broker_id"
-        for b in ps.BATCHES
+        for b in _BATCHES
     )
     + ") SELECT batch_no::INTEGER AS batch_no, count(*) AS sales, count(*) FILTER (WHERE pid IS NULL) "
     "AS unknown_property, count(*) FILTER (WHERE pid IS NOT NULL AND bid IS NULL) AS unknown_broker, "
@@ -530,7 +547,7 @@ def _change_counts_sql() -> str:
     ):
         nk = spec.natural_keys[0]
         diff = " OR ".join(f"coalesce(n.{c} <> o.{c}, false)" for c in spec.tracked)
-        for b in ps.BATCHES[1:]:
+        for b in _BATCHES[1:]:
             parts.append(
                 f"SELECT '{dimension}' AS dimension, {b} AS batch_no, "
                 f"count(*) FILTER (WHERE o.{nk} IS NULL) AS new_entities, "
@@ -539,7 +556,7 @@ def _change_counts_sql() -> str:
                 f"FROM (SELECT * FROM ({curated_sql}) WHERE b = {b}) n "
                 f"LEFT JOIN (SELECT * FROM {hist}{b - 1} WHERE is_current = 'Y') o ON n.{nk} = o.{nk}"
             )
-    return "WITH RECURSIVE " + _per_batch_dims(ps.BATCHES[:-1]) + " " + " UNION ALL ".join(parts)
+    return "WITH RECURSIVE " + _per_batch_dims(_BATCHES[:-1]) + " " + " UNION ALL ".join(parts)
 
 
 CHANGE_COUNTS_PER_BATCH_SQL = _change_counts_sql()
@@ -639,7 +656,7 @@ def sales_by_company_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     f = incremental_fact(spark, source_dir)
     b = _current(spark, source_dir, "broker").select(F.col("broker_id").alias("_bid"), "company_name")
-    j = skew_safe_join(f, b, "broker_id", "_bid", "left", size_hint=estimated_bytes(f))
+    j = lookup_join(f, b, "broker_id", "_bid")
     month = F.trunc(day_month_year("sale_date", "/"), "month").cast("date")
     return j.groupBy(F.lower("company_name").alias("company_key"), month.alias("sale_month")).agg(
         F.count(F.lit(1)).alias("sales"),

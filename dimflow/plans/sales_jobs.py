@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.columns import day_month_year, digits_to_long, five_percent_floor, money_amount, small_int
 from dimflow.operators.curate import dedup, rename, require_keys
 from dimflow.operators.facts import FACT_COLUMNS, build_sales_fact, chain_current_keys, point_in_time_fact
-from dimflow.operators.merge import upsert
+from dimflow.operators.merge import latest_per_key
 from dimflow.operators.scd2 import current_rows
 from dimflow.plans import property_sales as ps
 from dimflow.plans.history import (
@@ -19,12 +19,14 @@ from dimflow.plans.history import (
     stored_once,
 )
 from dimflow.sources import fs
-from dimflow.sources.tables import committed_tags, read_table, read_table_if_exists, write_table
+from dimflow.sources.tables import append_part, committed_parts, read_table, read_table_if_exists, write_table
 
 
 def batch_clock(batch: Column) -> Column:
-    """T_b for a batch-number column: midnight UTC on the first day of that month of the load year."""
-    return F.make_timestamp(F.lit(ps.LOAD_YEAR), batch, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    """T_b for a batch-number column: midnight UTC of the batch's load day."""
+    months = batch.cast("int") - 1
+    year = F.lit(ps.LOAD_YEAR) + F.floor(months / 12).cast("int")
+    return F.make_timestamp(year, months % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def fact_rows_for_batch(spark: SparkSession, source_dir: str, batch: int) -> DataFrame:
@@ -64,9 +66,9 @@ def load_fact_once(spark: SparkSession, fact: DataFrame, path: str, tag: str) ->
 
 
 def fact_write_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the write-once fact load after each batch 1..6; only the first run writes."""
+    """Run the write-once fact load after each batch; only the first run writes."""
     path = fs.new_run_dir(spark, "fact_write_once")
-    for b in ps.BATCHES:
+    for b in ps.feed_batches(ps.read_feed(spark, source_dir, ps.TRANSACTION_FEED)):
         if read_table_if_exists(spark, path) is None:
             load_fact_once(spark, fact_rows_for_batch(spark, source_dir, b), path, f"b{b}")
     return read_table(spark, path)
@@ -102,29 +104,31 @@ def sales_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def maintain_fact(spark: SparkSession, source_dir: str, path: str) -> str:
-    """Upsert each batch's fact rows into the stored fact on ``transaction_id`` (ordered by ``updated_date``).
+    """Append each batch's fact rows to the stored fact as a part of their own; :func:`read_fact` gives the upserted state.
 
-    Snapshots are tagged by batch, so a restart resumes after the last
-    committed batch and a batch is never applied twice.
+    A part is committed once, so a restart goes on with the first missing batch
+    and no batch is written twice. Earlier parts are neither read nor rewritten.
     """
-    done = committed_tags(spark, path)
-    for b in ps.BATCHES:
-        if f"b{b}" in done:
-            continue
-        stored = read_table_if_exists(spark, path)
-        merged = upsert(stored, fact_rows_for_batch(spark, source_dir, b), ["transaction_id"], "updated_date",
-                        ps.TRANSACTIONS.order_by)
-        write_table(merged.select(*FACT_COLUMNS), path, f"b{b}")
+    done = committed_parts(spark, path)
+    for b in ps.feed_batches(ps.read_feed(spark, source_dir, ps.TRANSACTION_FEED)):
+        if b not in done:
+            append_part(fact_rows_for_batch(spark, source_dir, b).select(*FACT_COLUMNS), path, b)
     return path
 
 
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each sale in an appended fact: the one of the latest batch."""
+    parts = list(committed_parts(spark, path).values())
+    return latest_per_key(spark.read.parquet(*parts), ["transaction_id"], "updated_date", ps.TRANSACTIONS.order_by)
+
+
 def incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales fact after batch 6, maintained by per-batch upserts."""
+    """The sales fact after the last batch, each batch appended as it was loaded."""
     path = stored_once(
-        spark, source_dir, "incremental_fact",
+        spark, source_dir, (ps.BROKER_FEED, ps.LISTING_FEED, ps.TRANSACTION_FEED), "incremental_fact",
         lambda: maintain_fact(spark, source_dir, fs.new_run_dir(spark, "fact_incremental")),
     )
-    return read_table(spark, path)
+    return read_fact(spark, path)
 
 
 def typed_transactions_of(sales: DataFrame) -> DataFrame:
@@ -265,11 +269,11 @@ POINT_IN_TIME_SALES_SQL = (
 
 def _incremental_fact_sql() -> str:
     ctes = []
-    for b in ps.BATCHES:
+    for b in range(1, 7):
         ctes.append(property_history_cte(f"p{b}", last=b))
         ctes.append(broker_history_cte(f"br{b}", last=b))
     parts = []
-    for b in ps.BATCHES:
+    for b in range(1, 7):
         parts.append(
             f"SELECT {b} AS b, t.transaction_id, p.property_id, br.broker_id, t.sale_date, t.sale_price, t.tax_amount, "
             f"make_timestamp(2024, {b}, 1, 0, 0, 0) AS updated_date "

@@ -21,8 +21,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimflow.operators.curate import curate
 from dimflow.operators.facts import build_sales_fact
@@ -31,6 +33,7 @@ from dimflow.plans.concurrency import run_concurrently
 from dimflow.plans.history import apply_batch, batch_tag
 from dimflow.plans.landing_jobs import landing_feeds
 from dimflow.sources import fs
+from dimflow.sources.files import read_csv, read_json_array
 from dimflow.sources.tables import read_table, read_table_if_exists, write_table
 
 STEPS = ("curate_brokers", "curate_properties", "curate_transactions", "dim_broker", "dim_property", "fact")
@@ -118,7 +121,7 @@ def run_warehouse(
     spark: SparkSession,
     feeds: Mapping[str, DataFrame],
     root: str,
-    batches: Iterable[int] = ps.BATCHES,
+    batches: Iterable[int] | None = None,
     clock: Callable[[int], datetime] = ps.load_clock,
     as_of: Callable[[int], date] = ps.load_day,
 ) -> WarehouseLayout:
@@ -127,10 +130,11 @@ def run_warehouse(
     ``feeds`` maps the feed names (``broker_feed``, ``listing_feed``,
     ``transaction_feed``) to DataFrames of raw rows with a ``batch_no``;
     ``root`` is the output location and ``clock``/``as_of`` give each batch's
-    load time and as-of date. Safe to call again after a stop.
+    load time and as-of date. ``batches`` defaults to all that the feeds hold.
+    Safe to call again after a stop, or with more batches.
     """
     layout = WarehouseLayout(root.rstrip("/"))
-    for b in batches:
+    for b in ps.feed_batches(*feeds.values()) if batches is None else batches:
         run_concurrently([
             lambda chain=chain: [run_step(spark, feeds, layout, b, step, clock, as_of) for step in chain]
             for chain in BRANCHES
@@ -144,11 +148,29 @@ def feed_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     return {name: ps.read_feed(spark, input_dir, name) for name in (ps.BROKER_FEED, ps.LISTING_FEED, ps.TRANSACTION_FEED)}
 
 
+def delivered_feeds(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """The three feeds as delivered: CSV files of brokers and transactions, and JSON arrays of listings.
+
+    Files lie in ``<feed>/<batch number>/``. A broken file fails the batch that
+    reads it, and the tables stay as they were.
+    """
+    listing = ", ".join(f"{f} string" for f in ps.LISTING_FIELDS)
+    found = {}
+    for name in (ps.BROKER_FEED, ps.LISTING_FEED, ps.TRANSACTION_FEED):
+        parts = []
+        for folder, _ in sorted(fs.list_dir(spark, f"{input_dir}/{name}")):
+            path = f"{input_dir}/{name}/{folder}"
+            rows = read_json_array(spark, path, listing) if name == ps.LISTING_FEED else read_csv(spark, path)
+            parts.append(rows.withColumn("batch_no", F.lit(int(folder))))
+        found[name] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return found
+
+
 def run_warehouse_from_folder(
     spark: SparkSession,
     input_dir: str,
     root: str,
-    batches: Iterable[int] = ps.BATCHES,
+    batches: Iterable[int] | None = None,
     clock: Callable[[int], datetime] = ps.load_clock,
     as_of: Callable[[int], date] = ps.load_day,
 ) -> WarehouseLayout:

@@ -2,39 +2,47 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from dimflow.sources.landing import one_json_array
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV as all-string columns named by the header.
 
-    An empty field is NULL and a doubled quote inside a quoted field is one
-    quote; values are not trimmed. Columns are later selected by name, never by
-    position, so files with extra or reordered columns read correctly.
+    Each file is read by its own header, so columns may be in another order or
+    missing (NULL) in some files. An empty field is NULL and a doubled quote
+    inside a quoted field is one quote; values are not trimmed.
     """
-    return spark.read.csv(
-        path,
-        header=True,
-        inferSchema=False,
-        escape='"',
-        multiLine=True,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-
-
-def read_json_array(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """A file holding one JSON array of objects, one row per element.
-
-    A malformed file fails the read instead of yielding NULL rows, so a broken
-    delivery can never replace a curated table with an empty one. Pass a
-    schema when a delivery may be ``[]``, which infers no columns.
+    first_line = F.regexp_extract("value", r"\A\ufeff?([^\r\n]*)", 1)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    headers = files.select(first_line.alias("header"), F.col("_metadata.file_path").alias("file"))
+    groups = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
+    options = {"header": True, "inferSchema": False, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    # file_path is percent-encoded, as a URI
+    tables = [spark.read.options(**options).csv([unquote(f) for f in g["files"]]) for g in groups if g["header"]]
+    if not tables:
+        return spark.createDataFrame([], StructType())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def read_json_array(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Files holding one JSON array of objects each, one row per element, with string columns.
+
+    A file that holds anything else fails the read instead of yielding no or
+    NULL rows, so a broken delivery can never replace a curated table.
     """
-    reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    element = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    rows = one_json_array(F.regexp_replace("value", "^\ufeff", ""), element)
+    broken = F.raise_error(F.concat(F.lit("not one JSON array of objects: "), F.col("_metadata.file_path")))
+    checked = files.select(F.when(rows.isNotNull(), rows).otherwise(broken.cast(ArrayType(element))).alias("rows"))
+    return checked.select(F.inline("rows"))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -40,6 +40,15 @@ def glob_parents(spark: SparkSession, pattern: str) -> set[str]:
     return {s.getPath().getParent().getName() for s in found} if found is not None else set()
 
 
+def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """(path, length, modification time) of a file, or of the files of a folder: different once any of them changed."""
+    p, fs = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return ()
+    files = fs.listStatus(p)
+    return tuple(sorted((f.getPath().toString(), int(f.getLen()), int(f.getModificationTime())) for f in files))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, failing if it already exists."""
     p, fs = _jvm_path(spark, path)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimflow.sources import fs
 
 COMMIT_MARKER = "_COMMITTED"
-_SNAPSHOT = re.compile(r"^v(\d{6})(?:_(.+))?$")
+_SNAPSHOT = re.compile(r"^v(\d{6,})(?:_(.+))?$")
 
 
 class TableNotFound(Exception):
@@ -119,7 +119,7 @@ def write_table(df: DataFrame, path: str, tag: str | None = None) -> str:
 # failure finds its committed folder and writes nothing, or, when the earlier
 # attempt never committed, writes a fresh attempt folder; uncommitted attempts
 # are never read.
-_PART = re.compile(r"^mb(\d{9})-[0-9a-f]+$")
+_PART = re.compile(r"^mb(\d{9,})-[0-9a-f]+$")
 
 
 def committed_parts(spark: SparkSession, path: str) -> dict[int, str]:

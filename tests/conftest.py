@@ -6,16 +6,18 @@ folders (and the ``odd`` copy with NULLs, repeated rows and repeated keys).
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
 import os
+import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("broker_feed", "listing_feed", "transaction_feed", "landing_files", "delivery_log")
+HERE = os.path.dirname(os.path.abspath(__file__))
+ROOT = os.path.dirname(HERE)
+sys.path[:0] = [ROOT, HERE]
+# Spark's Python workers import the package too
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -52,36 +54,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def duck(source_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{source_dir}/{t}.parquet'")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("t", v.isoformat())
-    if isinstance(v, dt.date):
-        return ("t", v.isoformat())
-    if isinstance(v, bool):
-        return ("b", v)
-    if isinstance(v, (int, float, decimal.Decimal)):
-        return ("n", float(f"{float(v):.9g}"))
-    return ("s", v)
-
-
-def canon(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same(df, sql: str, source_dir: str):
-    got = canon(df.collect())
-    want = canon(duck(source_dir).execute(sql).fetchall())
-    assert len(got) == len(want)
-    assert got == want

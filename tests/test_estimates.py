@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck
+from warehouse_rows import duck
 from dimflow.plans import reports as rp
 from dimflow.plans import sales_jobs as sj
 from dimflow.plans.landing_jobs import delivery_manifest_check

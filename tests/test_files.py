@@ -49,3 +49,11 @@ def test_parquet_round_trip_keeps_values(spark):
     back = read_parquet(spark, path)
     assert back.schema == df.schema
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_csv_files_are_read_by_their_own_headers(spark):
+    root = fs.new_run_dir(spark, "headers")
+    _write_text(spark, f"{root}/a", "broker_id,broker_name\nB1,Ann")
+    _write_text(spark, f"{root}/b", "company_name,broker_id\nZed,B2")
+    got = read_csv(spark, root).select("broker_id", "broker_name", "company_name").collect()
+    assert sorted(map(tuple, got)) == [("B1", "Ann", None), ("B2", None, "Zed")]

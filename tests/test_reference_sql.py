@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from warehouse_rows import assert_same
 from dimflow.plans import curated_tables as ct
 from dimflow.plans import dimension_jobs as dj
 from dimflow.plans import history as hist

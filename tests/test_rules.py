@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimflow.functions.columns import day_month_year, digits_to_long, five_percent_floor, money_amount, small_int
-from dimflow.operators.curate import dedup, rename, require_keys, stamp, trim_columns
+from dimflow.operators.curate import CurationSpec, curate, dedup, rename, require_keys, stamp, trim_columns
+from dimflow.operators.joins import lookup_join
 from dimflow.operators.keys import assign_keys, high_water_mark, max_key_value
 from dimflow.operators.merge import restrict_to_keys, upsert
 from dimflow.operators.scd2 import Scd2Spec, scd2_apply, scd2_changes
+from dimflow.plans.reports import invariant_violations
 from dimflow.sources import fs
 from dimflow.sources.tables import (
     NotAKeyedTable,
@@ -58,9 +60,8 @@ def test_assign_keys_are_dense_and_independent_of_partitioning(spark):
     base = spark.createDataFrame([(i,) for i in reversed(ids)], "id string")
     want = {i: 1001 + n for n, i in enumerate(sorted(ids))}
     for parts in (1, 3, 17):
-        for bound in (10, 10_000):
-            got = {r["id"]: r["k"] for r in assign_keys(base.repartition(parts), "k", ["id"], 1000, bound).collect()}
-            assert got == want
+        got = {r["id"]: r["k"] for r in assign_keys(base.repartition(parts), "k", ["id"], 1000).collect()}
+        assert got == want
 
 
 def test_high_water_mark_of_empty_and_absent(spark):
@@ -156,17 +157,51 @@ def test_absent_corrupt_and_interrupted_tables(spark):
     assert read_table(spark, f"{root}/t", "b1").count() == 3
 
 
-def test_salted_join_equals_plain_join(spark):
-    from dimflow.operators.joins import frequent_keys, skew_safe_join
-
-    # A made-up sales table where one property holds most rows, plus NULL and unknown keys.
-    rows = [("hot", i) for i in range(3000)] + [(f"p{i % 50}", i) for i in range(500)] + [(None, 1), ("zz", 2)]
-    sales = spark.createDataFrame(rows, "pid string, n int")
-    props = spark.createDataFrame([("hot", "A"), *[(f"p{i}", f"c{i}") for i in range(50)]], "_pid string, city string")
-    assert "hot" in frequent_keys(sales, "pid", fraction=0.5)
-    for how in ("left", "inner"):
-        salted = skew_safe_join(sales, props, "pid", "_pid", how, min_bytes=0)
-        plain = sales.join(props, sales["pid"] == props["_pid"], how)
-        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-    plan = skew_safe_join(sales, props, "pid", "_pid", "left", min_bytes=0)._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt_l" in plan
+def test_rows_without_a_key_spread_over_tasks(spark):
+    sales = spark.createDataFrame([(None, i) for i in range(2000)] + [("a", 1), ("zz", 2)], "pid string, n int")
+    props = spark.createDataFrame([("a", "A"), ("b", "B")], "_pid string, city string").hint("merge")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup_join(sales, props, "pid", "_pid")
+        tasks = joined.where("pid IS NULL").groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert tasks > 1
+    plain = sales.join(props, sales["pid"] == props["_pid"], "left")
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_snapshot_numbers_may_grow(spark):
+    path = fs.new_run_dir(spark, "many")
+    write_table(spark.range(1), path)
+    spark.range(2).write.parquet(f"{path}/v999999")
+    fs.touch(spark, f"{path}/v999999/_COMMITTED")
+    write_table(spark.range(3), path)
+    assert read_table(spark, path).count() == 3
+
+
+def test_a_delivery_without_its_key_column_fails(spark):
+    spec = CurationSpec(columns=("id", "v"), keys=("id",), order_by=("v",))
+    with pytest.raises(ValueError, match="id"):
+        curate(spark.createDataFrame([("x",)], "v string"), spec)
+    upper = spark.createDataFrame([("1", "x", "more")], "ID string, V string, extra string")
+    assert curate(upper, spec).select("id", "v").collect() == [("1", "x")]
+    assert curate(upper, spec, keep_others=True).first()["extra"] == "more"
+
+
+def test_broken_dimensions_are_reported(spark):
+    day = [date(2024, m, 1) for m in range(1, 4)]
+    end = date(9999, 12, 31)
+    broken = {
+        "duplicate_key": [(1, "a", day[0], end, "Y"), (1, "b", day[0], end, "Y")],
+        "current_count": [(1, "a", day[0], day[1], "N")],
+        "chain": [(1, "a", day[0], day[1], "N"), (2, "a", day[2], end, "Y")],
+        "bad_flag": [(1, "a", day[0], end, None)],
+    }
+    for kind, rows in broken.items():
+        dim = spark.createDataFrame(rows, "k bigint, id string, start_date date, end_date date, is_current string")
+        assert kind in {r["violation"] for r in invariant_violations(dim, "d", "id", "k").collect()}
+    unended = spark.createDataFrame([(1, "a", day[0], None, "Y")], dim.schema)
+    assert {"chain", "bad_flag"} <= {r["violation"] for r in invariant_violations(unended, "d", "id", "k").collect()}
+    sound = spark.createDataFrame([(1, "a", day[0], day[1], "N"), (2, "a", day[1], end, "Y")], dim.schema)
+    assert invariant_violations(sound, "d", "id", "k").isEmpty()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from warehouse_rows import assert_same
 from dimflow.plans import history as hist
 from dimflow.plans import property_sales as ps
 from dimflow.plans import sales_jobs as sj
