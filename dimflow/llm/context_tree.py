@@ -26,14 +26,14 @@ from pyspark.sql.types import StructType
 from dimflow.llm import text_arrays as ta
 from dimflow.llm.rows import BLOCK, in_blocks, stored
 
-#: Bytes of context; with the byte itself they fill a 64-bit key, the nearest context byte first.
-DEPTH = 6
+#: Bytes of context; with the byte itself they are a key of 64 bits, the nearest context byte first (7 at most).
+DEPTH = 5
 #: The word that ends each text; the byte can't occur in one.
 _END = np.uint8(0xFF)
 #: Kinds of text, a power of two; their bytes start at 0x80.
 _KINDS = 64
 #: Blocks whose words meet in one shard of the vocabulary.
-_BLOCKS_A_SHARD = 8
+_BLOCKS_A_SHARD = 3
 
 
 def byte_strings(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +60,9 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, ...]:
     data, offsets = ta.text_buffer(table["text"])
     starts, ends, firsts, hashes = ta.hashed_words(data, offsets)
     text = np.repeat(np.arange(len(table)), np.diff(firsts))
-    order = np.lexsort((hashes, text))
-    new = np.ones(len(order) + 1, bool)
-    new[1:-1] = (hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1])
-    heads = np.flatnonzero(new)
-    runs, heads = np.diff(heads), order[heads[:-1]]
-    best = np.lexsort((hashes[heads], runs, text[heads]))  # the last of each text occurs most often
-    last = np.searchsorted(text[heads], np.arange(len(table)), side="right") - 1
-    kinds = np.where(np.diff(firsts) > 0, hashes[heads[best]][last] >> np.uint64(58), 0) if len(heads) else np.zeros(len(table))
+    # words fall into as many groups as there are kinds; the most frequent word makes its group the largest
+    groups = np.bincount(text * _KINDS + (hashes >> np.uint64(58)).astype(np.int64), minlength=len(table) * _KINDS)
+    kinds = groups.reshape(-1, _KINDS).argmax(axis=1)
     data = np.append(data, _END)
     end = ta.hash_segments(np.array([_END]), np.array([0]), np.array([1]))[0]
     starts, ends, hashes = np.insert(starts, firsts[1:], len(data) - 1), np.insert(ends, firsts[1:], len(data)), np.insert(hashes, firsts[1:], end)

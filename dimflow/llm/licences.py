@@ -75,7 +75,7 @@ def best_template(passage: str, least: float) -> tuple[str, float] | None:
 
 
 def find_licences(text: str, least: float) -> list[dict]:
-    """The passages that are a licence, by place; a passage inside one that is found isn't listed again."""
+    """The passages that are a licence, by place; of those that overlap, the one most like its template."""
     shortest, longest = (len(t) * f for t, f in ((templates()[0][1], least / (2 - least)), (templates()[-1][1], (2 - least) / least)))
     spans = [(0, len(text))]
     start = 0
@@ -86,13 +86,16 @@ def find_licences(text: str, least: float) -> list[dict]:
             spans.append((at, at + len(line)))
             at += len(line) + 1
         start += len(paragraph) + 2
-    found: list[dict] = []
-    for start, end in sorted(set(spans), key=lambda s: (s[0], -s[1])):
+    matches = []
+    for start, end in set(spans):
         # a pair of words takes three characters at least, and hardly more than thirty
-        if 3 * shortest <= end - start <= 30 * (longest + 1) and not (found and start < found[-1]["end"]):
-            if best := best_template(text[start:end], least):
-                found.append({"licence": best[0], "dice": best[1], "start": start, "end": end})
-    return found
+        if 3 * shortest <= end - start <= 30 * (longest + 1) and (best := best_template(text[start:end], least)):
+            matches.append({"licence": best[0], "dice": best[1], "start": start, "end": end})
+    found: list[dict] = []
+    for match in sorted(matches, key=lambda m: (-m["dice"], m["start"], m["end"])):
+        if all(match["end"] <= other["start"] or other["end"] <= match["start"] for other in found):
+            found.append(match)
+    return sorted(found, key=lambda m: m["start"])
 
 
 def licence_passages(docs: DataFrame, least: float = 0.85, text: str = "text") -> DataFrame:
