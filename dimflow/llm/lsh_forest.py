@@ -142,7 +142,7 @@ def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(key, members): the sorted distinct shingles of each text whose key is wanted.
+    """(key, members): the distinct shingles of each text whose key is wanted.
 
     A table of ``_BITS`` bits, of one size for any input, tells tasks which
     texts can't be wanted, so that few others are hashed and moved.
@@ -159,26 +159,20 @@ def _sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             for keys, hashes, firsts in _keyed_shingles(batch.column(0), words):
                 at = (keys & np.uint64(_BITS - 1)).astype(np.int64)
                 chosen = np.flatnonzero(table[at >> 5] >> (at & 31).astype(np.uint32) & np.uint32(1))
-                found = [np.unique(hashes[firsts[i] : firsts[i + 1]]).tobytes() for i in chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64)), pa.array(found, pa.binary())], ["key", "members"])
+                found = [np.unique(hashes[firsts[i] : firsts[i + 1]]).view(np.int64) for i in chosen]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64)), pa.array(found, pa.list_(pa.int64()))], ["key", "members"])
 
-    return texts.mapInArrow(members, "key long, members binary").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    return texts.mapInArrow(members, "key long, members array<long>").join(wanted, "key", "left_semi").dropDuplicates(["key"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs whose sets have a Jaccard similarity of at least ``least``; sets: (key, members), sorted 64-bit hashes."""
+    """Pairs whose sets have a Jaccard similarity of at least ``least``; sets: (key, members)."""
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("members").alias("of_a")), "a")
     both = both.join(sets.select(F.col("key").alias("b"), F.col("members").alias("of_b")), "b")
 
-    def similarity(batch: pa.RecordBatch) -> list[pa.Array]:
-        found = []
-        for a, b in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist(), strict=True):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            found.append(shared / (len(a) + len(b) - shared))
-        return [pa.array(found, pa.float64())]
-
-    return with_columns(both, "similarity double", similarity).where(F.col("similarity") >= least).select("a", "b", "similarity")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    similarity = shared / (F.size("of_a") + F.size("of_b") - shared)
+    return both.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= least)
 
 
 def components(links: DataFrame) -> DataFrame:

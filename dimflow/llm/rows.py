@@ -27,6 +27,7 @@ def with_columns(df: DataFrame, added: str, compute: Callable[[pa.RecordBatch],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, *compute(batch)], [*batch.schema.names, *new.names])
+            pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(run, StructType(kept.schema.fields + new.fields))
 
