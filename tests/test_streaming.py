@@ -12,7 +12,7 @@ from dimflow.sources import fs
 from dimflow.sources.tables import read_table
 from dimflow.streaming.dimensions import maintain_dimension_stream
 from dimflow.streaming.ingest import ingest_once, ingested
-from dimflow.streaming.upserts import upsert_sales_stream
+from dimflow.streaming.upserts import latest_sales_table, upsert_sales_stream
 
 
 def waves(feed, landing, n=2):
@@ -39,7 +39,7 @@ def test_stream_sales_upsert(spark, sf0001):
     root = fs.new_run_dir(spark, "t_sales")
     for _ in waves(feed, f"{root}/in"):
         upsert_sales_stream(spark, f"{root}/in/*", feed.schema, f"{root}/t", f"{root}/cp")
-    assert_same(read_table(spark, f"{root}/t"), sj.SALES_LATEST_SQL, sf0001)
+    assert_same(latest_sales_table(spark, f"{root}/t"), sj.SALES_LATEST_SQL, sf0001)
 
 
 def test_stream_dimensions(spark, sf0001):
