@@ -11,17 +11,18 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Words, and parts of words, kept with their ids in each worker; beyond it the store starts anew.
-_KNOWN_WORDS, _KNOWN_PARTS = 600_000, 250_000
-
 
 class WordTokenizer:
-    """Encodes with a tokenizer whose tokens never cross white space, each distinct word once."""
+    """Encodes with a tokenizer whose tokens never cross white space, each distinct word once.
+
+    Keeps the ids of up to ``most`` words, and then starts anew.
+    """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, most: int) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.most = most
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -30,8 +31,6 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         t, ids = self.tokenizer, b""
-        if len(self.parts) > _KNOWN_PARTS:
-            self.parts.clear()
         for part, _ in t.pre_tokenizer.pre_tokenize_str(t.normalizer.normalize_str(word)):
             if part not in self.parts:
                 self.parts[part] = array("I", [x.id for x in t.model.tokenize(part)]).tobytes()
@@ -43,8 +42,9 @@ class WordTokenizer:
         if self.unusual.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         known = self.words
-        if len(known) > _KNOWN_WORDS:
+        if len(known) > self.most:
             known.clear()
+            self.parts.clear()
         split = text.split()
         try:
             return b"".join([known[w] for w in split])
@@ -55,12 +55,14 @@ class WordTokenizer:
             return b"".join([known[w] for w in split])
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+@lru_cache(maxsize=1)
+def _tokenizer(path: str, most: int) -> WordTokenizer:
+    return WordTokenizer(path, most)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, end_id: int = 0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str | None = None, length: int = 2048, end_id: int = 0, doc_id: str = "doc_id", text: str = "text", known_words: int = 800_000
+) -> DataFrame:
     """The token ids of each text and ``end_id`` after them, in pieces of ``length`` tokens (the last may be shorter).
 
     Returns the id column, ``piece`` (from 0), ``start`` (the document's ids
@@ -68,12 +70,13 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, length: int = 20
     32-bit integers). A NULL or empty text has one piece with ``end_id`` alone.
     Every row is a document of its own. ``tokenizer`` is a JSON file of the
     tokenizers library, by default word_bpe_49k.json in the folder that
-    TOKENIZER_DIR names; white space must separate its tokens.
+    TOKENIZER_DIR names; white space must separate its tokens. Each Python worker
+    keeps the ids of up to ``known_words`` words, at some 300 bytes each.
     """
     end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode
+        encode = _tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), known_words).encode
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
