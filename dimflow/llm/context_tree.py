@@ -33,7 +33,7 @@ _END = np.uint8(0xFF)
 #: Kinds of text, a power of two; their bytes start at 0x80.
 _KINDS = 64
 #: Blocks whose words meet in one shard of the vocabulary.
-_BLOCKS_A_SHARD = 3
+_BLOCKS_A_SHARD = 5
 
 
 def byte_strings(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

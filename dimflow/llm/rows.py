@@ -45,5 +45,5 @@ def in_blocks(df: DataFrame, *by: str, rows: int = 3000) -> tuple[DataFrame, int
 def stored(df: DataFrame, name: str) -> DataFrame:
     """df as a Parquet table in the shared workspace: computed once, and still there when an executor is lost."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
