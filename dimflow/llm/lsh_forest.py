@@ -1,15 +1,14 @@
 """Join near-duplicate texts by n-gram Jaccard similarity, through a MinHash forest.
 
-A text's MinHash values are dealt to a number of trees. Each tree sorts all texts
-by its values, so texts under one node of a prefix trie lie side by side, nearest
-relatives first. Matched prefixes may shorten down to the length at which the
-trees together find a pair at the similarity limit with the target recall. Pairs
-found so are verified on their whole sets of n-grams.
-
-Copies with the same words are one text to the join. Sorting splits a large
-group of near copies over tasks like any other rows, and a member is paired with
-its neighbours and with the most central text of its surroundings, never with
-the whole group.
+A text's MinHash values are dealt to a number of trees. Texts with the same
+prefix of values in a tree form a group. Prefixes are as long as they may be for
+the trees together to find a pair at the similarity limit with the target recall.
+All pairs of a group are compared on their whole sets of n-grams.
+
+Copies with the same words are one text to the join. A large group is cut into
+blocks, and every two blocks are compared in a group of rows of their own, so its
+work spreads over tasks. Only the number of links of each text and as many links
+as connect it leave a comparison, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -25,8 +24,10 @@ from dimflow.llm import text_arrays as ta
 from dimflow.llm.rows import stored, with_columns
 
 _TREES, _DEPTH = 12, 8
-#: Groups up to this size are paired completely; in larger ones, each text with so many that follow it.
-_SMALL, _NEXT = 8, 2
+#: Texts, and runs of words in them, that a block of a group has on average at most.
+_BLOCK_TEXTS, _BLOCK_RUNS = 250, 1 << 20
+#: Columns of a table of texts by members that are multiplied at a time.
+_TILE = 2048
 #: Bits that mark texts with a candidate partner.
 _BITS = 1 << 22
 
@@ -59,14 +60,20 @@ def _keyed_shingles(text: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np
         yield np.add.reduceat(ta.mix(hashes + place * np.uint64(0xD6E8FEB86659FD93)), firsts[:-1]), hashes, firsts
 
 
-def signatures(text: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, values): each text's key and its MinHash values."""
-    keys, values = [np.zeros(0, np.uint64)], [np.zeros((0, _TREES * _DEPTH), ">u4")]
+def tree_prefixes(text: pa.Array, words: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, sizes, prefixes): each text's key, its number of shingles, and a hash of its first MinHash values for every tree."""
+    keys, sizes, prefixes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, _TREES), np.uint64)]
     for own, hashes, firsts in _keyed_shingles(text, words):
         keys.append(own)
-        least = [np.minimum.reduceat(hashes * by >> np.uint64(32), firsts[:-1]) for by in _multipliers(_TREES * _DEPTH)]
-        values.append(np.stack(least, axis=1).astype(">u4"))
-    return np.concatenate(keys), np.concatenate(values)
+        sizes.append(np.diff(firsts))
+        trees = []
+        for tree, by in enumerate(_multipliers(_TREES * _DEPTH).reshape(_TREES, _DEPTH)):
+            total = np.full(len(own), tree, np.uint64)
+            for value in by[:length]:
+                total = ta.mix(total + np.minimum.reduceat(hashes * value >> np.uint64(32), firsts[:-1]) * np.uint64(0x9E3779B97F4A7C15))
+            trees.append(total)
+        prefixes.append(np.stack(trees, axis=1))
+    return np.concatenate(keys), np.concatenate(sizes), np.concatenate(prefixes)
 
 
 def prefix_length(similarity: float, recall: float) -> int:
@@ -75,70 +82,16 @@ def prefix_length(similarity: float, recall: float) -> int:
     return max(fitting, default=1)
 
 
-def _pairs_of_tree(keys: np.ndarray, values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Candidate pairs among rows in a tree's order; values: a row of the tree's MinHash values for each."""
-    if len(keys) < 2:
-        return keys[:0], keys[:0]
-    new = np.ones(len(keys) + 1, bool)
-    new[1:-1] = (values[1:, :least] != values[:-1, :least]).any(axis=1)
-    heads = np.flatnonzero(new)
-    sizes = np.diff(heads)
-    end = np.repeat(heads[1:], sizes)
-    reach = np.where(np.repeat(sizes, sizes) <= _SMALL, _SMALL, _NEXT)
-    left, right = [], []
-    for step in range(1, _SMALL):
-        at = np.flatnonzero((np.arange(len(keys)) + step < end) & (step <= reach))
-        left.append(keys[at])
-        right.append(keys[at + step])
-    for head, size in zip(heads[:-1][sizes > _SMALL], sizes[sizes > _SMALL], strict=True):
-        group = values[head : head + size]
-        common = np.zeros(size, np.int64)
-        for column in group.T:
-            _, where, counts = np.unique(column, return_inverse=True, return_counts=True)
-            common += counts[where]
-        left.append(keys[head : head + size])
-        right.append(np.full(size, keys[head + int(np.argmax(common))]))
-    return np.concatenate(left), np.concatenate(right)
-
-
-def _candidates(texts: DataFrame, least: int) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of texts that meet in a tree; texts: (key, signature)."""
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(len(batch), _TREES, 4 * _DEPTH)
-            for tree in range(_TREES):
-                labels = [row.tobytes() for row in signature[:, tree]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(batch), tree, np.int32)), pa.array(labels, pa.binary()), batch.column("key")], ["tree", "label", "key"])
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [b for b in batches if len(b)]
-        if batches:
-            table = pa.Table.from_batches(batches)
-            trees, keys = table["tree"].to_numpy(), table["key"].to_numpy()
-            values = np.frombuffer(b"".join(table["label"].to_pylist()), ">u4").reshape(-1, _DEPTH)
-            for tree in np.unique(trees):
-                a, b = _pairs_of_tree(keys[trees == tree], values[trees == tree], least)
-                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-    rows = texts.mapInArrow(explode, "tree int, label binary, key long")
-    ordered = rows.repartitionByRange("tree", "label").sortWithinPartitions("tree", "label", "key")
-    return ordered.mapInArrow(pair, "a long, b long").distinct()
-
-
-def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Pairs without those whose MinHash values agree so rarely that they can't be similar (by five standard deviations)."""
-    n = _TREES * _DEPTH
-    bound = least - 5 * (least * (1 - least) / n) ** 0.5
-    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("signature").alias("of_a")), "a")
-    both = both.join(texts.select(F.col("key").alias("b"), F.col("signature").alias("of_b")), "b")
+def _groups(texts: DataFrame) -> DataFrame:
+    """(key, groups): the groups of two or more that each text is in, as (prefix, blocks); texts: (key, size, prefixes).
 
-    def agree(batch: pa.RecordBatch) -> list[pa.Array]:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, n) for c in ("of_a", "of_b"))
-        return [pa.array((a == b).mean(axis=1))]
-
-    return with_columns(both, "agreeing double", agree).where(F.col("agreeing") >= bound).select("a", "b")
+    Groups with the same members in several trees are one.
+    """
+    rows = texts.select("key", "size", F.explode("prefixes").alias("prefix"))
+    sizes = rows.groupBy("prefix").agg(F.count("*").alias("n"), F.bit_xor("key").alias("who"), F.sum("size").alias("size")).where("n > 1")
+    blocks = F.ceil(F.greatest(F.col("n") / _BLOCK_TEXTS, F.col("size") / _BLOCK_RUNS)).cast("int")
+    groups = sizes.groupBy("n", "who").agg(F.min("prefix").alias("prefix"), F.max(blocks).alias("blocks"))
+    return rows.join(groups, "prefix").groupBy("key").agg(F.collect_set(F.struct("prefix", "blocks")).alias("groups"))
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -165,14 +118,74 @@ def _sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(members, "key long, members array<long>").join(wanted, "key", "left_semi").dropDuplicates(["key"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs whose sets have a Jaccard similarity of at least ``least``; sets: (key, members)."""
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("members").alias("of_a")), "a")
-    both = both.join(sets.select(F.col("key").alias("b"), F.col("members").alias("of_b")), "b")
-
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    similarity = shared / (F.size("of_a") + F.size("of_b") - shared)
-    return both.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= least)
+def _shared(values: np.ndarray, of_text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each text of ``left`` shares with each of ``right``; a text has a value once."""
+    _, number, counts = np.unique(values, return_inverse=True, return_counts=True)
+    repeated = counts > 1
+    at = np.flatnonzero(repeated[number])
+    column = (np.cumsum(repeated) - 1)[number[at]]
+    order = np.argsort(column, kind="stable")
+    column, text = column[order], of_text[at[order]]
+    total = np.zeros((len(left), len(right)), np.float32)
+    n = int(max(left.max(), right.max())) + 1
+    for first in range(0, int(repeated.sum()), _TILE):
+        low, high = np.searchsorted(column, [first, first + _TILE])
+        table = np.zeros((n, min(_TILE, int(column[high - 1]) - first + 1)), np.float32)
+        table[text[low:high], column[low:high] - first] = 1
+        total += table[left] @ table[right].T
+    return total
+
+
+def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column a row that links lead to, the same for all that links connect; -1 without a link."""
+    rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    for start in np.flatnonzero(linked.any(axis=1)):
+        if rows[start] < 0:
+            rows[start] = start
+            reached = np.array([start])
+            while len(reached):
+                new = np.flatnonzero(linked[reached].any(axis=0) & (columns < 0))
+                columns[new] = start
+                reached = np.flatnonzero(linked[:, new].any(axis=1) & (rows < 0))
+                rows[reached] = start
+    return rows, columns
+
+
+def _links(texts: DataFrame, least: float) -> DataFrame:
+    """(a, b, n): text a has n links in a comparison of blocks, and they connect it to b; texts: (key, groups, members).
+
+    A pair that meets in several groups is counted in the first of them only.
+    """
+    group = F.explode("groups").alias("group")
+    own = F.pmod(F.xxhash64("key"), F.col("group.blocks")).cast("int").alias("own")
+    met = texts.select("key", F.col("groups.prefix").alias("prefixes"), "members", group).select("*", own)
+    met = met.select("*", F.explode(F.sequence(F.lit(0), F.col("group.blocks") - 1)).alias("other"))
+    met = met.select(F.col("group.prefix").alias("prefix"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "key", "prefixes", "members")
+
+    def compare(table: pa.Table) -> pa.Table:
+        keys, block = table["key"].to_numpy(), table["own"].to_numpy()
+        prefix, low, high = (table[c][0].as_py() for c in ("prefix", "low", "high"))
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        a, b, n = keys[:0], keys[:0], keys[:0]
+        if len(left) and len(right):
+            members, prefixes = (table[c].combine_chunks() for c in ("members", "prefixes"))
+            sizes, others = (x.value_lengths().to_numpy() for x in (members, prefixes))
+            shared = _shared(members.flatten().to_numpy(), np.repeat(np.arange(len(keys)), sizes), left, right).astype(float)
+            linked = shared / (sizes[left][:, None] + sizes[right] - shared) >= least
+            others, of_text = prefixes.flatten().to_numpy(), np.repeat(np.arange(len(keys)), others)
+            linked &= _shared(others[others < prefix], of_text[others < prefix], left, right) == 0
+            if low == high:
+                np.fill_diagonal(linked, False)
+            rows, columns = _roots(linked)
+            a, b, n = keys[left], keys[left][rows], linked.sum(axis=1)
+            # within a block, each text is a row and a column, and its links count once
+            a, b = np.append(a, keys[right]), np.append(b, keys[left][columns])
+            n = np.append(n, linked.sum(axis=0) * (low != high))
+            found = np.append(rows, columns) >= 0
+            a, b, n = a[found], b[found], n[found]
+        return pa.table([pa.array(a), pa.array(b), pa.array(n.astype(np.int64))], ["a", "b", "n"])
+
+    return met.groupBy("prefix", "low", "high").applyInArrow(compare, "a long, b long, n long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -197,33 +210,34 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", words: int = 5, similarity: float = 0.8, recall: float = 0.995) -> DataFrame:
-    """docs with ``class_id``, equal for documents that links connect, and ``n_links``, the links found for its text.
+    """docs with ``class_id``, equal for documents that links connect, and ``n_links``, the number of links of its text.
 
     A link joins two different texts whose sets of runs of ``words`` words have a
     Jaccard similarity of ``similarity`` or more. Words are compared without
     regard to the case of A-Z. Copies share a text, so they have the same class
     without a link. Texts shorter than a run are one run; NULL, empty and blank
-    texts are copies of each other. In a group of many near copies only some of
-    the links are looked for, enough to connect it. Every row stays; columns
-    class_id and n_links are replaced, and _key is reserved.
+    texts are copies of each other. A link at the limit is found with a
+    probability of ``recall`` or more, and others more surely. Every row stays;
+    columns class_id and n_links are replaced, and _key is reserved.
     """
 
+    length = prefix_length(similarity, recall)
+
     def sign(batch: pa.RecordBatch) -> list[pa.Array]:
-        keys, values = signatures(batch.column(batch.schema.get_field_index("text")), words)
-        return [pa.array(keys.view(np.int64)), pa.array([v.tobytes() for v in values], pa.binary())]
+        keys, sizes, prefixes = tree_prefixes(batch.column(batch.schema.get_field_index("text")), words, length)
+        return [pa.array(keys.view(np.int64)), pa.array(sizes), pa.array(list(prefixes.view(np.int64)), pa.list_(pa.int64()))]
 
     def key(batch: pa.RecordBatch) -> list[pa.Array]:
         parts = [keys for keys, _, _ in _keyed_shingles(batch.column(batch.schema.get_field_index(text)), words)]
         return [pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))]
 
     keyed = with_columns(docs.drop("class_id", "n_links"), "_key long", key)
-    signed = with_columns(docs.select(F.col(text).alias("text")), "key long, signature binary", sign)
-    texts = stored(signed.select("key", "signature").dropDuplicates(["key"]), "signatures")
-    pairs = stored(_likely(_candidates(texts, prefix_length(similarity, recall)), texts, similarity), "candidates")
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    sets = stored(_sets(docs.select(F.col(text).alias("text")), wanted, words), "shingles")
-    links = stored(_verified(pairs, sets, similarity), "verified")
-    degrees = links.select(F.col("a").alias("_key")).union(links.select("b")).groupBy("_key").agg(F.count("*").alias("n_links"))
+    signed = with_columns(docs.select(F.col(text).alias("text")), "key long, size long, prefixes array<long>", sign)
+    texts = stored(signed.select("key", "size", "prefixes").dropDuplicates(["key"]), "prefixes")
+    groups = stored(_groups(texts), "groups")
+    sets = _sets(docs.select(F.col(text).alias("text")), groups.select("key"), words)
+    links = stored(_links(groups.join(sets, "key"), similarity), "links")
+    degrees = links.groupBy(F.col("a").alias("_key")).agg(F.sum("n").alias("n_links"))
     classes = components(links).withColumnRenamed("key", "_key").join(degrees, "_key")
     joined = keyed.join(classes, "_key", "left")
     return joined.select(*docs.drop("class_id", "n_links").columns, F.coalesce("root", "_key").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
