@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.llm.article_text import article_texts
 from dimflow.llm.context_tree import score_texts
 from dimflow.llm.licences import licence_passages
 from dimflow.llm.line_index import drop_repeated_lines
@@ -107,3 +108,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each benchmark item in each document that holds it."""
     found = benchmark_leaks(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return article_texts(_table(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
