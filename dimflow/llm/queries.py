@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm.article_text import article_texts
+from dimflow.llm.collocations import collocations
 from dimflow.llm.context_tree import score_texts
 from dimflow.llm.licences import licence_passages
 from dimflow.llm.line_index import drop_repeated_lines
@@ -113,3 +114,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return article_texts(_table(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best collocations of each language."""
+    return collocations(_table(spark, folder, "documents"))
