@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.llm.phrase_trie import phrase_counts
-from dimflow.llm.rows import stored
 
 
 def _words(first: Column | int, count: Column | int) -> Column:
@@ -29,7 +28,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, share: int =
     count each; other columns are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = stored(phrase_counts(texts, least), "phrase_counts")
+    counts = phrase_counts(texts, least)
     phrases = counts.withColumn("words", F.split("phrase", " ")).withColumn("size", F.size("words"))
     candidates = phrases.where(F.col("size") > 1)
 
