@@ -116,7 +116,7 @@ def scd2_initial(batch: DataFrame, spec: Scd2Spec, as_of: date) -> DataFrame:
 
 
 def scd2_delta_parts(
-    dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: date
+    dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: date, start_after: int | None = None
 ) -> tuple[DataFrame | None, DataFrame]:
     """Closed versions (None for a first load) and new versions of one batch.
 
@@ -124,10 +124,11 @@ def scd2_delta_parts(
     detects changes, so the dimension is joined once per batch. The change set
     is checkpointed (to the shared checkpoint folder): it is used for the
     surrogate keys and for the closed rows, and is small next to the stored
-    dimension, which is then read again only by the final merge.
+    dimension, which is then read again only by the final merge. ``start_after``
+    is the highest key in use, if ``dim`` doesn't hold all versions.
     """
     changes = scd2_changes(dim, batch, spec).checkpoint(eager=True)
-    start_after = max_key_value(dim, spec.surrogate_key)
+    start_after = max_key_value(dim, spec.surrogate_key) if start_after is None else start_after
     opened = scd2_open(changes, spec, as_of, start_after)
     if dim is None:
         return None, opened
@@ -145,14 +146,18 @@ def scd2_delta(dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: d
     return opened if closed is None else closed.unionByName(opened)
 
 
-def scd2_apply(dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: date) -> DataFrame:
+def scd2_apply(
+    dim: DataFrame | None, batch: DataFrame, spec: Scd2Spec, as_of: date, start_after: int | None = None
+) -> DataFrame:
     """The dimension after one curated batch: the keyed upsert of the closed and new versions.
 
+    Given only the current versions, the result has these and the newly closed ones.
+
     New versions carry keys above every stored key, so only the closed
     versions can replace stored rows: the stored dimension is anti-joined with
     the closed keys alone and the new versions are appended.
     """
-    closed, opened = scd2_delta_parts(dim, batch, spec, as_of)
+    closed, opened = scd2_delta_parts(dim, batch, spec, as_of, start_after)
     if closed is None:
         return opened
     stored = dim.select(*spec.columns)

@@ -18,12 +18,16 @@ from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dimflow.functions.columns import CURRENT
 from dimflow.operators.curate import CurationSpec, curate
+from dimflow.operators.keys import max_key_value
 from dimflow.operators.scd2 import Scd2Spec, scd2_apply
 from dimflow.plans import property_sales as ps
+from dimflow.plans.concurrency import run_concurrently
 from dimflow.sources import fs
-from dimflow.sources.tables import committed_tags, read_table, read_table_if_exists, write_table
+from dimflow.sources.tables import committed_tags, read_current_part, read_table, read_table_if_exists, write_versions
 
 
 def batch_tag(batch: int) -> str:
@@ -37,10 +41,13 @@ def apply_batch(
 
     Only a truly absent table starts an initial load; any other read problem
     raises. Reapplying a batch whose rows equal the current versions changes
-    nothing.
+    nothing. Versions that an earlier batch closed are neither read nor written.
     """
     stored = read_table_if_exists(spark, table_path)
-    return write_table(scd2_apply(stored, curated, spec, as_of), table_path, tag)
+    current = None if stored is None else read_current_part(spark, table_path)
+    highest = max_key_value(stored, spec.surrogate_key)
+    state = scd2_apply(stored if current is None else current, curated, spec, as_of, highest)
+    return write_versions(state, table_path, F.col("is_current") != CURRENT, tag, added=current is not None)
 
 
 def build_history(
@@ -68,7 +75,12 @@ def build_history(
 
 
 _BUILT: dict[tuple, object] = {}
-_LOCK = threading.RLock()
+_LOCKS: dict[tuple, threading.RLock] = {}
+
+
+def _lock(*of) -> threading.RLock:
+    """One lock for each stored table, so that different ones are built side by side."""
+    return _LOCKS.setdefault(of, threading.RLock())
 
 
 def _memo_key(spark: SparkSession, source_dir: str, feeds: Iterable[str], *variant) -> tuple:
@@ -80,7 +92,7 @@ def _memo_key(spark: SparkSession, source_dir: str, feeds: Iterable[str], *varia
 def stored_once(spark: SparkSession, source_dir: str, feeds: Iterable[str], name: str, build: Callable[[], str]) -> str:
     """The path of a table that ``build`` stores from some feeds, built again only when their files have changed."""
     key = _memo_key(spark, source_dir, feeds, name)
-    with _LOCK:
+    with _lock(key):
         if key not in _BUILT:
             _BUILT[key] = build()
         return _BUILT[key]
@@ -103,7 +115,7 @@ def dimension_after(
     feed_name, spec = ps.DIMENSIONS[dimension]
     spec = spec.with_null_safe(null_safe).with_carried(*carried)
     feed = ps.read_feed(spark, source_dir, feed_name)
-    with _LOCK:
+    with _lock(source_dir, dimension, null_safe, carried):
         key = _memo_key(spark, source_dir, [feed_name], "batches")
         if key not in _BUILT:
             _BUILT[key] = ps.feed_batches(feed)
@@ -117,6 +129,13 @@ def dimension_after(
     return read_table(spark, path, tag=batch_tag(max(b for b in batches if b <= batch)))
 
 
+def dimensions_after(spark: SparkSession, source_dir: str, batch: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The property and the broker dimension after a load batch, built side by side."""
+    return tuple(run_concurrently([
+        lambda dimension=dimension: dimension_after(spark, source_dir, dimension, batch) for dimension in ("property", "broker")
+    ]))
+
+
 def curated(spark: SparkSession, source_dir: str, feed_name: str, batch: int) -> DataFrame:
     """Curated rows of one batch of a raw feed."""
     return ps.curate_batch(ps.read_feed(spark, source_dir, feed_name), ps.CURATION[feed_name], batch)

@@ -100,6 +100,11 @@ def feed_batches(*feeds: DataFrame) -> list[int]:
     return sorted(found - {None})
 
 
+def later_batches(feed: DataFrame) -> list[int]:
+    """The load batches after the full load of batch 1."""
+    return [b for b in feed_batches(feed) if b > 1]
+
+
 def batch_rows(feed: DataFrame, batch: int) -> DataFrame:
     """The rows of one load batch (the filter reaches the Parquet scan)."""
     return feed.where(F.col("batch_no") == F.lit(batch))

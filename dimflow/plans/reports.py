@@ -25,6 +25,7 @@ from dimflow.plans.history import (
     broker_history_cte,
     curated,
     dimension_after,
+    dimensions_after,
     property_history_cte,
 )
 from dimflow.plans.sales_jobs import (
@@ -174,8 +175,7 @@ def orphan_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     for b in ps.feed_batches(ps.read_feed(spark, source_dir, ps.TRANSACTION_FEED)):
         counts = orphan_counts(
             curated(spark, source_dir, ps.TRANSACTION_FEED, b),
-            dimension_after(spark, source_dir, "property", b),
-            dimension_after(spark, source_dir, "broker", b),
+            *dimensions_after(spark, source_dir, b),
         )
         parts.append(counts.select(F.lit(b).cast("int").alias("batch_no"), "*"))
     out = parts[0]
@@ -223,7 +223,7 @@ def change_counts_per_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dimension and incremental batch: new, changed and unchanged entities."""
     out = None
     for dimension, (feed_name, spec) in ps.DIMENSIONS.items():
-        for b in ps.feed_batches(ps.read_feed(spark, source_dir, feed_name))[1:]:
+        for b in ps.later_batches(ps.read_feed(spark, source_dir, feed_name)):
             pairs = match_current(curated(spark, source_dir, feed_name, b),
                                   dimension_after(spark, source_dir, dimension, b - 1), spec)
             flags = change_flags(spec)
@@ -327,7 +327,7 @@ def tax_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per incremental batch: sales dated before the previous load day, and undated sales."""
     feed = ps.read_feed(spark, source_dir, ps.TRANSACTION_FEED)
-    batches = ps.feed_batches(feed)[1:]
+    batches = ps.later_batches(feed)
     spec = ps.TRANSACTIONS
     rows = require_keys(rename(feed, spec.renames), spec.keys).where(F.col("batch_no").isin(batches))
     sales = dedup(rows, ["batch_no", *spec.keys], ascending_nulls_last(spec.order_by))

@@ -15,6 +15,7 @@ from dimflow.plans.history import (
     broker_history_cte,
     curated,
     dimension_after,
+    dimensions_after,
     property_history_cte,
     stored_once,
 )
@@ -33,8 +34,7 @@ def fact_rows_for_batch(spark: SparkSession, source_dir: str, batch: int) -> Dat
     """Fact rows of curated batch ``batch`` against the dimensions as they stood right after it."""
     return build_sales_fact(
         curated(spark, source_dir, ps.TRANSACTION_FEED, batch),
-        dimension_after(spark, source_dir, "property", batch),
-        dimension_after(spark, source_dir, "broker", batch),
+        *dimensions_after(spark, source_dir, batch),
     )
 
 
@@ -44,8 +44,7 @@ def fact_property_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     write_table(curated(spark, source_dir, ps.TRANSACTION_FEED, 1), tx_path, "b1")
     fact = build_sales_fact(
         read_table(spark, tx_path),
-        dimension_after(spark, source_dir, "property", 1),
-        dimension_after(spark, source_dir, "broker", 1),
+        *dimensions_after(spark, source_dir, 1),
     )
     path = fs.new_run_dir(spark, "fact_property_sales")
     write_table(fact, path, "b1")
@@ -78,8 +77,7 @@ def current_keys_of_sales(spark: SparkSession, source_dir: str, batch: int = 6)
     """Curated sales of ``batch`` with ids and surrogate keys of the current property and its current broker."""
     return chain_current_keys(
         curated(spark, source_dir, ps.TRANSACTION_FEED, batch),
-        dimension_after(spark, source_dir, "property", batch),
-        dimension_after(spark, source_dir, "broker", batch),
+        *dimensions_after(spark, source_dir, batch),
     )
 
 
@@ -173,8 +171,7 @@ def point_in_time_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     sales = sales_latest(spark, source_dir).withColumn("sale_day", day_month_year("sale_date", "/"))
     return point_in_time_fact(
         sales,
-        dimension_after(spark, source_dir, "property", 6),
-        dimension_after(spark, source_dir, "broker", 6),
+        *dimensions_after(spark, source_dir, 6),
     )
 
 

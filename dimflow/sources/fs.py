@@ -33,6 +33,27 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(p)]
 
 
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """Every file under a folder, or the file itself; names that start with ``_`` or ``.`` are left out, as Spark does."""
+    p, fs = _jvm_path(spark, path)
+    found, out = fs.listFiles(p, True), []
+    while found.hasNext():
+        file = found.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            out.append(file.toString())
+    return sorted(out)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file."""
+    p, fs = _jvm_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def glob_parents(spark: SparkSession, pattern: str) -> set[str]:
     """Names of the folders holding a file that matches ``pattern`` (one listing call)."""
     p, fs = _jvm_path(spark, pattern)
@@ -49,6 +70,15 @@ def file_versions(spark: SparkSession, path: str) -> tuple[tuple[str, int, int],
     return tuple(sorted((f.getPath().toString(), int(f.getLen()), int(f.getModificationTime())) for f in files))
 
 
+def children(spark: SparkSession, pattern: str) -> dict[str, set[str]]:
+    """Names of the files and folders that match ``pattern``, by the name of their folder (one listing call)."""
+    p, fs = _jvm_path(spark, pattern)
+    out: dict[str, set[str]] = {}
+    for s in fs.globStatus(p) or ():
+        out.setdefault(s.getPath().getParent().getName(), set()).add(s.getPath().getName())
+    return out
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, failing if it already exists."""
     p, fs = _jvm_path(spark, path)

@@ -13,6 +13,11 @@ snapshot. An interrupted write is never visible and the previous state stays
 readable. The optional tag after the sequence number records what produced the
 snapshot (for example the load batch), which is how a restarted pipeline knows
 which steps already completed. There is one writer per table.
+
+A table of versions may be stored so that closed versions are written once: its
+snapshots hold the current versions in ``is_closed=false`` and only the versions
+that they closed themselves in ``is_closed=true``. The state is then the current part
+of one snapshot and the closed parts up to it, back to the last one written anew.
 """
 
 from __future__ import annotations
@@ -21,11 +26,15 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimflow.sources import fs
 
 COMMIT_MARKER = "_COMMITTED"
+# Markers of snapshots of versions: all versions written anew, or closed ones added to those of earlier snapshots.
+ANEW, ADDED = "_COMMITTED_ANEW", "_COMMITTED_ADDED"
+WITHDRAWN = "_WITHDRAWN"
 _SNAPSHOT = re.compile(r"^v(\d{6,})(?:_(.+))?$")
 
 
@@ -42,18 +51,22 @@ class Snapshot:
     seq: int
     tag: str | None
     path: str
-    committed: bool
+    marker: str | None
+
+    @property
+    def committed(self) -> bool:
+        return self.marker is not None
 
 
 def snapshots(spark: SparkSession, path: str) -> list[Snapshot]:
     """All snapshot folders of a table, oldest first, committed or not."""
     out = []
     entries = fs.list_dir(spark, path)
-    done = fs.glob_parents(spark, f"{path}/*/{COMMIT_MARKER}") if entries else set()
+    done = fs.children(spark, f"{path}/*/{COMMIT_MARKER}*") if entries else {}
     for name, is_dir in entries:
         m = _SNAPSHOT.match(name)
         if is_dir and m:
-            out.append(Snapshot(int(m.group(1)), m.group(2), f"{path}/{name}", name in done))
+            out.append(Snapshot(int(m.group(1)), m.group(2), f"{path}/{name}", max(done.get(name, ()), default=None)))
     return sorted(out, key=lambda s: s.seq)
 
 
@@ -79,7 +92,28 @@ def latest_snapshot(spark: SparkSession, path: str, tag: str | None = None) -> S
 
 def read_table(spark: SparkSession, path: str, tag: str | None = None) -> DataFrame:
     """Latest complete state of a keyed table (or of the snapshot with ``tag``)."""
-    return spark.read.parquet(latest_snapshot(spark, path, tag).path)
+    return spark.read.parquet(*_state_folders(spark, path, latest_snapshot(spark, path, tag)))
+
+
+def _state_folders(spark: SparkSession, path: str, snapshot: Snapshot) -> list[str]:
+    """The folders that together hold the state of a snapshot."""
+    if snapshot.marker == COMMIT_MARKER:
+        return [snapshot.path]
+    found = fs.children(spark, f"{path}/*/is_closed=*")
+    out = [f"{snapshot.path}/is_closed=false"] if "is_closed=false" in found.get(snapshot.path.rsplit("/", 1)[1], ()) else []
+    for s in reversed([s for s in snapshots(spark, path) if s.committed and s.seq <= snapshot.seq]):
+        if "is_closed=true" in found.get(s.path.rsplit("/", 1)[1], ()):
+            out.append(f"{s.path}/is_closed=true")
+        if s.marker == ANEW:
+            break
+    return out
+
+
+def read_current_part(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current versions alone, or None if the table doesn't store them apart."""
+    snapshot = latest_snapshot(spark, path)
+    folder = f"{snapshot.path}/is_closed=false"
+    return spark.read.parquet(folder) if snapshot.marker != COMMIT_MARKER and fs.exists(spark, folder) else None
 
 
 def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -89,11 +123,9 @@ def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     permissions) raises instead of being taken for absence.
     """
     try:
-        snap = latest_snapshot(spark, path)
+        return read_table(spark, path)
     except TableNotFound:
         return None
-    df = spark.read.parquet(snap.path)
-    return df
 
 
 def write_table(df: DataFrame, path: str, tag: str | None = None) -> str:
@@ -102,13 +134,30 @@ def write_table(df: DataFrame, path: str, tag: str | None = None) -> str:
     The snapshot number is one above every existing folder, committed or not,
     so an interrupted earlier write is never reused or overwritten.
     """
-    spark = df.sparkSession
+    snap_path = _next_snapshot(df.sparkSession, path, tag)
+    df.write.mode("errorifexists").parquet(snap_path)
+    fs.touch(df.sparkSession, f"{snap_path}/{COMMIT_MARKER}")
+    return snap_path
+
+
+def _next_snapshot(spark: SparkSession, path: str, tag: str | None) -> str:
     existing = snapshots(spark, path)
     seq = (existing[-1].seq if existing else 0) + 1
-    name = f"v{seq:06d}" + (f"_{tag}" if tag else "")
-    snap_path = f"{path}/{name}"
-    df.write.mode("errorifexists").parquet(snap_path)
-    fs.touch(spark, f"{snap_path}/{COMMIT_MARKER}")
+    return f"{path}/v{seq:06d}" + (f"_{tag}" if tag else "")
+
+
+def write_versions(df: DataFrame, path: str, closed: Column, tag: str | None = None, added: bool = False) -> str:
+    """Store versions as the next state, the ``closed`` ones apart from the current ones.
+
+    With ``added``, ``df`` holds all current versions but only the newly closed
+    ones; those that earlier snapshots closed stay where they are.
+    """
+    spark = df.sparkSession
+    snap_path = _next_snapshot(spark, path, tag)
+    df.withColumn("is_closed", F.coalesce(closed, F.lit(True))).write.mode("errorifexists").partitionBy("is_closed").parquet(snap_path)
+    if not added and not fs.children(spark, f"{snap_path}/is_closed=*"):
+        return write_table(df, path, tag)  # a table without rows needs its columns stored
+    fs.touch(spark, f"{snap_path}/{ADDED if added else ANEW}")
     return snap_path
 
 
@@ -118,25 +167,35 @@ def write_table(df: DataFrame, path: str, tag: str | None = None) -> str:
 # its ``_COMMITTED`` marker makes it visible. A micro-batch replayed after a
 # failure finds its committed folder and writes nothing, or, when the earlier
 # attempt never committed, writes a fresh attempt folder; uncommitted attempts
-# are never read.
+# are never read. A part can be withdrawn, after which it is neither read nor
+# written again.
 _PART = re.compile(r"^mb(\d{9,})-[0-9a-f]+$")
 
 
-def committed_parts(spark: SparkSession, path: str) -> dict[int, str]:
+def committed_parts(spark: SparkSession, path: str, withdrawn: bool = False) -> dict[int, str]:
+    """Folders of the committed parts by micro-batch, on request also of those withdrawn later."""
     out = {}
     if not fs.exists(spark, path):
         return out
-    for name in fs.glob_parents(spark, f"{path}/*/{COMMIT_MARKER}"):
+    for name, markers in fs.children(spark, f"{path}/*/_*").items():
         m = _PART.match(name)
-        if m:
+        if m and COMMIT_MARKER in markers and (withdrawn or WITHDRAWN not in markers):
             out[int(m.group(1))] = f"{path}/{name}"
     return out
 
 
+def withdraw_part(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Take a committed part out of the table by one marker; False if it isn't in there (any more)."""
+    part = committed_parts(spark, path).get(batch_id)
+    if part:
+        fs.touch(spark, f"{part}/{WITHDRAWN}")
+    return part is not None
+
+
 def append_part(df: DataFrame, path: str, batch_id: int) -> bool:
     """Commit ``df`` as micro-batch ``batch_id`` of an append-only table; False if it was already committed."""
     spark = df.sparkSession
-    if batch_id in committed_parts(spark, path):
+    if batch_id in committed_parts(spark, path, withdrawn=True):
         return False
     part = f"{path}/mb{batch_id:09d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(part)

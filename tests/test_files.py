@@ -57,3 +57,13 @@ def test_csv_files_are_read_by_their_own_headers(spark):
     _write_text(spark, f"{root}/b", "company_name,broker_id\nZed,B2")
     got = read_csv(spark, root).select("broker_id", "broker_name", "company_name").collect()
     assert sorted(map(tuple, got)) == [("B1", "Ann", None), ("B2", None, "Zed")]
+
+
+def test_quoted_empty_fields_are_told_from_absent_ones(spark):
+    rows = [("B1", "", None), ("B2", None, ""), ("B3", ' a "b",\r\nc\t', "é")]
+    root = fs.new_run_dir(spark, "empty_fields")
+    spark.createDataFrame(rows, "broker_id string, broker_name string, company_name string").coalesce(1).write.options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(root)
+    assert sorted(map(tuple, read_csv(spark, root).collect())) == rows
+    with pytest.raises(ValueError, match="no column price"):
+        read_csv(spark, root, required=["Broker_ID", "price"])
