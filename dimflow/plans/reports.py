@@ -14,8 +14,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimflow.functions.columns import OPEN_END, ascending_nulls_last, day_month_year, digits_to_long, five_percent_floor, money_amount
+from dimflow.functions.columns import ascending_nulls_last, day_month_year, digits_to_long, five_percent_floor, money_amount
 from dimflow.operators.curate import dedup, rename, require_keys
+from dimflow.operators.invariants import dimension_violations
 from dimflow.operators.joins import lookup_join
 from dimflow.operators.scd2 import change_flags, current_rows, match_current
 from dimflow.plans import property_sales as ps
@@ -236,49 +237,9 @@ def change_counts_per_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def invariant_violations(dim: DataFrame, label: str, natural_key: str, surrogate_key: str) -> DataFrame:
-    """Broken SCD2 invariants of one dimension, one row per violation."""
-    nk, sk = F.col(natural_key), F.col(surrogate_key)
-    dup = dim.groupBy(sk.alias("surrogate_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
-        F.lit("duplicate_key").alias("violation"), F.lit(None).cast("string").alias("natural_id"), "surrogate_key"
-    )
-    cur = dim.groupBy(nk.alias("natural_id")).agg(F.count(F.when(F.col("is_current") == "Y", 1)).alias("_c")).where(
-        "_c <> 1"
-    ).select(F.lit("current_count").alias("violation"), "natural_id", F.lit(None).cast("bigint").alias("surrogate_key"))
-    w = Window.partitionBy(natural_key).orderBy("start_date", surrogate_key)
-    open_end = F.lit(OPEN_END).cast("date")
-    nxt = F.lead("start_date").over(w)
-    steps = dim.select(nk.alias("natural_id"), "end_date", nxt.alias("_next"))
-    broken = ~F.col("end_date").eqNullSafe(F.coalesce("_next", open_end)) | (F.col("end_date") == open_end) & F.col("_next").isNotNull()
-    chain = steps.where(broken).select("natural_id").distinct().select(
-        F.lit("chain").alias("violation"), "natural_id", F.lit(None).cast("bigint").alias("surrogate_key")
-    )
-    expected = F.when(F.col("end_date").eqNullSafe(open_end), F.lit("Y")).otherwise(F.lit("N"))
-    flag = dim.where(~F.col("is_current").eqNullSafe(expected)).select(F.lit("bad_flag").alias("violation"), nk.alias("natural_id"), sk.cast("bigint").alias("surrogate_key"))
-    out = dup.unionByName(cur).unionByName(chain).unionByName(flag)
-    return out.select(F.lit(label).alias("dimension"), "violation", "natural_id", F.col("surrogate_key").cast("bigint"))
-
-
-class InvariantViolation(Exception):
-    pass
-
-
-def dimension_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    dims = [("broker", "broker_id", "broker_key"), ("property", "property_id", "property_key")]
-    out = None
-    for label, nk, sk in dims:
-        v = invariant_violations(dimension_after(spark, source_dir, label, 6), label, nk, sk)
-        out = v if out is None else out.unionByName(v)
-    return out
-
-
 def dim_invariant_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every broken invariant of both stored dimensions; raises when there is any, so the result is empty."""
-    v = dimension_violations(spark, source_dir)
-    found = v.limit(20).collect()
-    if found:
-        raise InvariantViolation(f"dimension invariants broken, for example: {found}")
-    return v
+    """Every broken invariant of both stored dimensions; none if all is well."""
+    return dimension_violations(*dimensions_after(spark, source_dir, 6))
 
 
 def listing_to_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""The batch warehouse run: curated tables, both dimensions and the write-once sales fact, batch by batch.
+"""The batch warehouse run: curated tables, both dimensions and the sales fact, batch by batch.
 
 Layout under the output root::
 
     curated/broker_master  curated/property_master  curated/property_transactions
     dimensions/dim_broker  dimensions/dim_property
-    facts/fact_property_sales
+    facts/fact_property_sales  stored once, or
+    facts/maintained_sales     upserted with each batch
+    quarantine  violations     what was left out of landing files, and broken rules of the dimensions
     _steps/                one empty marker per completed step, e.g. ``b003.dim_broker``
 
 Every table is a versioned table (see :mod:`dimflow.sources.tables`), so a stop
@@ -13,7 +15,9 @@ written only after its table is committed; a restart skips the steps that
 have markers and resumes with the first one that has none, so no batch is
 applied twice. Rerunning completed batches changes nothing. Within a batch the
 broker chain, the property chain and the sales curation are independent and
-run as concurrent jobs; the fact load waits for all three.
+run as concurrent jobs; the fact load waits for all three. A feed that a batch
+brings no rows of keeps its tables as they are. After the last batch both
+dimensions are checked; broken rules are stored, and then fail the run.
 """
 
 from __future__ import annotations
@@ -28,17 +32,23 @@ from pyspark.sql import functions as F
 
 from dimflow.operators.curate import curate
 from dimflow.operators.facts import build_sales_fact
+from dimflow.operators.invariants import InvariantViolation, dimension_violations
+from dimflow.operators.scd2 import Scd2Spec
 from dimflow.plans import property_sales as ps
 from dimflow.plans.concurrency import run_concurrently
 from dimflow.plans.history import apply_batch, batch_tag
-from dimflow.plans.landing_jobs import landing_feeds
+from dimflow.plans.landing_jobs import FEED_TABLES, landing_feeds, quarantined
 from dimflow.sources import fs
 from dimflow.sources.files import read_csv, read_json_array
-from dimflow.sources.tables import read_table, read_table_if_exists, write_table
+from dimflow.sources.tables import append_part, committed_tags, read_table, read_table_if_exists, write_table
 
 STEPS = ("curate_brokers", "curate_properties", "curate_transactions", "dim_broker", "dim_property", "fact")
 # Steps of one batch that depend only on their own chain; the chains run concurrently, the fact after them.
-BRANCHES = (("curate_brokers", "dim_broker"), ("curate_properties", "dim_property"), ("curate_transactions",))
+BRANCHES = {
+    ps.BROKER_FEED: ("curate_brokers", "dim_broker"),
+    ps.LISTING_FEED: ("curate_properties", "dim_property"),
+    ps.TRANSACTION_FEED: ("curate_transactions",),
+}
 
 
 @dataclass(frozen=True)
@@ -69,6 +79,18 @@ class WarehouseLayout:
     def fact(self) -> str:
         return f"{self.root}/facts/fact_property_sales"
 
+    @property
+    def maintained_fact(self) -> str:
+        return f"{self.root}/facts/maintained_sales"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
+    @property
+    def violations(self) -> str:
+        return f"{self.root}/violations"
+
     def step_marker(self, batch: int, step: str) -> str:
         return f"{self.root}/_steps/b{batch:03d}.{step}"
 
@@ -112,11 +134,31 @@ def run_step(
                 read_table(spark, layout.dim_broker),
             )
             write_table(fact, layout.fact, tag)
+    elif step == "maintained_fact":
+        # a dimension that no batch has brought yet has no rows
+        dims = [read_table_if_exists(spark, path) or empty_dimension(spark, spec)
+                for path, spec in ((layout.dim_property, ps.DIM_PROPERTY), (layout.dim_broker, ps.DIM_BROKER))]
+        append_part(build_sales_fact(read_table(spark, layout.curated_transactions, tag), *dims), layout.maintained_fact, batch)
     else:
         raise ValueError(f"unknown warehouse step {step!r}")
     fs.touch(spark, layout.step_marker(batch, step))
 
 
+def empty_dimension(spark: SparkSession, spec: Scd2Spec) -> DataFrame:
+    types = {spec.surrogate_key: "bigint", "start_date": "date", "end_date": "date"}
+    return spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'string')}" for c in spec.columns))
+
+
+def check_dimensions(spark: SparkSession, layout: WarehouseLayout, tag: str) -> None:
+    """Store the list of broken rules of both dimensions, and fail if there are any."""
+    dims = [read_table_if_exists(spark, path) for path in (layout.dim_property, layout.dim_broker)]
+    if None in dims or tag in committed_tags(spark, layout.violations):
+        return
+    write_table(dimension_violations(*dims), layout.violations, tag)
+    if found := read_table(spark, layout.violations).limit(5).collect():
+        raise InvariantViolation(f"{layout.violations} lists broken rules, for example {found}")
+
+
 def run_warehouse(
     spark: SparkSession,
     feeds: Mapping[str, DataFrame],
@@ -124,6 +166,7 @@ def run_warehouse(
     batches: Iterable[int] | None = None,
     clock: Callable[[int], datetime] = ps.load_clock,
     as_of: Callable[[int], date] = ps.load_day,
+    maintain: bool = False,
 ) -> WarehouseLayout:
     """Take every batch from raw feed rows to curated tables, dimensions and the fact, in order.
 
@@ -131,15 +174,23 @@ def run_warehouse(
     ``transaction_feed``) to DataFrames of raw rows with a ``batch_no``;
     ``root`` is the output location and ``clock``/``as_of`` give each batch's
     load time and as-of date. ``batches`` defaults to all that the feeds hold.
-    Safe to call again after a stop, or with more batches.
+    With ``maintain``, every batch's sales are upserted into the fact; otherwise the
+    first batch's sales are stored once. Safe to call again after a stop, or with
+    more batches.
     """
     layout = WarehouseLayout(root.rstrip("/"))
-    for b in ps.feed_batches(*feeds.values()) if batches is None else batches:
+    held = {feed: set(ps.feed_batches(rows)) for feed, rows in feeds.items()}
+    done = None
+    for b in sorted(set().union(*held.values())) if batches is None else batches:
         run_concurrently([
             lambda chain=chain: [run_step(spark, feeds, layout, b, step, clock, as_of) for step in chain]
-            for chain in BRANCHES
+            for feed, chain in BRANCHES.items() if b in held.get(feed, ())
         ])
-        run_step(spark, feeds, layout, b, "fact", clock, as_of)
+        if b in held.get(ps.TRANSACTION_FEED, ()):
+            run_step(spark, feeds, layout, b, "maintained_fact" if maintain else "fact", clock, as_of)
+        done = b
+    if done is not None:
+        check_dimensions(spark, layout, batch_tag(done))
     return layout
 
 
@@ -148,24 +199,50 @@ def feed_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     return {name: ps.read_feed(spark, input_dir, name) for name in (ps.BROKER_FEED, ps.LISTING_FEED, ps.TRANSACTION_FEED)}
 
 
+def batch_folders(spark: SparkSession, input_dir: str, feed: str) -> dict[int, str]:
+    """The folders ``<feed>/<batch number>`` (or ``<feed>/<name>=<batch number>``) of a feed by batch; none if it has no files."""
+    return {int(name.split("=")[-1]): f"{input_dir}/{feed}/{name}" for name, _ in sorted(fs.list_dir(spark, f"{input_dir}/{feed}"))}
+
+
 def delivered_feeds(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     """The three feeds as delivered: CSV files of brokers and transactions, and JSON arrays of listings.
 
-    Files lie in ``<feed>/<batch number>/``. A broken file fails the batch that
-    reads it, and the tables stay as they were.
+    A broken file fails the batch that reads it, as does one without its feed's
+    key column, and the tables stay as they were.
     """
     listing = ", ".join(f"{f} string" for f in ps.LISTING_FIELDS)
     found = {}
-    for name in (ps.BROKER_FEED, ps.LISTING_FEED, ps.TRANSACTION_FEED):
-        parts = []
-        for folder, _ in sorted(fs.list_dir(spark, f"{input_dir}/{name}")):
-            path = f"{input_dir}/{name}/{folder}"
-            rows = read_json_array(spark, path, listing) if name == ps.LISTING_FEED else read_csv(spark, path)
-            parts.append(rows.withColumn("batch_no", F.lit(int(folder))))
-        found[name] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    for name, key in ps.FEED_KEYS.items():
+        parts = [
+            (read_json_array(spark, path, listing) if name == ps.LISTING_FEED else read_csv(spark, path, [key])).withColumn("batch_no", F.lit(batch))
+            for batch, path in batch_folders(spark, input_dir, name).items()
+        ]
+        if parts:
+            found[name] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return found
 
 
+def delivered_bodies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every file of a delivery folder as a landing row, whose ``file_id`` is its path."""
+    parts = []
+    for feed, table in FEED_TABLES.items():
+        for batch, path in batch_folders(spark, input_dir, table).items():
+            files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+            parts.append(files.select(F.col("_metadata.file_path").alias("file_id"), F.lit(feed).alias("feed"),
+                                      F.lit(batch).alias("batch_no"), F.col("value").alias("body")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_warehouse_from_landing(spark: SparkSession, files: DataFrame, root: str, **options) -> WarehouseLayout:
+    """Run the warehouse on all that is sound in some landing files; what isn't is listed in its ``quarantine``.
+
+    ``options`` are those of :func:`run_warehouse`.
+    """
+    layout = WarehouseLayout(root.rstrip("/"))
+    write_table(quarantined(files), layout.quarantine)
+    return run_warehouse(spark, landing_feeds(files), root, **options)
+
+
 def run_warehouse_from_folder(
     spark: SparkSession,
     input_dir: str,
@@ -186,5 +263,6 @@ def warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def landing_warehouse_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored fact after running every batch of the parsed landing drop through the warehouse."""
-    layout = run_warehouse(spark, landing_feeds(spark, source_dir), fs.new_run_dir(spark, "landing_warehouse"))
+    files = ps.read_feed(spark, source_dir, ps.LANDING_FILES)
+    layout = run_warehouse_from_landing(spark, files, fs.new_run_dir(spark, "landing_warehouse"))
     return read_table(spark, layout.fact)

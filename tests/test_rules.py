@@ -12,8 +12,8 @@ from dimflow.operators.curate import CurationSpec, curate, dedup, rename, requir
 from dimflow.operators.joins import lookup_join
 from dimflow.operators.keys import assign_keys, high_water_mark, max_key_value
 from dimflow.operators.merge import restrict_to_keys, upsert
+from dimflow.operators.invariants import invariant_violations
 from dimflow.operators.scd2 import Scd2Spec, scd2_apply, scd2_changes
-from dimflow.plans.reports import invariant_violations
 from dimflow.sources import fs
 from dimflow.sources.tables import (
     NotAKeyedTable,
