@@ -6,6 +6,7 @@ Layout under the output root::
     dimensions/dim_broker  dimensions/dim_property
     facts/fact_property_sales  stored once, or
     facts/maintained_sales     upserted with each batch
+    landing                    the files of a delivery folder
     quarantine  violations     what was left out of landing files, and broken rules of the dimensions
     _steps/                one empty marker per completed step, e.g. ``b003.dim_broker``
 
@@ -83,6 +84,10 @@ class WarehouseLayout:
     def maintained_fact(self) -> str:
         return f"{self.root}/facts/maintained_sales"
 
+    @property
+    def landing(self) -> str:
+        return f"{self.root}/landing"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -201,7 +206,8 @@ def feed_tables(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
 
 def batch_folders(spark: SparkSession, input_dir: str, feed: str) -> dict[int, str]:
     """The folders ``<feed>/<batch number>`` (or ``<feed>/<name>=<batch number>``) of a feed by batch; none if it has no files."""
-    return {int(name.split("=")[-1]): f"{input_dir}/{feed}/{name}" for name, _ in sorted(fs.list_dir(spark, f"{input_dir}/{feed}"))}
+    folders = sorted(name for name, is_dir in fs.list_dir(spark, f"{input_dir}/{feed}") if is_dir)
+    return {int(name.split("=")[-1]): f"{input_dir}/{feed}/{name}" for name in folders if not name.startswith(("_", "."))}
 
 
 def delivered_feeds(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
@@ -224,13 +230,11 @@ def delivered_feeds(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]
 
 def delivered_bodies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every file of a delivery folder as a landing row, whose ``file_id`` is its path."""
-    parts = []
-    for feed, table in FEED_TABLES.items():
-        for batch, path in batch_folders(spark, input_dir, table).items():
-            files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-            parts.append(files.select(F.col("_metadata.file_path").alias("file_id"), F.lit(feed).alias("feed"),
-                                      F.lit(batch).alias("batch_no"), F.col("value").alias("body")))
-    return reduce(DataFrame.unionByName, parts)
+    files = spark.read.text(input_dir, wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    table, batch = (F.regexp_extract(path, rf"/({'|'.join(FEED_TABLES.values())})/(?:[^/=]*=)?([0-9]+)/", i) for i in (1, 2))
+    feed = F.coalesce(*[F.when(table == name, feed) for feed, name in FEED_TABLES.items()])
+    return files.select(path.alias("file_id"), feed.alias("feed"), batch.cast("int").alias("batch_no"), F.col("value").alias("body"))
 
 
 def run_warehouse_from_landing(spark: SparkSession, files: DataFrame, root: str, **options) -> WarehouseLayout:
@@ -239,10 +243,23 @@ def run_warehouse_from_landing(spark: SparkSession, files: DataFrame, root: str,
     ``options`` are those of :func:`run_warehouse`.
     """
     layout = WarehouseLayout(root.rstrip("/"))
-    write_table(quarantined(files), layout.quarantine)
+    if read_table_if_exists(spark, layout.quarantine) is None:
+        write_table(quarantined(files), layout.quarantine)
     return run_warehouse(spark, landing_feeds(files), root, **options)
 
 
+def run_warehouse_from_deliveries(spark: SparkSession, input_dir: str, root: str, **options) -> WarehouseLayout:
+    """Run the warehouse on the sound files of a delivery folder, in folders ``<feed>/<batch number>``.
+
+    The many small files are gathered in one table first, from which each batch
+    reads its own. ``options`` are those of :func:`run_warehouse`.
+    """
+    layout = WarehouseLayout(root.rstrip("/"))
+    if read_table_if_exists(spark, layout.landing) is None:
+        write_table(delivered_bodies(spark, input_dir), layout.landing)
+    return run_warehouse_from_landing(spark, read_table(spark, layout.landing), root, **options)
+
+
 def run_warehouse_from_folder(
     spark: SparkSession,
     input_dir: str,

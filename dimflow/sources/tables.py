@@ -192,13 +192,17 @@ def withdraw_part(spark: SparkSession, path: str, batch_id: int) -> bool:
     return part is not None
 
 
-def append_part(df: DataFrame, path: str, batch_id: int) -> bool:
-    """Commit ``df`` as micro-batch ``batch_id`` of an append-only table; False if it was already committed."""
+def append_part(df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> bool:
+    """Commit ``df`` as micro-batch ``batch_id`` of an append-only table; False if it was already committed.
+
+    ``partition_by`` names a column whose values get folders of their own within the part.
+    """
     spark = df.sparkSession
     if batch_id in committed_parts(spark, path, withdrawn=True):
         return False
     part = f"{path}/mb{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(part)
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(part)
     fs.touch(spark, f"{part}/{COMMIT_MARKER}")
     return True
 
