@@ -19,7 +19,7 @@ from dimflow.operators.scd2 import Scd2Spec
 from dimflow.plans import property_sales as ps
 from dimflow.plans.deliveries import curated_deliveries
 from dimflow.plans.history import batch_tag, build_history, dimension_after
-from dimflow.plans.sales_jobs import batch_clock, maintain_fact, read_fact
+from dimflow.plans.sales_jobs import batch_clock, incremental_fact_sql, maintain_fact, read_fact
 from dimflow.sources import fs
 from dimflow.sources.tables import committed_tags, read_table, withdraw_part, write_table, write_versions
 
@@ -128,3 +128,7 @@ def history_with_merged_spellings(spark: SparkSession, source_dir: str) -> DataF
     write_table(dimension_after(spark, source_dir, "property"), path)
     feed = ps.read_feed(spark, source_dir, ps.LISTING_FEED)
     return read_table(spark, merge_spellings(spark, path, feed, ps.feed_batches(feed)))
+
+
+# Reference SQL (DuckDB): the fact without the sales of batch 4.
+FACT_WITHOUT_BATCH_SQL = incremental_fact_sql([1, 2, 3, 5, 6])

@@ -11,7 +11,13 @@ from dimflow.functions.columns import ascending_nulls_last
 from dimflow.operators.curate import CurationSpec, dedup, rename, require_keys, select_spec_columns, trim_columns
 from dimflow.operators.scd2 import current_rows
 from dimflow.plans import property_sales as ps
-from dimflow.plans.history import dimensions_after
+from dimflow.plans.history import (
+    CURATED_BROKERS_ALL_BATCHES_SQL,
+    CURATED_PROPERTIES_ALL_BATCHES_SQL,
+    broker_history_cte,
+    dimensions_after,
+    property_history_cte,
+)
 from dimflow.plans.landing_jobs import landing_files
 from dimflow.plans.sales_jobs import batch_clock
 from dimflow.sources.landing import parse_csv_files
@@ -111,3 +117,42 @@ def holder_spans(properties: DataFrame, brokers: DataFrame) -> DataFrame:
 def property_company_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which broker and which company held each property from when to when."""
     return holder_spans(*dimensions_after(spark, source_dir, 6))
+
+
+# Reference SQL (DuckDB).
+SALE_RECORD_FATES_SQL = (
+    "WITH r AS (SELECT file_id, line_no, any_value(batch_no) AS b, any_value(Transaction_ID) AS id, any_value(Property_ID) AS p, "
+    "any_value(SalePrice) AS s, any_value(SaleDate) AS d, any_value(TaxAmount) AS t, count(*) AS copies FROM transaction_feed GROUP BY file_id, line_no), "
+    "w AS (SELECT * FROM r WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY b, id ORDER BY p ASC NULLS LAST, s ASC NULLS LAST, "
+    "d ASC NULLS LAST, t ASC NULLS LAST, file_id, line_no) = 1), "
+    "k AS (SELECT * FROM w WHERE b = (SELECT max(b) FROM w x WHERE x.id = w.id)) "
+    "SELECT r.file_id, r.line_no, r.b AS batch_no, r.id AS transaction_id, r.copies, CASE WHEN r.id IS NULL THEN 'no_key' "
+    "WHEN w.id IS NULL THEN 'duplicate' WHEN r.b < k.b THEN 'superseded' ELSE 'kept' END AS fate, k.file_id AS kept_file_id, k.line_no AS kept_line_no "
+    "FROM r LEFT JOIN w ON r.file_id = w.file_id AND r.line_no = w.line_no LEFT JOIN k ON r.id = k.id"
+)
+
+
+def _stale_sql(dimension: str, key: str, column: str, history: str, deliveries: str) -> str:
+    return (
+        f"SELECT '{dimension}' AS dimension, h.{key} AS natural_id, '{column}' AS column_name, h.{column} AS stored_value, "
+        f"n.{column} AS delivered_value, n.b AS batch_no FROM {history} h JOIN (SELECT * FROM ({deliveries}) "
+        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY b DESC) = 1) n ON h.{key} = n.{key} "
+        f"WHERE h.is_current = 'Y' AND h.{column} IS DISTINCT FROM n.{column}"
+    )
+
+
+STALE_DIMENSION_VALUES_SQL = f"WITH RECURSIVE {broker_history_cte('br')}, {property_history_cte('p')} " + " UNION ALL ".join(
+    [_stale_sql("broker", "broker_id", c, "br", CURATED_BROKERS_ALL_BATCHES_SQL) for c in ps.DIM_BROKER.tracked]
+    + [_stale_sql("property", "property_id", c, "p", CURATED_PROPERTIES_ALL_BATCHES_SQL) for c in ps.DIM_PROPERTY.tracked + ps.DIM_PROPERTY.carried]
+)
+
+# Versions only start on load days, so the holders on these days tell all spans.
+PROPERTY_COMPANY_TIMELINE_SQL = (
+    f"WITH RECURSIVE {broker_history_cte('br')}, {property_history_cte('p')}, "
+    "held AS (SELECT p.property_id, p.broker_id, br.company_name, d FROM (SELECT make_date(2024, m::INTEGER, 1) AS d FROM range(1, 7) r(m)) days "
+    "JOIN p ON p.start_date <= d AND d < p.end_date LEFT JOIN br ON br.broker_id = p.broker_id AND br.start_date <= d AND d < br.end_date), "
+    "marked AS (SELECT *, lag(d) OVER w IS NULL OR lag(broker_id) OVER w IS DISTINCT FROM broker_id "
+    "OR lag(company_name) OVER w IS DISTINCT FROM company_name AS opens FROM held WINDOW w AS (PARTITION BY property_id ORDER BY d)) "
+    "SELECT property_id, broker_id, company_name, d AS from_date, "
+    "coalesce(lead(d) OVER (PARTITION BY property_id ORDER BY d), DATE '9999-12-31') AS to_date FROM marked WHERE opens"
+)

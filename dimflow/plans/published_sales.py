@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dimflow.plans import property_sales as ps
 from dimflow.plans.deliveries import curated_deliveries
-from dimflow.plans.sales_jobs import typed_transactions_of
+from dimflow.plans.sales_jobs import CURATED_TRANSACTIONS_ALL_BATCHES_SQL, typed_sales_sql, typed_transactions_of
 from dimflow.sources import fs
 from dimflow.sources.tables import append_part, committed_parts
 
@@ -89,3 +89,24 @@ def publish_all(spark: SparkSession, source_dir: str, root: str) -> str:
 def sales_refresh_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each batch altered each month of the published sales."""
     return refresh_log(spark, publish_all(spark, source_dir, fs.new_run_dir(spark, "published_sales")))
+
+
+# Reference SQL (DuckDB): the typed sales after every batch, each state compared with the one before.
+SALES_REFRESH_LOG_SQL = (
+    f"WITH c AS ({CURATED_TRANSACTIONS_ALL_BATCHES_SQL}), "
+    "s AS (SELECT k, c.* FROM range(1, 7) r(k), c WHERE c.b <= k "
+    "QUALIFY row_number() OVER (PARTITION BY k, transaction_id ORDER BY c.b DESC) = 1), "
+    f"t AS (SELECT *, date_trunc('month', sale_day)::DATE AS m FROM ({typed_sales_sql('s', 'k,')})), "
+    "both_states AS (SELECT coalesce(n.k, o.k + 1) AS k, n.transaction_id AS ni, o.transaction_id AS oi, n.m AS nm, o.m AS om, "
+    "n.transaction_id IS NOT NULL AND o.transaction_id IS NOT NULL AND (n.property_id IS DISTINCT FROM o.property_id "
+    "OR n.sale_price_value IS DISTINCT FROM o.sale_price_value OR n.tax_value IS DISTINCT FROM o.tax_value "
+    "OR n.sale_day IS DISTINCT FROM o.sale_day) AS differs "
+    "FROM t n FULL JOIN (SELECT * FROM t WHERE k < 6) o ON n.transaction_id = o.transaction_id AND n.k = o.k + 1), "
+    "effects AS (SELECT k, nm AS m, 1 AS added, 0 AS removed, 0 AS changed FROM both_states WHERE oi IS NULL OR nm IS DISTINCT FROM om "
+    "UNION ALL SELECT k, om, 0, 1, 0 FROM both_states WHERE oi IS NOT NULL AND nm IS DISTINCT FROM om "
+    "UNION ALL SELECT k, nm, 0, 0, 1 FROM both_states WHERE differs AND nm IS NOT DISTINCT FROM om), "
+    "sizes AS (SELECT k, m, count(*) AS n FROM t GROUP BY k, m) "
+    "SELECT e.k::INTEGER AS batch_no, e.m AS sale_month, sum(added)::BIGINT AS added, sum(removed)::BIGINT AS removed, "
+    "sum(changed)::BIGINT AS changed, coalesce(any_value(z.n), 0) AS sales "
+    "FROM effects e LEFT JOIN sizes z ON e.k = z.k AND e.m IS NOT DISTINCT FROM z.m GROUP BY e.k, e.m"
+)

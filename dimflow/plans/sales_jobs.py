@@ -207,13 +207,18 @@ def digits_sql(col: str) -> str:
     )
 
 
-TYPED_TRANSACTIONS_SQL = (
-    "WITH s AS (" + SALES_LATEST_SQL + "), t AS (SELECT transaction_id, property_id, "
-    + digits_sql("sale_price") + " AS sale_price_value, "
-    "CASE WHEN regexp_full_match(tax_amount, '[0-9]{1,18}(\\.[0-9]{1,2})?') THEN tax_amount::DECIMAL(20,2) END "
-    "AS tax_value, " + strict_dmy_sql("sale_date", "/") + " AS sale_day FROM s) "
-    "SELECT *, tax_value = ((sale_price_value::HUGEINT * 5) // 100)::DECIMAL(20,2) AS tax_is_5pct FROM t"
-)
+def typed_sales_sql(source: str, also: str = "") -> str:
+    """Typed view of the sales of ``source``, behind further columns of it."""
+    return (
+        f"SELECT *, tax_value = ((sale_price_value::HUGEINT * 5) // 100)::DECIMAL(20,2) AS tax_is_5pct FROM (SELECT {also} "
+        f"transaction_id, property_id, {digits_sql('sale_price')} AS sale_price_value, "
+        "CASE WHEN regexp_full_match(tax_amount, '[0-9]{1,18}(\\.[0-9]{1,2})?') THEN tax_amount::DECIMAL(20,2) END "
+        f"AS tax_value, {strict_dmy_sql('sale_date', '/')} AS sale_day FROM {source})"
+    )
+
+
+TYPED_TRANSACTIONS_SQL = typed_sales_sql(f"({SALES_LATEST_SQL})")
+
 
 def typed_listings_sql(source: str) -> str:
     """Typed view of the rows of ``source`` (a table or CTE of property versions)."""
@@ -264,13 +269,14 @@ POINT_IN_TIME_SALES_SQL = (
 )
 
 
-def _incremental_fact_sql() -> str:
+def incremental_fact_sql(batches=range(1, 7)) -> str:
+    """The maintained fact after the sales of some batches."""
     ctes = []
     for b in range(1, 7):
         ctes.append(property_history_cte(f"p{b}", last=b))
         ctes.append(broker_history_cte(f"br{b}", last=b))
     parts = []
-    for b in range(1, 7):
+    for b in batches:
         parts.append(
             f"SELECT {b} AS b, t.transaction_id, p.property_id, br.broker_id, t.sale_date, t.sale_price, t.tax_amount, "
             f"make_timestamp(2024, {b}, 1, 0, 0, 0) AS updated_date "
@@ -285,4 +291,4 @@ def _incremental_fact_sql() -> str:
     )
 
 
-INCREMENTAL_FACT_SQL = _incremental_fact_sql()
+INCREMENTAL_FACT_SQL = incremental_fact_sql()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.columns import spaces_trimmed
 from dimflow.operators.curate import dedup
 from dimflow.operators.keys import assign_keys
-from dimflow.plans.sales_jobs import typed_listings, typed_transactions
+from dimflow.plans.sales_jobs import TYPED_LISTINGS_SQL, TYPED_TRANSACTIONS_SQL, typed_listings, typed_transactions
 
 BASE_MONTH = date(2023, 1, 1)
 
@@ -116,3 +116,15 @@ def valued_listings(listings: DataFrame, sales: DataFrame) -> DataFrame:
 def listing_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every current listing beside the last sale prices of comparable properties."""
     return valued_listings(typed_listings(spark, source_dir), typed_transactions(spark, source_dir))
+
+
+# Reference SQL (DuckDB): each listing joined with all others of its kind.
+LISTING_VALUATION_SQL = (
+    f"WITH l AS (SELECT *, lower(trim(city, ' ')) AS c, lower(trim(property_type, ' ')) AS t FROM ({TYPED_LISTINGS_SQL})), "
+    f"s AS (SELECT * FROM ({TYPED_TRANSACTIONS_SQL}) WHERE sale_day IS NOT NULL AND sale_price_value IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY sale_day DESC, transaction_id DESC) = 1), "
+    "k AS (SELECT l.*, s.sale_price_value AS sold_for FROM l JOIN s ON l.property_id = s.property_id), "
+    "m AS (SELECT l.property_id, l.price_value, count(k.property_id) AS comparables, median(k.sold_for)::DOUBLE AS median_price FROM l LEFT JOIN k "
+    "ON l.c = k.c AND l.t = k.t AND l.bedrooms_value = k.bedrooms_value AND l.property_id <> k.property_id GROUP BY l.property_id, l.price_value) "
+    "SELECT *, CASE WHEN median_price <> 0 THEN price_value / median_price END AS price_ratio FROM m"
+)
