@@ -285,7 +285,7 @@ def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", t
     vocabulary = stored(asked.drop(BLOCK).groupBy("shard").applyInArrow(merge, f"{row}, tokens long, known long"), "vocabulary")
     tokens, known = (x or 0 for x in vocabulary.agg(F.sum("tokens"), F.sum("known")).first())
     vocabulary = vocabulary.drop("tokens", "known")
-    counted = stored(vocabulary.mapInArrow(strings, "shard int, key long, n long"), "strings")
+    counted = vocabulary.mapInArrow(strings, "shard int, key long, n long")  # cheaper made twice than stored
     scored = counted.select("shard", "key").join(_key_scores(counted), "key")
     scored = vocabulary.groupBy("shard").cogroup(scored.groupBy("shard")).applyInArrow(unit_scores, f"{row}, scores binary")
     replied = asked.select(BLOCK, "shard", "units").groupBy("shard").cogroup(scored.groupBy("shard"))
