@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,9 +24,8 @@ class WordTokenizer:
         self.most = most
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        #: Texts with added tokens, or with control characters that only Python takes for white space.
-        self.unusual = re.compile("|".join([*added, "[\x1c-\x1f]"]))
+        #: Added tokens, and control characters that only Python takes for white space.
+        self.unusual = [*(t.content for t in self.tokenizer.get_added_tokens_decoder().values()), *"\x1c\x1d\x1e\x1f"]
 
     def _word(self, word: str) -> bytes:
         t, ids = self.tokenizer, b""
@@ -39,20 +37,23 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as unsigned 32-bit integers."""
-        if self.unusual.search(text):
+        if any(mark in text for mark in self.unusual):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         known = self.words
         if len(known) > self.most:
-            known.clear()
-            self.parts.clear()
+            self.forget_words()
         split = text.split()
         try:
-            return b"".join([known[w] for w in split])
+            return b"".join(map(known.__getitem__, split))
         except KeyError:
             for w in split:
                 if w not in known:
                     known[w] = self._word(w)
-            return b"".join([known[w] for w in split])
+            return b"".join(map(known.__getitem__, split))
+
+    def forget_words(self) -> None:
+        self.words.clear()
+        self.parts.clear()
 
 
 @lru_cache(maxsize=1)
@@ -61,7 +62,7 @@ def _tokenizer(path: str, most: int) -> WordTokenizer:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str | None = None, length: int = 2048, end_id: int = 0, doc_id: str = "doc_id", text: str = "text", known_words: int = 800_000
+    docs: DataFrame, tokenizer: str | None = None, length: int = 2048, end_id: int = 0, doc_id: str = "doc_id", text: str = "text", known_words: int = 800_000, forget: bool = False
 ) -> DataFrame:
     """The token ids of each text and ``end_id`` after them, in pieces of ``length`` tokens (the last may be shorter).
 
@@ -71,18 +72,19 @@ def token_pieces(
     Every row is a document of its own. ``tokenizer`` is a JSON file of the
     tokenizers library, by default word_bpe_49k.json in the folder that
     TOKENIZER_DIR names; white space must separate its tokens. Each Python worker
-    keeps the ids of up to ``known_words`` words, at some 300 bytes each.
+    keeps the ids of up to ``known_words`` words, at some 300 bytes each; with
+    ``forget`` only until its partition ends, which leaves room for other stages.
     """
     end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), known_words).encode
+        words = _tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), known_words)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
                 rows, piece, ids = [], [], []
                 for row, t in enumerate(part.column(1).to_pylist()):
-                    of_text = encode(t or "") + end
+                    of_text = words.encode(t or "") + end
                     for k, start in enumerate(range(0, len(of_text), 4 * length)):
                         rows.append(row)
                         piece.append(k)
@@ -90,6 +92,8 @@ def token_pieces(
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()), pa.array([k * length for k in piece], pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["id", "piece", "start", "length", "ids"])
+        if forget:
+            words.forget_words()
 
     docs = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
