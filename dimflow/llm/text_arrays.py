@@ -36,13 +36,17 @@ _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _powers(n: int) -> list[np.ndarray]:
-    """The first n powers of the hash's base, and of its inverse modulo 2**64."""
-    if len(_POWERS[0]) < n:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(max(n, 3 << 19), base, np.uint64)
-            steps[0] = 1
-            _POWERS[k] = np.cumprod(steps)
-    return _POWERS
+    """The first n powers of the hash's base, and of its inverse modulo 2**64; those for very long texts aren't kept."""
+    if len(_POWERS[0]) >= n:
+        return _POWERS
+    powers = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        steps = np.full(max(n, 3 << 19), base, np.uint64)
+        steps[0] = 1
+        powers.append(np.cumprod(steps))
+    if n <= 3 << 19:
+        _POWERS[:] = powers
+    return powers
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
