@@ -70,7 +70,8 @@ def publish_batch(spark: SparkSession, root: str, batch: int, incoming: DataFram
 
     kept = before.where(months).join(incoming.select("transaction_id"), "transaction_id", "left_anti")
     state = kept.select(incoming.columns).unionByName(incoming.where(months))
-    append_part(state, f"{root}/sales", batch, partition_by="sale_month")
+    # few files for each month, and several tasks for a large one
+    append_part(state.hint("rebalance", "sale_month"), f"{root}/sales", batch, partition_by="sale_month")
     part = spark.read.schema(incoming.schema).parquet(committed_parts(spark, f"{root}/sales")[batch])
     sizes = part.groupBy(F.col("sale_month").alias("month")).agg(F.count(F.lit(1)).alias("sales"))
     log = altered.join(sizes, F.col("sale_month").eqNullSafe(F.col("month")), "left").select(
