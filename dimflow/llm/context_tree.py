@@ -1,85 +1,141 @@
-"""Score texts with a byte model: context-tree weighting over all training words.
+"""Score texts with a byte model: context-tree weighting over the running text.
 
 A text is its words, one space after each, and an end. A byte is eight binary
 decisions. Each decision has an estimate (by Krichevsky and Trofimov) in every
-context from none to the last ``DEPTH`` bytes; their mixture is weighted by how
-well each context explained the training data. What stands before the space
-before a word is one byte for the kind of the text, which its most frequent word
-decides: this tells languages apart, and its code length counts too.
-
-All gathering is by distinct words: blocks of documents send their words to
-shards of the vocabulary, the vocabulary's byte strings are counted as rows of a
-table, subtrees of contexts are weighted where their rows lie, and the scores go
-back the same way to the blocks that asked.
+context from none to the last ``DEPTH`` bytes, which reach across words; their
+mixture is weighted by how well each context explained the training data.
+
+Tasks count the byte strings of their own texts and send the distinct ones to
+shards, each of which holds whole subtrees of contexts. Counts are summed in
+levels, subtrees are weighted where their strings lie, and blocks of documents
+ask the shards for the code lengths of their own strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimflow.llm import text_arrays as ta
-from dimflow.llm.rows import BLOCK, in_blocks, stored
+from dimflow.llm.rows import BLOCK, stored
 
-#: Bytes of context; with the byte itself they are a key of 64 bits, the nearest context byte first (7 at most).
-DEPTH = 5
-#: The word that ends each text; the byte can't occur in one.
+#: Bytes of context; with the byte itself they are a key of 56 bits, the nearest context byte first.
+DEPTH = 6
+#: The byte that ends each text; it can't occur in one.
 _END = np.uint8(0xFF)
-#: Kinds of text, a power of two; their bytes start at 0x80.
-_KINDS = 64
-#: Blocks whose words meet in one shard of the vocabulary.
-_BLOCKS_A_SHARD = 5
+#: Bytes of text whose distinct strings are sent at once.
+_BLOCK_BYTES = 16 << 20
+#: Blocks for each shard, the most shards (contexts of two bytes stay whole), and messages that are merged at a time.
+_BLOCKS_A_SHARD, _SHARDS, _MERGED = 5, 1024, 32
 
 
-def byte_strings(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, firsts) for units of a kind's byte, a word and a space.
+def byte_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, n_keys, words, n_words) of texts, with the numbers for each text.
 
-    There is a key for every byte of word and space, made of the byte and those
-    before it, and for each unit the place of its first key.
+    There is a key for every byte of a text, made of the byte and those before
+    it (zeros and a space before the first), and a hash for every word and end.
     """
-    ends = np.flatnonzero(units == 0x20)
-    firsts = np.concatenate([[0], ends + 1])[:-1]
-    sizes = ends - firsts + 1
-    at = np.arange(len(units)) - np.repeat(firsts, sizes)
-    kinds = np.repeat(units[firsts], sizes)
-    padded = np.concatenate([np.zeros(DEPTH, np.uint8), units])
-    keys = units.astype(np.uint64)
-    for back in range(1, DEPTH + 1):
-        before = np.select([at > back, at == back, at == back - 1], [padded[DEPTH - back : len(padded) - back], np.uint8(0x20), kinds], np.uint8(0))
-        keys |= before.astype(np.uint64) << np.uint64(64 - 8 * back)
-    return keys[at > 0], firsts - np.arange(len(firsts))
-
-
-def _tokens(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """(data, starts, ends, firsts, hashes, kinds) of the words and ends of texts; a kind for each text."""
-    data, offsets = ta.text_buffer(table["text"])
-    starts, ends, firsts, hashes = ta.hashed_words(data, offsets)
-    text = np.repeat(np.arange(len(table)), np.diff(firsts))
-    # words fall into as many groups as there are kinds; the most frequent word makes its group the largest
-    groups = np.bincount(text * _KINDS + (hashes >> np.uint64(58)).astype(np.int64), minlength=len(table) * _KINDS)
-    kinds = groups.reshape(-1, _KINDS).argmax(axis=1)
-    data = np.append(data, _END)
+    starts, ends, firsts = ta.words(data, offsets)
+    hashes = ta.hash_segments(data, starts, ends)
     end = ta.hash_segments(np.array([_END]), np.array([0]), np.array([1]))[0]
-    starts, ends, hashes = np.insert(starts, firsts[1:], len(data) - 1), np.insert(ends, firsts[1:], len(data)), np.insert(hashes, firsts[1:], end)
-    return data, starts, ends, firsts + np.arange(len(firsts)), hashes, kinds.astype(np.uint64)
+    hashes = np.insert(hashes, firsts[1:], end) >> np.uint64(1)
+    # before each text its lead, and after it the end
+    data = np.append(data, np.array([0] * (DEPTH - 1) + [_END], np.uint8))
+    n, texts = len(data), len(offsets) - 1
+    at = np.repeat(firsts, 2)[1:-1]
+    starts, ends = np.insert(starts, at, [n - DEPTH, n - 1] * texts), np.insert(ends, at, [n - 1, n] * texts)
+    stream = ta.LOWER[ta.joined(data, starts, ends)].astype(np.uint64)
+    sizes = np.add.reduceat(ends - starts + 1, firsts[:-1] + 2 * np.arange(texts))
+    stops = np.cumsum(sizes)
+    wanted = np.ones(len(stream), bool)
+    wanted[((stops - sizes)[:, None] + np.arange(DEPTH)).ravel()] = False
+    wanted[stops - 1] = False
+    keys = stream[DEPTH:].copy()
+    for back in range(1, DEPTH + 1):
+        keys |= stream[DEPTH - back : len(stream) - back] << np.uint64(8 * (DEPTH + 1 - back))
+    return keys[wanted[DEPTH:]], sizes - DEPTH - 1, hashes, np.diff(firsts) + 1
+
+
+def _distinct(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, counts) in order, from keys whose lowest bit tells whether an occurrence counts."""
+    every = np.concatenate([np.zeros(0, np.uint64), *parts])
+    parts.clear()
+    every.sort()
+    keys = every >> np.uint64(1)
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[heads], np.add.reduceat(every & np.uint64(1), heads) if len(heads) else keys
+
+
+def _block_keys(texts: pa.ChunkedArray, train: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """The distinct byte strings and the distinct words of some texts, with their numbers in those to train on."""
+    data, offsets = ta.text_buffer(texts)
+    strings, words = [], []
+    for a, b in ta.slices(offsets):
+        keys, n_keys, hashes, n_words = byte_strings(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        counts = train[a:b].astype(np.uint64)
+        strings.append(keys << np.uint64(1) | np.repeat(counts, n_keys))
+        words.append(hashes << np.uint64(1) | np.repeat(counts, n_words))
+    return _distinct(strings), _distinct(words)
+
+
+def _dealt(keys: np.ndarray, groups: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order, bounds): keys[order[bounds[s]:bounds[s + 1]]] are those of shard s, in their own order."""
+    shard = (ta.mix(groups) % np.uint64(shards)).astype(np.uint16)
+    return np.argsort(shard, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=shards))])
+
+
+def _deal_both(strings: np.ndarray, words: np.ndarray, shards: int) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    return _dealt(strings, strings >> np.uint64(8 * (DEPTH - 1)), shards), _dealt(words, words, shards)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes of equal rank side by side, which compress well."""
+    return np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    every = np.concatenate(keys)
+    order = np.argsort(every, kind="stable")
+    every = every[order]
+    heads = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+    return every[heads], np.add.reduceat(np.concatenate(counts)[order], heads) if len(heads) else every
 
 
-def _unit_keys(hashes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """A key for each word in a text of a kind."""
-    return ta.mix(hashes + kinds * np.uint64(0xD6E8FEB86659FD93))
+class _Places:
+    """Finds places in an array of distinct keys in order, mostly with one look at a table."""
 
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys, self.bits = keys, max(4, int(4 * len(keys)).bit_length())
+        self.table = np.zeros(1 << self.bits, np.int32)
+        self.table[self._slots(keys)] = np.arange(len(keys), dtype=np.int32)
 
-def _read_units(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, word hashes, unit keys) of units in a row."""
-    spaces = np.flatnonzero(units == 0x20)
-    starts = np.concatenate([[0], spaces + 1])[:-1]
-    hashes = ta.hash_segments(units, starts + 1, spaces)
-    return starts, spaces, hashes, _unit_keys(hashes, units[starts].astype(np.uint64) - np.uint64(0x80))
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        at = self.table[self._slots(wanted)]
+        others = np.flatnonzero(self.keys[at] != wanted)
+        at[others] = np.searchsorted(self.keys, wanted[others])
+        return at
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -108,16 +164,21 @@ class Subtrees:
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, bit: int) -> None:
         symbol = keys & np.uint64(255)
-        self.node = (np.uint64(1 << bit) | symbol >> np.uint64(8 - bit)).astype(np.int64)
-        self.one = ((symbol >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-        self.nearest = (keys >> np.uint64(56)).astype(np.int64)
+        node = np.uint64(1 << bit) | symbol >> np.uint64(8 - bit)
+        place = node << np.uint64(8 * DEPTH) | keys >> np.uint64(8)
+        # in this order the keys of a context stand together at every depth
+        self.order = np.argsort(place, kind="stable")
+        place, counts = place[self.order], counts[self.order]
+        self.node = node[self.order].astype(np.int64)
+        self.one = (symbol[self.order] >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+        self.nearest = (keys[self.order] >> np.uint64(8 * DEPTH)).astype(np.int64)
         self.levels = []  # from the longest context: (group of each key, zeros, ones, weight of the own estimate)
         below = first = None
         for depth in range(DEPTH, 1, -1):
-            context = keys >> np.uint64(64 - 8 * depth) << np.uint64(8) | self.node.astype(np.uint64)
-            _, head, group = np.unique(context, return_index=True, return_inverse=True)
-            zeros = np.bincount(group, counts * ~self.one, minlength=len(head))
-            ones = np.bincount(group, counts * self.one, minlength=len(head))
+            context = place >> np.uint64(8 * (DEPTH - depth))
+            new = np.append(True, context[1:] != context[:-1])
+            head, group = np.flatnonzero(new), np.cumsum(new) - 1
+            zeros, ones = np.add.reduceat(counts * ~self.one, head), np.add.reduceat(counts * self.one, head)
             if below is None:
                 weighted, own = _log_estimate(zeros, ones), np.ones(len(head))
             else:
@@ -147,7 +208,9 @@ class Subtrees:
             left *= 1 - share
             last = np.where(seen, estimate, last)
         one = np.clip(mix + left * last, 1e-12, 1 - 1e-12)
-        return np.log(np.where(self.one, one, 1 - one))
+        found = np.empty(len(one))
+        found[self.order] = np.log(np.where(self.one, one, 1 - one))
+        return found
 
 
 def _short_contexts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,43 +228,89 @@ def _short_contexts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return root_own * root + (1 - root_own) * own * nearest, (1 - root_own) * (1 - own), nearest
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
-    batches = [b for b in batches if len(b)]
-    return pa.Table.from_batches(batches) if batches else None
+_MESSAGE = "strings binary, counts binary, words binary, word_counts binary"
+
+
+def _messages(number: int, strings: tuple, words: tuple, shards: int) -> pa.Table:
+    """One row for each shard with the distinct strings and words that belong there."""
+    rows = []
+    dealt = _deal_both(strings[0], words[0], shards)
+    for s in range(shards):
+        row = []
+        for (keys, counts), (order, bounds) in zip((strings, words), dealt, strict=True):
+            chosen = order[bounds[s] : bounds[s + 1]]
+            row += [_packed_keys(keys[chosen]), _packed(counts[chosen])]
+        rows.append(row)
+    columns = [pa.array(c, pa.binary()) for c in zip(*rows, strict=True)]
+    return pa.table([pa.array([number] * shards, pa.int32()), pa.array(range(shards), pa.int32()), *columns], [BLOCK, "shard", "strings", "counts", "words", "word_counts"])
 
 
-def _ints(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().view(np.uint64)
+def _training_counts(docs: DataFrame, blocks: int, shards: int) -> DataFrame:
+    """A row for each shard with all its strings and words and their numbers in the training texts; docs: (id, train, text)."""
 
+    def sent(number: int, held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        return _messages(number, *_block_keys(table["text"], table["train"].to_numpy()), shards).to_batches()
 
-def _key_scores(strings: DataFrame) -> DataFrame:
-    """(key, log_p): ln of the probability of each key's last byte after the bytes before it; strings: (key, n)."""
-    counted = stored(strings.groupBy("key").agg(F.sum("n").alias("n")), "byte_strings")
-    together = counted.repartition(F.shiftrightunsigned("key", 48))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, size = TaskContext.get().partitionId(), [], 0
+        for batch in batches:
+            _, offsets = ta.text_buffer(batch.column(1))
+            for a, b in ta.slices(offsets, _BLOCK_BYTES // 4):
+                held.append(batch.slice(a, b - a))
+                size += int(offsets[b] - offsets[a])
+                if size >= _BLOCK_BYTES:
+                    yield from sent(number, held)
+                    held, size = [], 0
+        if held:
+            yield from sent(number, held)
+
+    def merge(table: pa.Table) -> pa.Table:
+        columns = []
+        for keys, counts in (("strings", "counts"), ("words", "word_counts")):
+            found = _summed([_unpacked_keys(x) for x in table[keys].to_pylist()], [_unpacked(x) for x in table[counts].to_pylist()])
+            columns += [pa.array([_packed_keys(found[0])], pa.binary()), pa.array([_packed(found[1])], pa.binary())]
+        totals = [pa.array([int(x)], pa.int64()) for x in (found[1].sum(), (found[1] > 0).sum())]
+        return pa.table([table[BLOCK][:1], table["shard"][:1], *columns, *totals], [*table.column_names[:6], "tokens", "known"])
+
+    merged, groups = docs.select("train", "text").mapInArrow(count, f"{BLOCK} int, shard int, {_MESSAGE}"), blocks
+    while groups > 1 or "tokens" not in merged.columns:
+        groups = ceil(groups / _MERGED)
+        part = merged.select(F.pmod(BLOCK, F.lit(groups)).cast("int").alias(BLOCK), "shard", "strings", "counts", "words", "word_counts")
+        merged = part.groupBy("shard", BLOCK).applyInArrow(merge, f"{BLOCK} int, shard int, {_MESSAGE}, tokens long, known long")
+    return stored(merged.drop(BLOCK), "byte_strings")
+
+
+def _with_code_lengths(counted: DataFrame) -> DataFrame:
+    """The shards' rows with ln of the probability of each string's last byte after the bytes before it."""
+
+    def subtrees(batch: pa.RecordBatch, row: int) -> Iterator[Subtrees]:
+        keys, counts = (batch.column(batch.schema.get_field_index(c))[row].as_py() for c in ("strings", "counts"))
+        keys, counts = _unpacked_keys(keys), _unpacked(counts).astype(float)
+        return (Subtrees(keys, counts, bit) for bit in range(8) if len(keys))
 
     def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (table := _whole(batches)) is not None:
-            keys, counts = _ints(table["key"]), table["n"].to_numpy().astype(float)
-            rows = np.concatenate([Subtrees(keys, counts, bit).tops() for bit in range(8)], axis=1)
-            names = ["nearest", "node", "zeros", "ones", "below"]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[0].astype(np.int32)), pa.array(rows[1].astype(np.int32)), *map(pa.array, rows[2:])], names)
+        for batch in batches:
+            for row in range(len(batch)):
+                for tree in subtrees(batch, row):
+                    found = tree.tops()
+                    columns = [pa.array(found[0].astype(np.int32)), pa.array(found[1].astype(np.int32)), *map(pa.array, found[2:])]
+                    yield pa.RecordBatch.from_arrays(columns, ["nearest", "node", "zeros", "ones", "below"])
 
     # at most 256 x 255 rows, whatever the corpus
-    found = together.mapInArrow(tops, "nearest int, node int, zeros double, ones double, below double")
+    found = counted.select("strings", "counts").mapInArrow(tops, "nearest int, node int, zeros double, ones double, below double")
     found = found.groupBy("nearest", "node").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).collect()
     short = _short_contexts(np.array(found, float).reshape(-1, 5).T)
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (table := _whole(batches)) is not None:
-            keys, counts = _ints(table["key"]), table["n"].to_numpy().astype(float)
-            log_p = sum(Subtrees(keys, counts, bit).log_probability(*short) for bit in range(8))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(log_p)], ["key", "log_p"])
-
-    return together.mapInArrow(scores, "key long, log_p double")
-
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                bits = [tree.log_probability(*short) for tree in subtrees(batch, row)]
+                log_p = np.sum(bits, axis=0, dtype=np.float32) if bits else np.zeros(0, np.float32)
+                yield batch.slice(row, 1).drop_columns(["counts"]).append_column("log_p", pa.array([log_p.tobytes()], pa.binary()))
 
-def _split(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in column.to_pylist()]
+    columns = counted.select("shard", "strings", "counts", "words", "word_counts")
+    return stored(columns.mapInArrow(lengths, "shard int, strings binary, words binary, word_counts binary, log_p binary"), "code_lengths")
 
 
 def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,98 +330,60 @@ def score_texts(docs: DataFrame, train: str = "train", doc_id: str = "doc_id", t
     Repeated rows count as often as they occur. Other columns aren't returned.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(train), F.lit(False)).alias("train"), F.coalesce(text, F.lit("")).alias("text"))
-    dealt, blocks = in_blocks(docs, "id", "text", rows=2000)
-    shards = blocks // _BLOCKS_A_SHARD + 1
+    # an empty text takes room too
+    blocks = ceil((docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1) / _BLOCK_BYTES)
+    shards = min(blocks // _BLOCKS_A_SHARD + 1, _SHARDS)
+    counted = _training_counts(docs, blocks, shards)
+    tokens, known = (x or 0 for x in counted.agg(F.sum("tokens"), F.sum("known")).first())
+    total = np.log10(tokens + 0.5 * (known + 1))
+    model = _with_code_lengths(counted)
+    dealt = docs.withColumn(BLOCK, F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
     def requests(table: pa.Table) -> pa.Table:
-        data, starts, ends, firsts, hashes, kinds = _tokens(table)
-        words = np.diff(firsts)
-        of_word = np.repeat(kinds, words)
-        _, first, where = np.unique(_unit_keys(hashes, of_word), return_index=True, return_inverse=True)
-        counts = np.bincount(where, np.repeat(table["train"].to_numpy(), words), minlength=len(first)).astype(np.int64)
-        shard = hashes[first] % np.uint64(shards)
-        rows = []
-        for s in range(shards):
-            chosen = first[shard == s]
-            units = ta.LOWER[ta.joined(data, starts[chosen] - 1, ends[chosen])]
-            sizes = ends[chosen] - starts[chosen] + 2
-            units[np.cumsum(sizes) - sizes] = 0x80 + of_word[chosen].astype(np.uint8)
-            rows.append((units.tobytes(), counts[shard == s].tobytes()))
-        block = pa.array([table[BLOCK][0].as_py()] * shards, pa.int32())
-        return pa.table([block, pa.array(range(shards), pa.int32()), *[pa.array(c, pa.binary()) for c in zip(*rows, strict=True)]], [BLOCK, "shard", "units", "counts"])
-
-    def merge(table: pa.Table) -> pa.Table:
-        """One row with the shard's distinct units, in the order of their keys."""
-        units = np.concatenate(_split(table["units"], np.uint8))
-        starts, ends, hashes, keys = _read_units(units)
-        _, first, where = np.unique(keys, return_index=True, return_inverse=True)
-        counts = np.bincount(where, np.concatenate(_split(table["counts"], np.int64)), minlength=len(first)).astype(np.int64)
-        _, where = np.unique(hashes[first], return_inverse=True)
-        of_word = np.bincount(where, counts).astype(np.int64)
-        columns = [ta.joined(units, starts[first], ends[first]), counts, of_word[where]]
-        columns = [pa.array([c.tobytes()], pa.binary()) for c in columns] + [pa.array([int(x)], pa.int64()) for x in (counts.sum(), (of_word > 0).sum())]
-        return pa.table([table["shard"][:1], *columns], ["shard", "units", "counts", "word_counts", "tokens", "known"])
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, units, counts in zip(*[batch.column(c).to_pylist() for c in ("shard", "units", "counts")], strict=True):
-                keys, firsts = byte_strings(np.frombuffer(units, np.uint8))
-                keys, where = np.unique(keys, return_inverse=True)
-                n = np.bincount(where, np.repeat(np.frombuffer(counts, np.int64), np.diff(np.append(firsts, len(where))))).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), shard, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)], ["shard", "key", "n"])
-
-    def unit_scores(key: tuple, vocabulary: pa.Table, scored: pa.Table) -> pa.Table:
-        """The shard's row with ln of the probability of each unit's word."""
-        order = np.argsort(_ints(scored["key"]))
-        keys, log_p = _ints(scored["key"])[order], scored["log_p"].to_numpy()[order]
-        of_byte, firsts = byte_strings(_split(vocabulary["units"], np.uint8)[0])
-        scores = np.add.reduceat(log_p[np.searchsorted(keys, of_byte)], firsts)
-        return vocabulary.append_column("scores", pa.array([scores.tobytes()], pa.binary()))
-
-    def replies(key: tuple, asked: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        """For each block's units: key, training count of the word and ln of its probability."""
-        keys = _read_units(_split(vocabulary["units"], np.uint8)[0])[3]
-        counts, scores = _split(vocabulary["word_counts"], np.int64)[0], _split(vocabulary["scores"], float)[0]
+        strings, words = _block_keys(table["text"], np.zeros(len(table), bool))
+        return _messages(table[BLOCK][0].as_py(), strings, words, shards).drop_columns(["counts", "word_counts"])
+
+    def replies(key: tuple, asked: pa.Table, model: pa.Table) -> pa.Table:
+        """For each block's strings and words, in their order: ln of the probability, and the training count."""
+        if not len(asked):
+            return pa.table([pa.array([], t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.binary())], [BLOCK, "shard", "log_p", "counts"])
+        strings, words = (_unpacked_keys(model[c][0].as_py()) for c in ("strings", "words"))
+        log_p, counts = np.frombuffer(model["log_p"][0].as_py(), np.float32), _unpacked(model["word_counts"][0].as_py())
         rows = []
-        for units in _split(asked["units"], np.uint8):
-            wanted = _read_units(units)[3]
-            at = np.searchsorted(keys, wanted)
-            rows.append((wanted.tobytes(), counts[at].tobytes(), scores[at].tobytes()))
-        return pa.table([asked[BLOCK], *[pa.array(c, pa.binary()) for c in zip(*rows, strict=True)]], [BLOCK, "keys", "counts", "scores"])
-
-    asked = stored(dealt.groupBy(BLOCK).applyInArrow(requests, f"{BLOCK} int, shard int, units binary, counts binary"), "words")
-    row = "shard int, units binary, counts binary, word_counts binary"
-    vocabulary = stored(asked.drop(BLOCK).groupBy("shard").applyInArrow(merge, f"{row}, tokens long, known long"), "vocabulary")
-    tokens, known = (x or 0 for x in vocabulary.agg(F.sum("tokens"), F.sum("known")).first())
-    vocabulary = vocabulary.drop("tokens", "known")
-    counted = vocabulary.mapInArrow(strings, "shard int, key long, n long")  # cheaper made twice than stored
-    scored = counted.select("shard", "key").join(_key_scores(counted), "key")
-    scored = vocabulary.groupBy("shard").cogroup(scored.groupBy("shard")).applyInArrow(unit_scores, f"{row}, scores binary")
-    replied = asked.select(BLOCK, "shard", "units").groupBy("shard").cogroup(scored.groupBy("shard"))
-    replied = replied.applyInArrow(replies, f"{BLOCK} int, keys binary, counts binary, scores binary")
-    total = np.log10(tokens + 0.5 * (known + 1))
+        for own_strings, own_words in zip(asked["strings"], asked["words"], strict=True):
+            found = log_p[np.searchsorted(strings, _unpacked_keys(own_strings.as_py()))]
+            rows.append((found.tobytes(), _packed(counts[np.searchsorted(words, _unpacked_keys(own_words.as_py()))])))
+        return pa.table([asked[BLOCK], asked["shard"], *[pa.array(c, pa.binary()) for c in zip(*rows, strict=True)]], [BLOCK, "shard", "log_p", "counts"])
 
     def score(key: tuple, table: pa.Table, replied: pa.Table) -> pa.Table:
-        _, starts, ends, firsts, hashes, kinds = _tokens(table)
-        n = np.diff(firsts)
-        keys = np.concatenate(_split(replied["keys"], np.uint64))
-        order = np.argsort(keys)
-        at = order[np.searchsorted(keys[order], _unit_keys(hashes, np.repeat(kinds, n)))]
-        counts, scores = np.concatenate(_split(replied["counts"], np.int64))[at], np.concatenate(_split(replied["scores"], float))[at]
-        base, seen, log_p = (np.add.reduceat(x, firsts[:-1]) for x in (np.log10(counts + 0.5), (counts > 0).astype(np.int64), scores))
-        log_p = log_p - np.log(_KINDS)
-        sizes = np.add.reduceat(ends - starts + 1, firsts[:-1]) - 1  # with a space after each word, and the end
-        columns = {
-            "n_tokens": n,
-            "n_known": seen,
-            "train_tokens": np.full(len(n), tokens),
-            "base_score": base - n * total,
-            "score": log_p / np.log(10),
-            "bits_a_byte": -log_p / np.log(2) / sizes,
-        }
-        return pa.table([table["id"], table["train"], *map(pa.array, columns.values())], ["id", "train", *columns])
-
-    added = "n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_a_byte double"
-    schema = StructType(docs.select("id", "train").schema.fields + StructType.fromDDL(added).fields)
-    result = dealt.groupBy(BLOCK).cogroup(replied.groupBy(BLOCK)).applyInArrow(score, schema)
-    return result.withColumnsRenamed({"id": doc_id, "train": train})
+        (strings, _), (words, _) = _block_keys(table["text"], np.zeros(len(table), bool))
+        replied = replied.sort_by("shard")
+        log_p, counts = np.empty(len(strings), np.float32), np.empty(len(words), np.uint64)
+        (by_string, _), (by_word, _) = _deal_both(strings, words, shards)
+        log_p[by_string] = np.concatenate([np.frombuffer(x, np.float32) for x in replied["log_p"].to_pylist()])
+        counts[by_word] = np.concatenate([_unpacked(x) for x in replied["counts"].to_pylist()])
+        string_places, word_places = _Places(strings), _Places(words)
+        data, offsets = ta.text_buffer(table["text"])
+        rows = []
+        for a, b in ta.slices(offsets):
+            keys, n_keys, hashes, n_words = byte_strings(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            first_key, first_word = np.cumsum(n_keys) - n_keys, np.cumsum(n_words) - n_words
+            lengths = np.add.reduceat(log_p[string_places(keys)].astype(float), first_key) / np.log(10)
+            found = counts[word_places(hashes)]
+            base = np.add.reduceat(np.log10(found + 0.5), first_word) - n_words * total
+            rows.append((n_words, np.add.reduceat((found > 0).astype(np.int64), first_word), base, lengths, -lengths / np.log10(2) / n_keys))
+        n, seen, base, lengths, bits = (np.concatenate(c) for c in zip(*rows, strict=True))
+        columns = [table["id"], table["train"], pa.array(n), pa.array(seen), pa.array(np.full(len(n), tokens)), pa.array(base), pa.array(lengths), pa.array(bits)]
+        return pa.table(columns, names)
+
+    result = StructType([docs.schema["id"], docs.schema["train"]]).add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long")
+    result = result.add("base_score", "double").add("score", "double").add("bits_a_byte", "double")
+    names = result.names
+    # a shard answers some blocks at a time, each time in a task of its own
+    asked = dealt.groupBy(BLOCK).applyInArrow(requests, f"{BLOCK} int, shard int, strings binary, words binary")
+    asked = asked.withColumn("part", F.floor(F.col(BLOCK) / _MERGED).cast("int"))
+    model = model.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((blocks - 1) // _MERGED))))
+    replied = asked.groupBy("shard", "part").cogroup(model.groupBy("shard", "part"))
+    replied = replied.applyInArrow(replies, f"{BLOCK} int, shard int, log_p binary, counts binary")
+    scored = dealt.groupBy(BLOCK).cogroup(replied.groupBy(BLOCK)).applyInArrow(score, result)
+    return scored.withColumnsRenamed({"id": doc_id, "train": train})

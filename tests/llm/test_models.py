@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from math import log10
+from functools import lru_cache
+from math import exp, lgamma, log, log10, pi
 
 import numpy as np
 
@@ -13,9 +14,13 @@ from dimflow.llm.context_tree import score_texts
 from dimflow.llm.line_quality import fit_line_field, score_quality
 
 
+def _keys(*texts: str) -> np.ndarray:
+    data = [t.encode() for t in texts]
+    return context_tree.byte_strings(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))[0]
+
+
 def test_probabilities_of_the_next_byte_add_up_to_one():
-    words = b"\x80the \x80then \x80that \x81other \x81zoo "
-    seen, _ = context_tree.byte_strings(np.frombuffer(words, np.uint8))
+    seen = _keys("the then that", "other zoo", "")
     contexts = np.unique(seen >> np.uint64(8) << np.uint64(8))
     every = (contexts[:, None] | np.arange(256, dtype=np.uint64)).ravel()
     keys, where = np.unique(np.concatenate([every, seen]), return_inverse=True)
@@ -29,6 +34,64 @@ def test_probabilities_of_the_next_byte_add_up_to_one():
     assert np.allclose(total, 1, atol=1e-6)
 
 
+def _plain_score(training: list[bytes], text: bytes) -> float:
+    """log10 of the probability of a text, by the definition of context-tree weighting; a text starts after its lead."""
+    depth, counts, longer = context_tree.DEPTH, Counter(), {}
+    lead = b"\0" * (depth - 1) + b" "
+
+    def decisions(stream: bytes):
+        stream = lead + stream
+        for i in range(depth, len(stream)):
+            for bit in range(8):
+                yield (1 << bit | stream[i] >> (8 - bit)), stream[i] >> (7 - bit) & 1, stream[i - depth : i][::-1]
+
+    for stream in training:
+        for node, one, before in decisions(stream):
+            for d in range(depth + 1):
+                counts[node, before[:d], one] += 1
+                if d:
+                    longer.setdefault((node, before[: d - 1]), set()).add(before[:d])
+
+    @lru_cache(maxsize=None)
+    def weights(node: int, context: bytes) -> tuple[float, float]:
+        zeros, ones = counts[node, context, 0], counts[node, context, 1]
+        own = lgamma(zeros + 0.5) + lgamma(ones + 0.5) - lgamma(zeros + ones + 1) - log(pi)
+        if len(context) == depth:
+            return own, 1
+        both = np.logaddexp(own, sum(weights(node, c)[0] for c in longer[node, context])) - log(2)
+        return both, exp(own - log(2) - both)
+
+    score = 0.0
+    for node, one, before in decisions(text):
+        mixed, left, last = 0.0, 1.0, 0.5
+        for d in range(depth + 1):
+            zeros, ones = counts[node, before[:d], 0], counts[node, before[:d], 1]
+            if zeros + ones:
+                last, share = (ones + 0.5) / (zeros + ones + 1), weights(node, before[:d])[1]
+                mixed, left = mixed + left * share * last, left * (1 - share)
+        mixed += left * last
+        score += log10(mixed if one else 1 - mixed)
+    return score
+
+
+def test_scores_are_those_of_the_definition_and_heed_the_order_of_words(spark, monkeypatch):
+    rng = random.Random(3)
+    ordered = ["one two three four five six seven eight nine ten " * 3] * 6
+    texts = [*ordered, *(" ".join(rng.choices(["red", "green", "blue"], k=20)) for _ in range(6))]
+    shuffled = ordered[0].split()
+    rng.shuffle(shuffled)
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(50, ordered[0].upper(), False), (51, " ".join(shuffled), False), (52, "red\nzebra", False), (53, None, False)]
+    # several blocks, shards and levels of merging
+    monkeypatch.setattr(context_tree, "_BLOCK_BYTES", 400)
+    monkeypatch.setattr(context_tree, "_BLOCKS_A_SHARD", 2)
+    monkeypatch.setattr(context_tree, "_MERGED", 2)
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
+    streams = {i: "".join(f"{w} " for w in (t or "").lower().split()).encode() + b"\xff" for i, t, _ in rows}
+    for i in (0, 7, 50, 51, 52, 53):
+        assert abs(got[i] - _plain_score([streams[k] for k in range(len(texts))], streams[i])) < 1e-3
+    assert got[51] < 2 * got[50]
+
+
 def test_scores_against_plain_counts(spark):
     rng = random.Random(1)
     syllables = ["the", "ra", "no", "mi", "sto", "len"]
