@@ -1,9 +1,12 @@
 """Join near-duplicate texts by n-gram Jaccard similarity, through a MinHash forest.
 
-A text's MinHash values are dealt to a number of trees. Texts with the same
-prefix of values in a tree form a group. Prefixes are as long as they may be for
-the trees together to find a pair at the similarity limit with the target recall.
-All pairs of a group are compared on their whole sets of n-grams.
+Each tree of the forest is a prefix trie of signatures, and texts with the same
+prefix in a tree form a group. The longest prefixes are those with which all trees
+together find a pair at the similarity limit with the target recall. From there a
+matched prefix is shortened for as long as few texts share it: where texts are
+unlike each other this finds almost every pair, and crowds keep their long prefixes.
+Texts that share a longest prefix also agree on where it is shortened to, so that
+no pair is lost by it. All pairs of a group are compared on their whole sets of n-grams.
 
 Copies with the same words are one text to the join. A large group is cut into
 blocks, and every two blocks are compared in a group of rows of their own, so its
@@ -23,7 +26,10 @@ from pyspark.sql import functions as F
 from dimflow.llm import text_arrays as ta
 from dimflow.llm.rows import stored, with_columns
 
-_TREES, _DEPTH = 12, 8
+#: Trees of the forest, and the lengths to which a prefix is shortened and from which.
+_TREES, _SHORTEST, _DEPTH = 18, 4, 6
+#: Texts that may share a prefix which is shortened to.
+_FEW = 50
 #: Texts, and runs of words in them, that a block of a group has on average at most.
 _BLOCK_TEXTS, _BLOCK_RUNS = 250, 1 << 20
 #: Columns of a table of texts by members that are multiplied at a time.
@@ -60,26 +66,51 @@ def _keyed_shingles(text: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np
         yield np.add.reduceat(ta.mix(hashes + place * np.uint64(0xD6E8FEB86659FD93)), firsts[:-1]), hashes, firsts
 
 
-def tree_prefixes(text: pa.Array, words: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(keys, sizes, prefixes): each text's key, its number of shingles, and a hash of its first MinHash values for every tree."""
-    keys, sizes, prefixes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, _TREES), np.uint64)]
+def prefix_lengths(similarity: float, recall: float) -> range:
+    """From the shortest to the longest; with the latter the trees find a pair of that similarity with that probability."""
+    fitting = [k for k in range(1, _DEPTH + 1) if 1 - (1 - similarity**k) ** _TREES >= recall]
+    longest = max(fitting, default=1)
+    return range(min(_SHORTEST, longest), longest + 1)
+
+
+def tree_prefixes(text: pa.Array, words: int, lengths: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, sizes, prefixes): each text's key, its number of shingles, and hashes of its prefixes of each length in every tree."""
+    keys, sizes, prefixes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, _TREES * len(lengths)), np.uint64)]
     for own, hashes, firsts in _keyed_shingles(text, words):
         keys.append(own)
         sizes.append(np.diff(firsts))
-        trees = []
+        found = []
         for tree, by in enumerate(_multipliers(_TREES * _DEPTH).reshape(_TREES, _DEPTH)):
             total = np.full(len(own), tree, np.uint64)
-            for value in by[:length]:
-                total = ta.mix(total + np.minimum.reduceat(hashes * value >> np.uint64(32), firsts[:-1]) * np.uint64(0x9E3779B97F4A7C15))
-            trees.append(total)
-        prefixes.append(np.stack(trees, axis=1))
+            for length in range(1, lengths[-1] + 1):
+                least = np.minimum.reduceat(hashes * by[length - 1] >> np.uint64(32), firsts[:-1])
+                total = ta.mix(total + least * np.uint64(0x9E3779B97F4A7C15))
+                if length in lengths:
+                    found.append(total)
+        prefixes.append(np.stack(found, axis=1))
     return np.concatenate(keys), np.concatenate(sizes), np.concatenate(prefixes)
 
 
-def prefix_length(similarity: float, recall: float) -> int:
-    """The longest prefix with which the trees find a pair of that similarity with that probability."""
-    fitting = [k for k in range(1, _DEPTH + 1) if 1 - (1 - similarity**k) ** _TREES >= recall]
-    return max(fitting, default=1)
+def matched_prefixes(texts: DataFrame, lengths: range) -> DataFrame:
+    """(key, size, longer, prefixes): each text's prefix in every tree, shortened while few texts share it.
+
+    texts: (key, size, labels), with the hashes of ``tree_prefixes``; longer: by how
+    many values each prefix exceeds the shortest length. A prefix is shortened to the
+    first one that few texts share, so after the shortest ones only crowds are looked at.
+    """
+    trees, steps = F.sequence(F.lit(0), F.lit(_TREES - 1)), len(lengths)
+    inside = texts.select("key", F.posexplode(F.transform(trees, lambda t: F.slice("labels", t * steps + 1, steps))).alias("tree", "labels"))
+    crowds = texts.select("key", F.lit(0).alias("tree")).limit(0)
+    for step in range(1, steps):
+        at = inside.withColumn("prefix", F.element_at("labels", step))
+        crowded = at.groupBy("prefix").count().where(F.col("count") > _FEW).select("prefix")
+        inside = stored(at.join(crowded, "prefix").select("key", "tree", "labels"), "crowds")
+        crowds = crowds.union(inside.select("key", "tree"))
+    crowds = crowds.groupBy("key").agg(F.collect_list("tree").alias("crowds"))
+    longer = F.transform(trees, lambda t: F.size(F.filter("crowds", lambda c: c == t)))
+    longer = F.when(F.col("crowds").isNull(), F.array_repeat(F.lit(0), _TREES)).otherwise(longer)
+    found = texts.join(crowds, "key", "left").select("key", "size", "labels", longer.alias("longer"))
+    return found.select("key", "size", "longer", F.transform("longer", lambda n, t: F.get("labels", t * steps + n)).alias("prefixes"))
 
 
 def _groups(texts: DataFrame) -> DataFrame:
@@ -220,21 +251,21 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", words: int = 5,
     probability of ``recall`` or more, and others more surely. Every row stays;
     columns class_id and n_links are replaced, and _key is reserved.
     """
-
-    length = prefix_length(similarity, recall)
+    lengths = prefix_lengths(similarity, recall)
 
     def sign(batch: pa.RecordBatch) -> list[pa.Array]:
-        keys, sizes, prefixes = tree_prefixes(batch.column(batch.schema.get_field_index("text")), words, length)
-        return [pa.array(keys.view(np.int64)), pa.array(sizes), pa.array(list(prefixes.view(np.int64)), pa.list_(pa.int64()))]
+        keys, sizes, prefixes = tree_prefixes(batch.column(batch.schema.get_field_index("text")), words, lengths)
+        ends = np.arange(len(keys) + 1, dtype=np.int32) * prefixes.shape[1]
+        return [pa.array(keys.view(np.int64)), pa.array(sizes), pa.ListArray.from_arrays(pa.array(ends), pa.array(prefixes.view(np.int64).ravel()))]
 
     def key(batch: pa.RecordBatch) -> list[pa.Array]:
         parts = [keys for keys, _, _ in _keyed_shingles(batch.column(batch.schema.get_field_index(text)), words)]
         return [pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))]
 
     keyed = with_columns(docs.drop("class_id", "n_links"), "_key long", key)
-    signed = with_columns(docs.select(F.col(text).alias("text")), "key long, size long, prefixes array<long>", sign)
-    texts = stored(signed.select("key", "size", "prefixes").dropDuplicates(["key"]), "prefixes")
-    groups = stored(_groups(texts), "groups")
+    signed = with_columns(docs.select(F.col(text).alias("text")), "key long, size long, labels array<long>", sign)
+    texts = stored(signed.select("key", "size", "labels").dropDuplicates(["key"]), "signatures")
+    groups = stored(_groups(matched_prefixes(texts, lengths)), "groups")
     sets = _sets(docs.select(F.col(text).alias("text")), groups.select("key"), words)
     links = stored(_links(groups.join(sets, "key"), similarity), "links")
     degrees = links.groupBy(F.col("a").alias("_key")).agg(F.sum("n").alias("n_links"))
