@@ -63,26 +63,27 @@ def byte_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return keys[wanted[DEPTH:]], sizes - DEPTH - 1, hashes, np.diff(firsts) + 1
 
 
-def _distinct(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, counts) in order, from keys whose lowest bit tells whether an occurrence counts."""
-    every = np.concatenate([np.zeros(0, np.uint64), *parts])
-    parts.clear()
+def _distinct(every: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, counts) in order, from keys whose lowest bit tells whether an occurrence counts; ``every`` is overwritten."""
     every.sort()
-    keys = every >> np.uint64(1)
-    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[heads], np.add.reduceat(every & np.uint64(1), heads) if len(heads) else keys
+    counted = every.astype(np.uint8) & np.uint8(1)
+    every >>= np.uint64(1)
+    heads = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+    return every[heads], np.add.reduceat(counted, heads, dtype=np.uint64) if len(heads) else every
 
 
 def _block_keys(texts: pa.ChunkedArray, train: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """The distinct byte strings and the distinct words of some texts, with their numbers in those to train on."""
     data, offsets = ta.text_buffer(texts)
-    strings, words = [], []
+    # a text has a string for each byte at most, and two more for a last space and the end
+    strings, words, n = np.empty(len(data) + 2 * len(texts), np.uint64), [np.zeros(0, np.uint64)], 0
     for a, b in ta.slices(offsets):
         keys, n_keys, hashes, n_words = byte_strings(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
         counts = train[a:b].astype(np.uint64)
-        strings.append(keys << np.uint64(1) | np.repeat(counts, n_keys))
+        strings[n : n + len(keys)] = keys << np.uint64(1) | np.repeat(counts, n_keys)
+        n += len(keys)
         words.append(hashes << np.uint64(1) | np.repeat(counts, n_words))
-    return _distinct(strings), _distinct(words)
+    return _distinct(strings[:n]), _distinct(np.concatenate(words))
 
 
 def _dealt(keys: np.ndarray, groups: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
