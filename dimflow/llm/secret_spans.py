@@ -28,10 +28,10 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 #: What may be a random key: a run of the letters of base64, with a digit in it or a capital after a small letter.
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
-#: Digests (as hexadecimal digits), UUIDs, plain numbers and dates, paths, and words joined by marks.
+#: Digests (as hexadecimal digits), UUIDs, plain numbers and dates, paths, and words in one case joined by marks.
 _KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/+=-]+|/?(?:[A-Za-z]+|[0-9]+)(?:[/_=+-]+(?:[A-Za-z]+|[0-9]+))*)/?"
+    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_/+=-]+|/?(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[/_=+-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*)/?"
 )
 #: How such a vocabulary splits text before it looks for tokens.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

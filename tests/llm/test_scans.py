@@ -7,6 +7,7 @@ from dimflow.llm.secret_spans import secret_spans
 from dimflow.llm.warc_derivatives import derivative_records, plain_text, warc_record
 
 RANDOM_KEY = "x9Qv7LmZ2rT4kWc8Yp3Nf6Jh"  # made up
+LETTERS_KEY = "xQvLmZrTkWcYpNfJhBdGsKqWz"  # made up, without a digit
 DIGEST = "9e107d9d372bb6826bd81d3542a419d6"
 
 
@@ -25,7 +26,9 @@ def test_known_shapes_and_random_strings(spark):
         "internationalisation_of_long_names 2024-01-01/2024-12-31 plain words",
         None,
         "",
+        f"key {LETTERS_KEY}, getElementByIdentifierAndReturnValue(), /Usr/Share/Documentation/Readme",
     ])
+    assert found[8] == [("random", 4, 4 + len(LETTERS_KEY))]
     assert found[0] == [("assign", 2, 26)]
     assert found[1] == []  # the first name takes "secret" as its value, which is too short
     assert found[2] == [("access", 0, 18)]
