@@ -31,7 +31,7 @@ DEPTH = 6
 #: The byte that ends each text; it can't occur in one.
 _END = np.uint8(0xFF)
 #: Bytes of text whose distinct strings are sent at once.
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 #: Blocks for each shard, the most shards (contexts of two bytes stay whole), and messages that are merged at a time.
 _BLOCKS_A_SHARD, _SHARDS, _MERGED = 5, 1024, 32
 
