@@ -178,15 +178,17 @@ def run_warehouse(
     ``feeds`` maps the feed names (``broker_feed``, ``listing_feed``,
     ``transaction_feed``) to DataFrames of raw rows with a ``batch_no``;
     ``root`` is the output location and ``clock``/``as_of`` give each batch's
-    load time and as-of date. ``batches`` defaults to all that the feeds hold.
+    load time and as-of date. ``batches`` defaults to all that the feeds hold;
+    naming them saves reading the feeds once more, which counts if these are files to parse.
     With ``maintain``, every batch's sales are upserted into the fact; otherwise the
     first batch's sales are stored once. Safe to call again after a stop, or with
     more batches.
     """
     layout = WarehouseLayout(root.rstrip("/"))
-    held = {feed: set(ps.feed_batches(rows)) for feed, rows in feeds.items()}
+    found = {feed: set(ps.feed_batches(rows)) for feed, rows in feeds.items()} if batches is None else None
     done = None
-    for b in sorted(set().union(*held.values())) if batches is None else batches:
+    for b in sorted(set().union(*found.values())) if batches is None else batches:
+        held = found or {feed: {b} for feed, rows in feeds.items() if not ps.batch_rows(rows, b).isEmpty()}
         run_concurrently([
             lambda chain=chain: [run_step(spark, feeds, layout, b, step, clock, as_of) for step in chain]
             for feed, chain in BRANCHES.items() if b in held.get(feed, ())
@@ -210,6 +212,11 @@ def batch_folders(spark: SparkSession, input_dir: str, feed: str) -> dict[int, s
     return {int(name.split("=")[-1]): f"{input_dir}/{feed}/{name}" for name in folders if not name.startswith(("_", "."))}
 
 
+def delivered_batches(spark: SparkSession, input_dir: str) -> list[int]:
+    """The batches that any feed has a folder for, in order."""
+    return sorted({batch for feed in ps.FEED_KEYS for batch in batch_folders(spark, input_dir, feed)})
+
+
 def delivered_feeds(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     """The three feeds as delivered: CSV files of brokers and transactions, and JSON arrays of listings.
 
@@ -245,7 +252,7 @@ def run_warehouse_from_landing(spark: SparkSession, files: DataFrame, root: str,
     layout = WarehouseLayout(root.rstrip("/"))
     if read_table_if_exists(spark, layout.quarantine) is None:
         write_table(quarantined(files), layout.quarantine)
-    return run_warehouse(spark, landing_feeds(files), root, **options)
+    return run_warehouse(spark, landing_feeds(files), root, **({"batches": ps.feed_batches(files)} | options))
 
 
 def run_warehouse_from_deliveries(spark: SparkSession, input_dir: str, root: str, **options) -> WarehouseLayout:

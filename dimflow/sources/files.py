@@ -61,8 +61,7 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | str) ->
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     rows = one_json_array(F.regexp_replace("value", "^\ufeff", ""), element)
     broken = F.raise_error(F.concat(F.lit("not one JSON array of objects: "), F.col("_metadata.file_path")))
-    checked = files.select(F.when(rows.isNotNull(), rows).otherwise(broken.cast(ArrayType(element))).alias("rows"))
-    return checked.select(F.inline("rows"))
+    return files.select(F.inline(F.coalesce(rows, broken.cast(ArrayType(element)))))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -67,3 +67,11 @@ def test_quoted_empty_fields_are_told_from_absent_ones(spark):
     assert sorted(map(tuple, read_csv(spark, root).collect())) == rows
     with pytest.raises(ValueError, match="no column price"):
         read_csv(spark, root, required=["Broker_ID", "price"])
+
+
+def test_each_json_file_is_parsed_once(spark):
+    root = fs.new_run_dir(spark, "parsed_once")
+    _write_text(spark, root, '[{"propertyId": "P1", "price": 5.00}]')
+    rows = read_json_array(spark, root, LISTING_SCHEMA)
+    assert rows.select("propertyId", "price").collect() == [("P1", "5.00")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
