@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from dimflow.llm.lsh_forest import matched_prefixes, near_duplicate_classes, one_of_each_class, prefix_lengths, tree_prefixes
-from dimflow.llm.semantic_leaks import benchmark_leaks
+from dimflow.llm.semantic_leaks import STRIDE, Terms, _counts, _words, benchmark_leaks
 from dimflow.llm.weighted_fingerprints import in_ranges, likeness, with_fingerprint, with_next
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "st", "l", "")]
@@ -122,6 +125,26 @@ def test_leaks_are_found_also_when_rewritten(spark):
     assert benchmark_leaks(table.limit(0), benchmark).isEmpty()
 
 
+@pytest.mark.parametrize("dense", [0, 2000])
+def test_terms_are_counted_in_all_documents(spark, monkeypatch, dense):
+    monkeypatch.setattr("dimflow.llm.semantic_leaks._DENSE", dense)
+    rng = random.Random(11)
+    docs = [[rng.choice(WORDS[:12]) for _ in range(rng.randint(0, 60))] for _ in range(2500)]
+    number = {w: int(next(_words(pa.array([w])))[1][0]) for w in WORDS[:8]}
+    terms = Terms.of(np.array(list(number.values()), np.uint64))
+    place = {w: int(np.searchsorted(terms.hashes, np.uint64(h))) for w, h in number.items()}
+    products, held, strides = Counter(), Counter(), 0
+    for words in docs:
+        for at in range(0, max(len(words), 1), STRIDE):
+            here = Counter(place[w] for w in words[at : at + STRIDE] if w in place)
+            products.update({(a, b): here[a] * here[b] for a in here for b in here if a <= b})
+            held.update(set(here))
+            strides += 1
+    counts, n, rows = _counts(spark.createDataFrame([(" ".join(d),) for d in docs], "text string"), terms)
+    assert (list(counts), n) == ([held[i] for i in range(8)], strides)
+    assert {(r.a, r.b): r.n for r in rows.collect()} == products
+
+
 def test_an_item_in_a_third_of_the_documents_is_found(spark):
     rng = random.Random(10)
     items = [[f"{w}{k}x" if i % 3 == 0 else w for i, w in enumerate(_prose(rng, 40))] for k in range(30)]
