@@ -35,10 +35,11 @@ def upsert(
     the batch the greatest ``order_col`` wins, then ``tiebreak``. The result is
     ``stored ANTI JOIN batch ∪ batch``; write it as a new snapshot, never over
     the files it reads. ``unique=True`` states that the batch already holds
-    each key once, which saves the ranking shuffle.
+    each key once, which saves the ranking shuffle. Batches grow like the table, so
+    their keys are shuffled and never collected on the driver to be broadcast.
     """
     incoming = batch if unique else latest_per_key(batch, key, order_col, tiebreak)
     if stored is None:
         return incoming
-    kept = stored.join(incoming.select(*key), list(key), "left_anti")
+    kept = stored.join(incoming.select(*key).hint("merge"), list(key), "left_anti")
     return kept.unionByName(incoming.select(*stored.columns))

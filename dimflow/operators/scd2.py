@@ -71,7 +71,10 @@ def close_version(df: DataFrame, as_of: date) -> DataFrame:
 
 
 def match_current(batch: DataFrame, dim: DataFrame | None, spec: Scd2Spec) -> DataFrame:
-    """Each incoming row beside the current version of its entity (``old_*`` columns), NULLs when there is none."""
+    """Each incoming row beside the current version of its entity (``old_*`` columns), NULLs when there is none.
+
+    The dimension grows, so it is shuffled and never collected on the driver to be broadcast.
+    """
     stored_cols = (spec.surrogate_key,) + spec.attributes + ("start_date",)
     new = batch.select(*spec.attributes)
     if dim is None:
@@ -82,7 +85,7 @@ def match_current(batch: DataFrame, dim: DataFrame | None, spec: Scd2Spec) -> Da
     for k in spec.natural_keys:
         c = new[k] == cur[old(k)]
         cond = c if cond is None else cond & c
-    return new.join(cur, cond, "left")
+    return new.join(cur.hint("merge"), cond, "left")
 
 
 def change_flags(spec: Scd2Spec) -> dict[str, Column]:

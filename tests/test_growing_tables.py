@@ -36,6 +36,13 @@ def counted(spark, column: str):
     return F.udf(look, "string")(column), seen
 
 
+def test_stored_dimensions_are_not_broadcast_to_find_changes(spark):
+    dim = spark.createDataFrame([(1, "a", "A", "X", "Y")], "broker_key long, broker_id string, broker_name string, company_name string, is_current string")
+    dim = dim.withColumn("start_date", F.current_date())
+    assert "Broadcast" not in plan(match_current(dim.limit(1), dim, ps.DIM_BROKER))
+    assert "Broadcast" not in plan(upsert(dim, dim, ["broker_key"], "start_date", unique=True))
+
+
 def test_lookup_tables_are_not_broadcast(spark):
     sales, listed = spark.createDataFrame([("a",)], "sold string"), spark.createDataFrame([("a",)], "listed string")
     assert "Broadcast" not in plan(lookup_join(sales, listed, "sold", "listed"))
