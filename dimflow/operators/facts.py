@@ -26,6 +26,12 @@ def lookup_current(df: DataFrame, dim: DataFrame, on: tuple[str, str], columns:
     return lookup_join(df, cur, left_key, tmp_key).drop(tmp_key)
 
 
+def holders(dim_property: DataFrame, dim_broker: DataFrame) -> DataFrame:
+    """Each current property (as ``listed``) with the id of its current broker, if that broker is known."""
+    listed = current_rows(dim_property).select(F.col("property_id").alias("listed"), F.col("broker_id").alias("listing_broker"))
+    return lookup_current(listed, dim_broker, ("listing_broker", "broker_id"), {"broker_id": "broker_id"}).select("listed", "broker_id")
+
+
 FACT_COLUMNS = ("transaction_id", "property_id", "broker_id", "sale_date", "sale_price", "tax_amount", "updated_date")
 
 
@@ -34,16 +40,12 @@ def build_sales_fact(tx: DataFrame, dim_property: DataFrame, dim_broker: DataFra
 
     Ids come from the dimension side: an unknown property gives NULL for both,
     an unknown broker NULL for the broker. Natural ids are stored, not
-    surrogate keys; measures and ``updated_date`` pass through.
+    surrogate keys; measures and ``updated_date`` pass through. Properties find their
+    broker first, so that the sales, which are many more, are joined only once.
     """
-    with_property = lookup_current(
-        tx.withColumnRenamed("property_id", "_sale_property_id"),
-        dim_property,
-        ("_sale_property_id", "property_id"),
-        {"property_id": "property_id", "_property_broker": "broker_id"},
-    )
-    with_broker = lookup_current(with_property, dim_broker, ("_property_broker", "broker_id"), {"broker_id": "broker_id"})
-    return with_broker.select(*FACT_COLUMNS)
+    sales = tx.withColumnRenamed("property_id", "_sale_property_id")
+    held = holders(dim_property, dim_broker).withColumnRenamed("listed", "property_id")
+    return lookup_join(sales, held, "_sale_property_id", "property_id").select(*FACT_COLUMNS)
 
 
 def chain_current_keys(tx: DataFrame, dim_property: DataFrame, dim_broker: DataFrame) -> DataFrame:

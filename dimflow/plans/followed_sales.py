@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.operators.facts import lookup_current
+from dimflow.operators.facts import holders
 from dimflow.operators.joins import lookup_join
 from dimflow.operators.merge import latest_per_key
-from dimflow.operators.scd2 import current_rows
 from dimflow.plans import property_sales as ps
 from dimflow.plans.history import broker_history_cte, curated, dimensions_after, property_history_cte
 from dimflow.plans.sales_jobs import CURATED_TRANSACTIONS_ALL_BATCHES_SQL
@@ -26,12 +25,6 @@ MOVES = ("batch_no int, transaction_id string, old_property_id string, new_prope
          "old_broker_id string, new_broker_id string")
 
 
-def holders(dim_property: DataFrame, dim_broker: DataFrame) -> DataFrame:
-    """Each current property (as ``listed``) with the id of its current broker, if that broker is known."""
-    listed = current_rows(dim_property).select(F.col("property_id").alias("listed"), F.col("broker_id").alias("listing_broker"))
-    return lookup_current(listed, dim_broker, ("listing_broker", "broker_id"), {"broker_id": "broker_id"}).select("listed", "broker_id")
-
-
 def followed_sales(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The stored sales, optionally as they were before a batch."""
     return latest_per_key(read_parts(spark, f"{root}/sales", STATE, before), ["transaction_id"], "batch_no")

@@ -115,9 +115,13 @@ def maintain_fact(spark: SparkSession, source_dir: str, path: str) -> str:
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each sale in an appended fact: the one of the latest batch."""
-    parts = list(committed_parts(spark, path).values())
-    return latest_per_key(spark.read.parquet(*parts), ["transaction_id"], "updated_date", ps.TRANSACTIONS.order_by)
+    """One row for each sale in an appended fact: the latest loaded, of equal load times that of the later batch.
+
+    A batch holds a sale once, so no other column is needed to choose, or read if the caller doesn't want it.
+    """
+    rows = spark.read.parquet(*committed_parts(spark, path).values())
+    batch = F.regexp_extract("_metadata.file_path", r".*/mb([0-9]+)-", 1).cast("long")
+    return latest_per_key(rows.withColumn("_earlier", -batch), ["transaction_id"], "updated_date", ["_earlier"]).drop("_earlier")
 
 
 def incremental_fact(spark: SparkSession, source_dir: str) -> DataFrame:

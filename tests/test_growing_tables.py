@@ -46,3 +46,20 @@ def test_stored_dimensions_are_not_broadcast_to_find_changes(spark):
 def test_lookup_tables_are_not_broadcast(spark):
     sales, listed = spark.createDataFrame([("a",)], "sold string"), spark.createDataFrame([("a",)], "listed string")
     assert "Broadcast" not in plan(lookup_join(sales, listed, "sold", "listed"))
+
+
+def test_sales_are_joined_once_for_both_ids(spark):
+    sales = spark.createDataFrame([("t", "p", "1", "d", "0", NOON)], "transaction_id string, property_id string, sale_price string, sale_date string, tax_amount string, updated_date timestamp")
+    fact = build_sales_fact(sales, *[empty_dimension(spark, d) for d in (ps.DIM_PROPERTY, ps.DIM_BROKER)])
+    tree = fact._jdf.queryExecution().analyzed().toString().splitlines()
+    depth = next(i for i, line in enumerate(tree) if "sale_price" in line and "LogicalRDD" in line)
+    assert sum("Join LeftOuter" in line for line in tree[:depth]) == 1
+
+
+def test_the_later_batch_holds_a_sale_of_equal_load_times(spark):
+    path = fs.new_run_dir(spark, "equal_times")
+    for batch, owner in ((1, "a"), (2, "b")):
+        append_part(spark.createDataFrame([("t", owner, owner, "d", "1", "0", NOON)], ", ".join(f"{c} string" for c in FACT_COLUMNS[:-1]) + ", updated_date timestamp"), path, batch)
+    found = read_fact(spark, path).select("broker_id")
+    assert [r[0] for r in found.collect()] == ["b"]
+    assert "tax_amount" not in plan(found)
