@@ -43,6 +43,7 @@ from dimflow.plans.sales_jobs import (
     typed_listings_sql,
     typed_transactions,
 )
+from dimflow.sources.tables import stored
 
 
 def top_with_ties(df: DataFrame, measure: str, k: int) -> DataFrame:
@@ -50,8 +51,10 @@ def top_with_ties(df: DataFrame, measure: str, k: int) -> DataFrame:
 
     The k-th largest value is found with a distributed top-k (partial
     per-partition limits), so no window ever holds all groups; the rank is then
-    computed over the few distinct measure values that pass the cut-off.
+    computed over the few distinct measure values that pass the cut-off. The rows
+    are stored for this, as they are read twice and may take long to compute.
     """
+    df = stored(df, "ranked_groups")
     cut = df.orderBy(F.col(measure).desc_nulls_last()).limit(k).agg(F.min(measure).alias("cut")).first()["cut"]
     if cut is None:
         return df.limit(0).withColumn("rank", F.lit(None).cast("int"))

@@ -146,6 +146,13 @@ def _next_snapshot(spark: SparkSession, path: str, tag: str | None) -> str:
     return f"{path}/v{seq:06d}" + (f"_{tag}" if tag else "")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from a folder of its own in the workspace: computed once, however often it is used."""
+    path = fs.new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_versions(df: DataFrame, path: str, closed: Column, tag: str | None = None, added: bool = False) -> str:
     """Store versions as the next state, the ``closed`` ones apart from the current ones.
 

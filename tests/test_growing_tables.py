@@ -63,3 +63,10 @@ def test_the_later_batch_holds_a_sale_of_equal_load_times(spark):
     found = read_fact(spark, path).select("broker_id")
     assert [r[0] for r in found.collect()] == ["b"]
     assert "tax_amount" not in plan(found)
+
+
+def test_ranked_groups_are_computed_once(spark):
+    name, seen = counted(spark, "name")
+    groups = spark.range(30).selectExpr("id AS size", "string(id) AS name").withColumn("name", name)
+    assert sorted(r["rank"] for r in top_with_ties(groups, "size", 3).collect()) == [1, 2, 3]
+    assert seen.value == 30
