@@ -9,16 +9,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.plans import property_sales as ps
 from dimflow.plans.deliveries import curated_deliveries
 from dimflow.plans.sales_jobs import CURATED_TRANSACTIONS_ALL_BATCHES_SQL, typed_sales_sql, typed_transactions_of
 from dimflow.sources import fs
-from dimflow.sources.tables import append_part, committed_parts
+from dimflow.sources.tables import append_part, committed_parts, stored
 
 LOG = "batch_no int, sale_month date, added bigint, removed bigint, changed bigint, sales bigint"
+#: Sales of a month that share a file, about.
+SALES_A_FILE = 1_000_000
+# Rows that meet when a month is written anew: of a sale only the last kind counts, and a replaced one is dropped.
+STORED, REPLACED, INCOMING = 0, 1, 2
 
 
 def by_month(sales: DataFrame) -> DataFrame:
@@ -55,8 +59,9 @@ def publish_batch(spark: SparkSession, root: str, batch: int, incoming: DataFram
         return
     before = published_sales(spark, root, incoming)
     values = [c for c in incoming.columns if c != "transaction_id"]
-    pairs = incoming.select("transaction_id", F.struct(*values).alias("new")).join(
-        before.select("transaction_id", F.struct(*values).alias("old")), "transaction_id", "left")
+    # stored, as the curated sales and what they replace are needed several times
+    pairs = stored(incoming.select("transaction_id", F.struct(*values).alias("new")).join(
+        before.select("transaction_id", F.struct(*values).alias("old")), "transaction_id", "left"), "published_pairs")
     # a sale that stays in its month alters it once, one that moves alters both
     moved = ~F.col("old.sale_month").eqNullSafe(F.col("new.sale_month"))
     arrives = F.struct(F.col("new.sale_month").alias("sale_month"), F.lit("added").alias("how"))
@@ -68,10 +73,16 @@ def publish_batch(spark: SparkSession, root: str, batch: int, incoming: DataFram
     ).checkpoint()
     months = in_months([r["sale_month"] for r in altered.select("sale_month").collect()])
 
-    kept = before.where(months).join(incoming.select("transaction_id"), "transaction_id", "left_anti")
-    state = kept.select(incoming.columns).unionByName(incoming.where(months))
-    # few files for each month, and several tasks for a large one
-    append_part(state.hint("rebalance", "sale_month"), f"{root}/sales", batch, partition_by="sale_month")
+    # Replaced sales are found within their month: one shuffle drops them and gives each month few files.
+    rows = before.where(months).select(*incoming.columns, F.lit(STORED).alias("_kind"))
+    rows = rows.unionByName(pairs.where("old IS NOT NULL").select("transaction_id", "old.*", F.lit(REPLACED).alias("_kind")).where(months))
+    rows = rows.unionByName(pairs.select("transaction_id", "new.*", F.lit(INCOMING).alias("_kind")).where(months))
+    largest = refresh_log(spark, root).agg(F.max("sales")).first()[0] or pairs.count()
+    share = F.pmod(F.xxhash64("transaction_id"), F.lit(1 + largest // SALES_A_FILE))
+    same_sale = Window.partitionBy("sale_month", "_share", "transaction_id")
+    state = rows.withColumn("_share", share).repartition("sale_month", "_share").withColumn("_newest", F.max("_kind").over(same_sale))
+    state = state.where((F.col("_kind") == F.col("_newest")) & (F.col("_kind") != REPLACED)).select(incoming.columns)
+    append_part(state, f"{root}/sales", batch, partition_by="sale_month")
     part = spark.read.schema(incoming.schema).parquet(committed_parts(spark, f"{root}/sales")[batch])
     sizes = part.groupBy(F.col("sale_month").alias("month")).agg(F.count(F.lit(1)).alias("sales"))
     log = altered.join(sizes, F.col("sale_month").eqNullSafe(F.col("month")), "left").select(

@@ -70,3 +70,17 @@ def test_ranked_groups_are_computed_once(spark):
     groups = spark.range(30).selectExpr("id AS size", "string(id) AS name").withColumn("name", name)
     assert sorted(r["rank"] for r in top_with_ties(groups, "size", 3).collect()) == [1, 2, 3]
     assert seen.value == 30
+
+
+def test_a_published_batch_is_computed_once(spark):
+    root = fs.new_run_dir(spark, "published_once")
+    for batch in (1, 2):
+        sales = spark.range(20).select(
+            F.col("id").cast("string").alias("transaction_id"), F.lit("p").alias("property_id"), F.lit(str(batch)).alias("sale_price"),
+            F.lit("05/01/2024").alias("sale_date"), F.lit("0").alias("tax_amount"), F.lit(NOON).alias("updated_date"))
+        name, seen = counted(spark, "property_id")
+        incoming = pu.by_month(sales).withColumn("property_id", name)
+        pu.publish_batch(spark, root, batch, incoming)
+        assert seen.value == 20
+    log = [(r["added"], r["changed"], r["sales"]) for r in pu.refresh_log(spark, root).orderBy("batch_no").collect()]
+    assert log == [(20, 0, 20), (0, 20, 20)]
