@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from dimflow.llm.packing import best_fit, pack
-from dimflow.llm.tokens import token_pieces
+from dimflow.llm.tokens import WordTokenizer, token_pieces
 
 # odd texts, made up for the test
 TEXTS = [None, "", "  ", "It's  the CAFÉ!! 123\x1cx", "<|endoftext|> a", "word " * 50, "é été", "same", "same"]
@@ -27,6 +27,16 @@ def test_pieces_join_to_the_ids_of_the_whole_text(spark):
         assert all(r.length == 16 for r in own[:-1]) and len(own[-1].ids) == 4 * own[-1].length
 
 
+def test_ascii_words_are_split_as_the_tokenizer_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, tokenizer = WordTokenizer(path, 10_000), Tokenizer.from_file(path)
+    assert words.ascii_parts.findall("it's.") == ["it", "'s", "."]
+    random.seed(5)
+    for _ in range(300):  # random strings, made up for the test
+        text = " ".join("".join(random.choices("abzAZ019'sTrevmLl#~_-.,!\x7f\x01é", k=7)) for _ in range(10))
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_bins_are_full_and_without_gaps(spark):
     random.seed(3)
     sizes = [random.choice([100, 60, 51, 49, 30, 7, 3, 1]) for _ in range(3000)]
