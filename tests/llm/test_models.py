@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from functools import lru_cache
 from math import exp, lgamma, log, log10, pi
 
 import numpy as np
+import pyarrow as pa
 
 from dimflow.llm import context_tree
 from dimflow.llm.context_tree import score_texts
@@ -34,6 +36,25 @@ def test_probabilities_of_the_next_byte_add_up_to_one():
     assert np.allclose(total, 1, atol=1e-6)
 
 
+def test_memory_of_a_block_and_of_a_shard_is_bounded(spark, monkeypatch):
+    # made-up texts of random letters
+    rng = np.random.default_rng(5)
+    texts = pa.chunked_array([pa.array([bytes(rng.integers(97, 123, 20_000, np.uint8)).decode() for _ in range(100)])])
+    keys = rng.integers(0, 1000, 1_000_000, np.uint64)
+    tracemalloc.start()
+    context_tree._distinct(keys)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4_000_000  # half of what the keys take
+
+    rows = [(i, t.as_py()[:300], i % 4 > 0) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    whole = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    monkeypatch.setattr(context_tree, "_TREE_STRINGS", 5000)
+    parts = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    assert whole.keys() == parts.keys() and all(abs(whole[i] - parts[i]) < 1e-3 for i in whole)
+
+
 def _plain_score(training: list[bytes], text: bytes) -> float:
     """log10 of the probability of a text, by the definition of context-tree weighting; a text starts after its lead."""
     depth, counts, longer = context_tree.DEPTH, Counter(), {}
