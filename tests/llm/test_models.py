@@ -11,7 +11,7 @@ from math import exp, lgamma, log, log10, pi
 import numpy as np
 import pyarrow as pa
 
-from dimflow.llm import context_tree
+from dimflow.llm import context_tree, text_arrays
 from dimflow.llm.context_tree import score_texts
 from dimflow.llm.line_quality import fit_line_field, score_quality
 
@@ -147,3 +147,14 @@ def test_quality_of_documents_not_learnt_from(spark):
     held_out = [(r.score >= 0.5) == (r.doc_id < 80) for r in scores if r.doc_id < 160 and r.doc_id % 2]
     assert sum(held_out) / len(held_out) > 0.95
     assert score_quality(docs, fit_line_field(docs, labels.limit(0))).where("score != 0.5").isEmpty()
+
+
+def test_words_of_many_texts_are_hashed_in_little_memory(monkeypatch):
+    monkeypatch.setattr(text_arrays, "_POWERS", [np.ones(1, np.uint64)] * 2)
+    data, offsets = text_arrays.text_buffer(pa.array([f"{'w' * 999} {i}" for i in range(4000)]))
+    tracemalloc.start()
+    _, _, firsts, hashes = text_arrays.hashed_words(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.diff(firsts).tolist() == [2] * 4000 and len(np.unique(hashes)) == 4001
+    assert peak < 20e6
