@@ -192,7 +192,8 @@ def key_quality(feed: DataFrame, feed_label: str, key: str) -> DataFrame:
     """Per batch: rows, distinct records and NULL, blank, padded, distinct and duplicated keys."""
     rows = feed.select("batch_no", "file_id", "line_no", F.col(key).alias("_key"))
     row_counts = rows.groupBy("batch_no").agg(F.count(F.lit(1)).alias("row_count"))
-    records = rows.dropDuplicates(["file_id", "line_no"])
+    # records are dealt out first, so that a task sorts its share of them and not all that it has read
+    records = rows.repartition("file_id", "line_no").dropDuplicates(["file_id", "line_no"])
     per_key = records.groupBy("batch_no", "_key").agg(F.count(F.lit(1)).alias("_n"))
     k = F.col("_key")
     blank = k.isNotNull() & (F.regexp_replace(k, " ", "") == "")

@@ -37,3 +37,18 @@ def test_batch_filter_pushed_and_dedup_reduces_before_shuffle(spark, sf0001):
 def test_aggregations_are_partial_before_exchange(spark, sf0001):
     p = plan(rp.sales_by_city_month(spark, sf0001))
     assert p.count("HashAggregate") >= 2
+
+
+def unsorted_before_shuffle(p: str) -> bool:
+    """Whether every scan of a plan reaches a shuffle, or the end, without being sorted."""
+    steps = [line.strip(" :+-*()0123456789") for line in p.split("\n")]
+    for at in (i for i, step in enumerate(steps) if step.startswith("FileScan")):
+        above = next((i for i in range(at, -1, -1) if steps[i].startswith("Exchange")), 0)
+        if any(step.startswith("Sort") for step in steps[above:at]):
+            return False
+    return True
+
+
+def test_key_quality_sorts_no_records_before_they_are_dealt_out(spark, sf0001):
+    feed = ps.read_feed(spark, sf0001, ps.TRANSACTION_FEED)
+    assert unsorted_before_shuffle(plan(rp.key_quality(feed, "transaction", "Transaction_ID")))
