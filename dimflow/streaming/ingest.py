@@ -24,8 +24,9 @@ def new_records(batch: DataFrame, ingested: DataFrame, keys: Sequence[str]) -> D
     Only the ingested rows whose first key occurs in the batch are compared,
     so a micro-batch of a few files reads few row groups of the raw table.
     """
-    fresh = batch.dropDuplicates(list(keys))
-    touched = fresh.select(keys[0]).distinct()
+    # records are dealt out first, so that they are sorted once and not also before the shuffle
+    fresh = batch.repartition(*keys).dropDuplicates(list(keys))
+    touched = batch.select(keys[0]).distinct()
     seen = ingested.join(touched, keys[0], "left_semi").select(*keys)
     return fresh.join(seen, list(keys), "left_anti").select(*batch.columns)
 

@@ -7,6 +7,7 @@ from dimflow.plans import property_sales as ps
 from dimflow.plans import reports as rp
 from dimflow.plans import sales_jobs as sj
 from dimflow.plans.history import curated, dimension_after
+from dimflow.streaming.ingest import new_records
 
 
 def plan(df) -> str:
@@ -52,3 +53,8 @@ def unsorted_before_shuffle(p: str) -> bool:
 def test_key_quality_sorts_no_records_before_they_are_dealt_out(spark, sf0001):
     feed = ps.read_feed(spark, sf0001, ps.TRANSACTION_FEED)
     assert unsorted_before_shuffle(plan(rp.key_quality(feed, "transaction", "Transaction_ID")))
+
+
+def test_new_records_are_sorted_only_after_they_are_dealt_out(spark, sf0001):
+    feed = ps.read_feed(spark, sf0001, ps.TRANSACTION_FEED)
+    assert unsorted_before_shuffle(plan(new_records(feed, feed.limit(0), ["file_id", "line_no"])))
